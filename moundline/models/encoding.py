@@ -2,8 +2,7 @@
 
 Numbers are used as they are, with null as 0. Categories with few values become nominal codes.
 Players are categories too, but without a size limit, so they stay in a table: each is represented
-by the smoothed class shares of that player's training pitches. A training row gets its shares from
-the other folds only, or the trees would find the row's own label in them.
+by the smoothed class shares of that player's training pitches, and a stranger by the league's.
 """
 
 from __future__ import annotations
@@ -17,20 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundline.functions.common import translate
-from moundline.functions.probabilities import rescale
 from moundline.operators.lookup import attach
 from moundline.operators.vocabulary import count_categories
 
 PLAYERS = ("pitcher", "batter")
-N_FOLDS = 5
-# The fold of rows that are not trained on. It leaves out none of the training rows.
-NO_FOLD = -1
+PLAYER_SCHEMA = "role string, player bigint, shares array<float>"
 
 # All labels and coded categories of one model together may have this many values.
 MAX_CATEGORY_VALUES = 4096
 
-# A player's shares are pulled to the league's by this many imaginary pitches.
-_SMOOTHING = 30.0
+# A player's shares are pulled to the league's by this many imaginary pitches, which also keeps
+# a training row's own label from showing in them.
+_SMOOTHING = 100.0
 
 
 def collect_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
@@ -50,19 +47,14 @@ def code_of(column: str, values: Sequence) -> Column:
 
 
 def player_shares(training: DataFrame, league_shares: np.ndarray) -> DataFrame:
-    """Per ``role``, ``player`` and ``fold``: the smoothed class ``shares`` of the player's rows in other folds."""
-    appearances = training.unpivot(["fold", "class_code"], list(PLAYERS), "role", "player").dropna(subset=["player"])
-    class_counts = ", ".join(f"count_if(class_code = {code})" for code in range(len(league_shares)))
-    by_fold = appearances.groupBy("role", "player", "fold").agg(F.expr(f"array({class_counts})").alias("counts"))
-    players = by_fold.groupBy("role", "player").agg(F.collect_list(F.struct("fold", "counts")).alias("folds"))
-
-    def add_fold(total: Column, fold: Column) -> Column:
-        return F.zip_with(total, fold["counts"], lambda left, right: left + right)
-
-    others = F.filter("folds", lambda fold: fold["fold"] != F.col("fold"))
-    shares = rescale(F.aggregate(others, F.lit(league_shares * _SMOOTHING), add_fold)).cast("array<float>")
-    folds = players.withColumn("fold", F.explode(F.lit([NO_FOLD, *range(N_FOLDS)])))
-    return folds.select("role", "player", "fold", shares.alias("shares"))
+    """Per ``role`` and ``player``: the smoothed ``shares`` of the classes among the player's rows."""
+    appearances = training.unpivot("class_code", list(PLAYERS), "role", "player").dropna(subset=["player"])
+    shares = (
+        f"(count_if(class_code = {code}) + {_SMOOTHING * share}D) / (count(*) + {_SMOOTHING}D)"
+        for code, share in enumerate(league_shares)
+    )
+    smoothed = F.expr(f"CAST(array({', '.join(shares)}) AS array<float>)")
+    return appearances.groupBy("role", "player").agg(smoothed.alias("shares"))
 
 
 @dataclass(frozen=True)
@@ -80,15 +72,13 @@ class FeatureEncoder:
         widths = (len(self.league_shares) if name in PLAYERS else 1 for name in self.features)
         return [name for name, width in zip(self.features, widths) for _ in range(width)]
 
-    def transform(self, rows: DataFrame, fold: Column | None = None) -> DataFrame:
+    def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector. Nulls and unseen values drop no row."""
-        rows = rows.withColumn("fold", F.lit(NO_FOLD) if fold is None else fold)
-        known = self.players.where(F.col("fold") == NO_FOLD) if fold is None else self.players
         for role in PLAYERS:
-            shares = known.where(F.col("role") == role).drop("role")
-            rows = attach(rows, shares.withColumnsRenamed({"player": role, "shares": f"{role}_shares"}), [role, "fold"])
+            shares = self.players.where(F.col("role") == role).drop("role")
+            rows = attach(rows, shares.withColumnsRenamed({"player": role, "shares": f"{role}_shares"}), [role])
         vector = array_to_vector(F.concat(*map(self._slots, self.features))).alias("features", metadata=self._metadata())
-        return rows.select("*", vector).drop("fold", *(f"{role}_shares" for role in PLAYERS))
+        return rows.select("*", vector).drop(*(f"{role}_shares" for role in PLAYERS))
 
     def _slots(self, name: str) -> Column:
         if name in PLAYERS:

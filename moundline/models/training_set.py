@@ -13,7 +13,7 @@ from moundline import rules
 from moundline.functions.probabilities import PROBABILITY_FLOOR
 from moundline.models import encoding
 from moundline.operators.columns import select_required
-from moundline.operators.sampling import is_held_out, lot
+from moundline.operators.sampling import is_held_out
 from moundline.schema import CATEGORICAL_FEATURES, MODEL_FEATURES, PITCH_KEY
 from moundline.sources.scratch import materialize
 
@@ -71,17 +71,15 @@ class TrainingSet:
         train_counts, test_counts = (
             np.array([counts[side].get(value, 0) for value in classes], dtype=float) for side in (label, "held_out")
         )
-        fold = (lot(PITCH_KEY, rules.SEED, "fold") * encoding.N_FOLDS).cast("int")
         rows = rows.withColumn("class_code", encoding.code_of(label, classes))
-        players = encoding.player_shares(rows.where(~F.col("is_test")).withColumn("fold", fold), _shares(train_counts))
+        players = encoding.player_shares(rows.where(~F.col("is_test")), _shares(train_counts))
         encoder = encoding.FeatureEncoder(
             features=tuple(features),
             categories={name: list(counts[name]) for name in coded},
             league_shares=_shares(train_counts),
             players=materialize(players, scratch),
         )
-        encoded = encoder.transform(rows, F.when(F.col("is_test"), encoding.NO_FOLD).otherwise(fold))
-        stored = materialize(encoded.select("features", "class_code", "is_test"), scratch)
+        stored = materialize(encoder.transform(rows).select("features", "class_code", "is_test"), scratch)
         return cls(label, classes, train_counts, test_counts, encoder, stored)
 
     def class_weights(self, balanced: bool) -> np.ndarray:
