@@ -8,6 +8,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # One job generates more classes than the default cache holds, and evicted ones are compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression makes building wide plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -24,7 +24,6 @@ settings.load_profile("spark")
 
 _SMALL_DATA_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.driver.memory": "4g",
     # Jobs this short end before the optimizing compiler pays off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
