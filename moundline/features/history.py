@@ -49,10 +49,11 @@ def add_player_rate(
     player: str,
     order: Sequence[str | Column],
     within: Sequence[str] = (),
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: how often ``event`` held in the player's pitches along ``order``.
 
-    History starts afresh for each value of the ``within`` columns.
+    History starts afresh for each value of the ``within`` columns. For ``stored``, see ``OrderedGroups.of``.
     """
-    tallied = tally(OrderedGroups.of(pitches, [player, *within], order), event, rule).rows
+    tallied = tally(OrderedGroups.of(pitches, [player, *within], order, stored), event, rule).rows
     return tallied.withColumn(name, tallied_rate(player, rule)).drop("n_hits", "n_seen")

@@ -48,10 +48,16 @@ def add_whiff_rate(pitches: DataFrame) -> DataFrame:
     )
 
 
-def add_ff_usage(pitches: DataFrame) -> DataFrame:
+def add_ff_usage(pitches: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Add ``pitcher_ff_usage`` over all the pitcher's pitches so far, this one included."""
     return add_player_rate(
-        pitches, "pitcher_ff_usage", pitch.is_fastball(), rules.MASTER_FF_USAGE, player="pitcher", order=MASTER_ORDER
+        pitches,
+        "pitcher_ff_usage",
+        pitch.is_fastball(),
+        rules.MASTER_FF_USAGE,
+        player="pitcher",
+        order=MASTER_ORDER,
+        stored=stored,
     )
 
 
@@ -61,7 +67,7 @@ def build_master(raw: DataFrame, arrival: Sequence[str] = FEED_ORDER, scratch: s
     The unique pitches are stored once; both player tables and both histories read them from there.
     """
     pitches = materialize(unique_pitches(raw, arrival).select(*PITCH_COLUMNS), scratch)
-    rows = add_ff_usage(add_whiff_rate(add_previous_pitch(pitches)))
+    rows = add_ff_usage(add_whiff_rate(add_previous_pitch(pitches)), stored=pitches)
     rows = add_pitcher_style(rows, materialize(pitcher_totals(pitches), scratch))
     rows = add_weak_zone(rows, materialize(batter_weak_zones(pitches), scratch))
     return add_game_context(rows).select(*MASTER_TYPES)

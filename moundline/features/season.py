@@ -31,7 +31,7 @@ def add_recent_whiff_rate(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def add_recent_ff_usage(cleaned: DataFrame) -> DataFrame:
+def add_recent_ff_usage(cleaned: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Add ``pitcher_ff_usage`` over the pitcher's 50 previous pitches; null with under 5.
 
     The table defines "previous" in batter order. ``ff_usage_in_time_order`` is the chronological variant.
@@ -44,6 +44,7 @@ def add_recent_ff_usage(cleaned: DataFrame) -> DataFrame:
         player="pitcher",
         order=batter_order(),
         within=["season"],
+        stored=stored,
     )
 
 
@@ -59,7 +60,7 @@ def fill_whiff_rate(rated: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 def add_season_rates(cleaned: DataFrame) -> DataFrame:
     """Add both rates with their fallbacks, and ``whiff_defaulted`` and ``ff_defaulted`` to tell where those apply."""
-    rated = add_recent_ff_usage(add_recent_whiff_rate(cleaned)).withColumns(
+    rated = add_recent_ff_usage(add_recent_whiff_rate(cleaned), stored=cleaned).withColumns(
         {
             "whiff_defaulted": F.col("batter_rolling_whiff_rate").isNull(),
             "ff_defaulted": F.col("pitcher_ff_usage").isNull(),

@@ -15,9 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from moundline.operators.slicing import slice_number
-
-_SLICE = "_slice"
+from moundline.operators.slicing import SLICE, Slicing
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -39,23 +37,27 @@ class OrderedGroups:
     _hot_rows: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> OrderedGroups:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], stored: DataFrame | None = None
+    ) -> OrderedGroups:
         """Group ``rows``. ``order`` is ascending with nulls first, and must leave no ties in a group.
 
-        This samples the key columns at once, so ``rows`` should be cheap to read again.
+        The sample and the carries read a few columns of the input again. If ``rows`` are a stored
+        table with columns added by earlier groupings, pass that table as ``stored`` to read them there.
         """
         order = tuple(F.col(column) if isinstance(column, str) else column for column in order)
-        number = slice_number(rows, keys, order)
-        if number is None:
+        stored = rows if stored is None else stored
+        slicing = Slicing.find(stored, keys, order)
+        if slicing is None:
             return cls(tuple(keys), order, rows, None)
-        sliced = rows.withColumn(_SLICE, number)
         # Without the explicit shuffle, input that is already partitioned by key would stay that way.
-        return cls(tuple(keys), order, sliced.repartition(*keys, _SLICE), sliced.where(F.col(_SLICE).isNotNull()))
+        spread = slicing.add_slice(rows).repartition(*keys, SLICE)
+        return cls(tuple(keys), order, spread, slicing.add_slice(stored.where(slicing.is_hot)))
 
     @property
     def rows(self) -> DataFrame:
         """The input rows with all columns added so far."""
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(SLICE)
 
     def numbered(self, name: str) -> OrderedGroups:
         """Add each row's 1-based place in its group, as a bigint."""
@@ -87,19 +89,23 @@ class OrderedGroups:
             return F.coalesce(F.get(F.col("_carry")[name], F.col("_lacking") - 1), F.lit(0))
 
         lacking = F.greatest(span - sum_up_to(F.lit(1), last), F.lit(0)).cast("int")
-        rows = (
-            self._rows.withColumns({**sums, "_lacking": lacking})
-            .join(F.broadcast(self._trailing_carries(values, span)), _SLICE, "left")
-            .withColumns({name: F.col(name) + carried(name) for name in values})
-        )
+        rows = self._rows.withColumns({**sums, "_lacking": lacking})
+        rows = self._with_carry(rows, self._trailing_carries(values, span))
+        rows = rows.withColumns({name: F.col(name) + carried(name) for name in values})
         return replace(self, _rows=rows.drop("_carry", "_lacking"))
 
     def _frame(self, last: int) -> WindowSpec:
-        partition = self._keys if self._hot_rows is None else (*self._keys, _SLICE)
+        partition = self._keys if self._hot_rows is None else (*self._keys, SLICE)
         return Window.partitionBy(*partition).orderBy(*self._order).rowsBetween(Window.unboundedPreceding, last)
 
     def _earlier_slices(self, first: int = Window.unboundedPreceding) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy(_SLICE).rowsBetween(first, -1)
+        return Window.partitionBy(*self._keys).orderBy(SLICE).rowsBetween(first, -1)
+
+    def _with_carry(self, rows: DataFrame, carries: DataFrame) -> DataFrame:
+        aliases = {name: f"_carry_{name}" for name in (SLICE, *self._keys)}
+        carries = carries.select(*aliases, "_carry").withColumnsRenamed(aliases)
+        same_slice = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+        return rows.join(F.broadcast(carries), same_slice, "left").drop(*aliases.values())
 
     def _running(
         self,
@@ -113,22 +119,22 @@ class OrderedGroups:
         if self._hot_rows is None:
             return replace(self, _rows=rows)
 
-        totals = self._hot_rows.groupBy(*self._keys, _SLICE).agg(
+        totals = self._hot_rows.groupBy(*self._keys, SLICE).agg(
             *(aggregate(value).alias(name) for name, value in values.items())
         )
         carry = F.struct(*(aggregate(F.col(name)).over(self._earlier_slices()).alias(name) for name in values))
-        rows = rows.join(F.broadcast(totals.select(_SLICE, carry.alias("_carry"))), _SLICE, "left")
+        rows = self._with_carry(rows, totals.withColumn("_carry", carry))
         rows = rows.withColumns({name: combine(F.col(name), F.col("_carry")[name]) for name in values})
         return replace(self, _rows=rows.drop("_carry"))
 
     def _trailing_carries(self, values: Mapping[str, Column], span: int) -> DataFrame:
         """Per slice and value, an array whose k-th entry is the sum over the k rows before the slice."""
-        newest_first = Window.partitionBy(*self._keys, _SLICE).orderBy(*(column.desc() for column in self._order))
+        newest_first = Window.partitionBy(*self._keys, SLICE).orderBy(*(column.desc() for column in self._order))
         tails = (
             self._hot_rows.withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") <= span)
             .withColumns(dict(values))
-            .groupBy(*self._keys, _SLICE)
+            .groupBy(*self._keys, SLICE)
             .agg(F.sort_array(F.collect_list(F.struct("_age", *values))).alias("_tail"))
         )
         # Every slice holds a row, so the last ``span`` slices hold the last ``span`` rows.
@@ -140,5 +146,5 @@ class OrderedGroups:
 
             return F.transform(F.sequence(F.lit(1), F.lit(span)), sum_of_newest).alias(name)
 
-        recent = tails.select(_SLICE, F.slice(before, 1, span).alias("_before"))
-        return recent.select(_SLICE, F.struct(*map(partial_sums, values)).alias("_carry"))
+        recent = tails.withColumn("_before", F.slice(before, 1, span))
+        return recent.withColumn("_carry", F.struct(*map(partial_sums, values)))

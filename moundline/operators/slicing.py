@@ -5,7 +5,10 @@ decides how work is spread: any cut points give the same results. Once chosen th
 of the plan, so a retried task puts every row in the same slice again.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,43 +20,59 @@ _DEFAULT_HOT_GROUP_ROWS = 50_000
 # Slices of all hot groups together. Beyond this they grow in size rather than in number.
 MAX_SLICES = 20_000
 
+SLICE = "_slice"
+
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 50
 
 
-def slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Column | None:
-    """An expression for each row's slice, or None if no group is hot.
+@dataclass(frozen=True)
+class Slicing:
+    """Where the hot groups are cut.
 
-    Within a hot group the number never falls along ``order``, and no two groups share a number.
-    It is null for the rows of all other groups.
+    A row's ``point`` is the hash of its keys followed by its order values. ``cuts`` is a constant
+    sorted array of ``n_cuts`` such points.
     """
-    group = F.struct(*keys)
-    place = F.struct(*(column.alias(f"by_{index}") for index, column in enumerate(order)))
-    points = rows.select(group.alias("group"), place.alias("place"))
-    slice_rows = _slice_rows(points)
-    if slice_rows is None:
-        return None
-    cuts, n_cuts = _cut_points(points, slice_rows)
-    point = F.struct(group.alias("group"), place.alias("place"))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
-
-    def number(passed: Column) -> Column:
-        follows_own_cut = F.get(cuts, passed - 1)["group"] == group
-        precedes_own_cut = F.get(cuts, passed)["group"] == group
-        return F.when(follows_own_cut, 2 * passed).when(precedes_own_cut, 2 * passed + 1)
-
-    binary_search_steps = [1 << bit for bit in range(n_cuts.bit_length(), -1, -1)]
-    return F.aggregate(F.lit(binary_search_steps), F.lit(0), advance, number)
-
 
-def _slice_rows(points: DataFrame) -> float | None:
+    point: Column
+    is_hot: Column
+    cuts: Column
+    n_cuts: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Slicing | None:
+        """Sample ``rows`` and choose the cuts; None if no group is hot."""
+        group = F.xxhash64(*keys)
+        point = F.struct(group.alias("group"), *(column.alias(f"by_{index}") for index, column in enumerate(order)))
+        slice_rows = _slice_rows(rows, group)
+        if slice_rows is None:
+            return None
+        cuts = _cut_points(rows, point, slice_rows)
+        text, n_cuts, groups = cuts.select(F.to_json("cuts"), F.size("cuts"), F.array_distinct("cuts.group")).first()
+        if not groups:
+            return None
+        return cls(point, group.isin(groups), F.from_json(F.lit(text), cuts.schema["cuts"].dataType), n_cuts)
+
+    def add_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``, which never falls along a hot group's order and is null in all other groups.
+
+        It counts the cuts up to the row by binary search. With one projection per step the search
+        compiles to plain code, where a higher-order function would be interpreted.
+        """
+        rows = rows.withColumns({"_point": F.when(self.is_hot, self.point), SLICE: F.when(self.is_hot, 0)})
+        passed = F.col(SLICE)
+        for step in (1 << bit for bit in reversed(range(self.n_cuts.bit_length()))):
+            beyond = F.get(self.cuts, passed + (step - 1)) <= F.col("_point")
+            rows = rows.withColumn(SLICE, passed + F.when(beyond, step).otherwise(0))
+        return rows.drop("_point")
+
+
+def _slice_rows(rows: DataFrame, group: Column) -> float | None:
     """How many rows a slice should hold, or None if every group fits one task."""
-    conf = points.sparkSession.conf
+    conf = rows.sparkSession.conf
     least_hot = int(conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
     fraction = min(1.0, _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION / least_hot)
-    sizes = points.sample(fraction, seed=0).groupBy("group").agg((F.count("*") / fraction).alias("size"))
+    sizes = rows.sample(fraction, seed=0).groupBy(group).agg((F.count("*") / fraction).alias("size"))
     total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
     if total is None:
         return None
@@ -61,16 +80,15 @@ def _slice_rows(points: DataFrame) -> float | None:
     return max(hot / _SLICES_PER_PARTITION, total / MAX_SLICES, 1) if largest > hot else None
 
 
-def _cut_points(points: DataFrame, slice_rows: float) -> tuple[Column, int]:
-    """A constant sorted array of about every ``slice_rows``-th point of the larger groups, and its length."""
+def _cut_points(rows: DataFrame, point: Column, slice_rows: float) -> DataFrame:
+    """One row with the sorted ``cuts``: about every ``slice_rows``-th point of the larger groups."""
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     stride = round(slice_rows * fraction)
-    in_group = Window.partitionBy("group")
-    cuts = (
-        points.sample(fraction, seed=0)
-        .withColumns({"rank": F.row_number().over(in_group.orderBy("place")), "size": F.count("*").over(in_group)})
+    in_group = Window.partitionBy("point.group")
+    return (
+        rows.sample(fraction, seed=0)
+        .select(point.alias("point"))
+        .withColumns({"rank": F.row_number().over(in_group.orderBy("point")), "size": F.count("*").over(in_group)})
         .where((F.col("size") > 2 * stride) & (F.col("rank") % stride == 0))
-        .agg(F.sort_array(F.collect_list(F.struct("group", "place"))).alias("cuts"))
+        .agg(F.sort_array(F.collect_list("point")).alias("cuts"))
     )
-    text, n_cuts = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
-    return F.from_json(F.lit(text), cuts.schema["cuts"].dataType), n_cuts

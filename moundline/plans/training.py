@@ -123,7 +123,8 @@ def backtest_latest_season(feed: DataFrame, settings: BoostingSettings = ZONE_SE
     inputs = dict.fromkeys([*INPUT_COLUMNS, *SITUATION_FEATURES])
     features = [*SITUATION_FEATURES, *LEAK_FREE_FEATURES]
     with temporary_folder(feed.sparkSession, "pitches") as scratch:
-        pitches = add_leak_free_features(materialize(add_game_context(unique_pitches(feed)).select(*inputs), scratch))
+        pitches = materialize(add_game_context(unique_pitches(feed)).select(*inputs), scratch)
+        pitches = add_leak_free_features(pitches, scratch)
         rows = materialize(pitches.select(pitch.season().alias("season"), *PITCH_KEY, "zone", *features))
 
     found = collect_categories(rows, ["season", "zone"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moundline.operators.medians import weighted_medians
 from moundline.operators.ordered import OrderedGroups
-from moundline.operators.slicing import HOT_GROUP_SETTING, slice_number
+from moundline.operators.slicing import HOT_GROUP_SETTING, SLICE, Slicing
 from tests.builders import values
 
 
@@ -55,8 +55,8 @@ def test_aggregates_match_a_loop(spark, configure, least_hot, span, include_curr
 
 def test_a_hot_group_is_cut_evenly_even_on_a_single_day(spark):
     table = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "DATE '2024-05-01' AS day", "id")
-    number = slice_number(table, ["key"], [F.col("day"), F.col("id")])
-    sizes = table.groupBy("key", number.alias("slice")).count().where("slice IS NOT NULL").collect()
+    slicing = Slicing.find(table, ["key"], [F.col("day"), F.col("id")])
+    sizes = slicing.add_slice(table).dropna(subset=[SLICE]).groupBy("key", SLICE).count().collect()
     assert {row.key for row in sizes} == {-1}
     assert sum(row["count"] for row in sizes) == 200_000
     assert max(row["count"] for row in sizes) < 600_000 / 8 / 2
@@ -64,8 +64,8 @@ def test_a_hot_group_is_cut_evenly_even_on_a_single_day(spark):
 
 def test_even_groups_and_empty_tables_are_not_sliced(spark):
     table = spark.range(600_000).selectExpr("id % 1000 AS key", "id")
-    assert slice_number(table, ["key"], [F.col("id")]) is None
-    assert slice_number(table.limit(0), ["key"], [F.col("id")]) is None
+    assert Slicing.find(table, ["key"], [F.col("id")]) is None
+    assert Slicing.find(table.limit(0), ["key"], [F.col("id")]) is None
 
 
 @given(st.lists(st.tuples(st.integers(0, 2), st.none() | st.integers(-9, 9).map(float), st.integers(1, 4)), min_size=9))
