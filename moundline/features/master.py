@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from moundline import rules
 from moundline.features.cleaning import unique_pitches
 from moundline.features.history import add_player_rate, add_previous_pitch
-from moundline.features.players import add_pitcher_style, add_weak_zone, batter_weak_zones, pitcher_totals
+from moundline.features.players import League, add_weak_zone, batter_weak_zones, pitcher_totals
 from moundline.functions import pitch
 from moundline.operators.columns import select_required
+from moundline.operators.slicing import colocate
 from moundline.operators.vocabulary import build_vocabulary, encode
 from moundline.schema import (
+    AT_BAT,
     CATEGORICAL_FEATURES,
     FEED_ORDER,
     LABELS,
@@ -26,6 +28,7 @@ from moundline.schema import (
     PITCH_COLUMNS,
     PITCH_KEY,
 )
+from moundline.session import side_by_side
 from moundline.sources.scratch import materialize
 
 LABEL_CODES = {"zone": "zone_code", "pitch_type": "type_code"}
@@ -66,11 +69,15 @@ def build_master(raw: DataFrame, arrival: Sequence[str] = FEED_ORDER, scratch: s
 
     The unique pitches are stored once; both player tables and both histories read them from there.
     """
-    pitches = materialize(unique_pitches(raw, arrival).select(*PITCH_COLUMNS), scratch)
-    rows = add_ff_usage(add_whiff_rate(add_previous_pitch(pitches)), stored=pitches)
-    rows = add_pitcher_style(rows, materialize(pitcher_totals(pitches), scratch))
-    rows = add_weak_zone(rows, materialize(batter_weak_zones(pitches), scratch))
-    return add_game_context(rows).select(*MASTER_TYPES)
+    unique = unique_pitches(colocate(raw, AT_BAT), arrival).select(*PITCH_COLUMNS)
+    pitches = materialize(add_previous_pitch(unique), scratch)
+    rated, league, weak_zones = side_by_side(
+        raw.sparkSession,
+        lambda: add_ff_usage(add_whiff_rate(pitches), stored=pitches),
+        lambda: League(materialize(pitcher_totals(pitches), scratch)),
+        lambda: materialize(batter_weak_zones(pitches), scratch),
+    )
+    return add_game_context(add_weak_zone(league.add_style(rated), weak_zones)).select(*MASTER_TYPES)
 
 
 def preview(master: DataFrame, n: int = 10) -> DataFrame:

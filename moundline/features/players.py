@@ -50,10 +50,6 @@ def league_medians(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return medians.groupBy(*within).agg(*map(median_of, TRAITS))
 
 
-def _league_constants(totals: DataFrame) -> dict[str, Column]:
-    return {name: F.lit(value).cast("double") for name, value in league_medians(totals).first().asDict().items()}
-
-
 def _classify(rows: DataFrame) -> DataFrame:
     """Add ``STYLE_COLUMNS`` to rows with totals and league medians. A missing mean becomes the median."""
     means = mean_traits()
@@ -65,19 +61,25 @@ def _classify(rows: DataFrame) -> DataFrame:
     return rows.withColumns(filled).withColumn("pitcher_style", style)
 
 
-def classify_pitchers(totals: DataFrame) -> DataFrame:
-    """Add the league medians and ``STYLE_COLUMNS`` to stored pitcher totals."""
-    return _classify(totals.withColumns(_league_constants(totals)))
+class League:
+    """The pitchers of a stored table of totals, classified against their own medians."""
+
+    def __init__(self, totals: DataFrame) -> None:
+        medians = league_medians(totals).first().asDict()
+        self._medians = {name: F.lit(value).cast("double") for name, value in medians.items()}
+        self._totals = totals
 
+    @property
+    def pitchers(self) -> DataFrame:
+        """The totals with the league medians and ``STYLE_COLUMNS``."""
+        return _classify(self._totals.withColumns(self._medians))
 
-def add_pitcher_style(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    """Give each row its pitcher's ``STYLE_COLUMNS``. An unknown pitcher stands exactly at the medians."""
-    league = _league_constants(totals)
-    profiles = _classify(totals.withColumns(league)).select("pitcher", *STYLE_COLUMNS)
-    defaults = {f"pitcher_avg_{trait}": league[f"league_{trait}"] for trait in TRAITS}
-    defaults["pitcher_style"] = F.lit(rules.DEFAULT_STYLE)
-    filled = {name: F.coalesce(name, default) for name, default in defaults.items()}
-    return attach(rows, profiles, ["pitcher"]).withColumns(filled)
+    def add_style(self, rows: DataFrame) -> DataFrame:
+        """Give each row its pitcher's ``STYLE_COLUMNS``. An unknown pitcher stands exactly at the medians."""
+        defaults = {f"pitcher_avg_{trait}": self._medians[f"league_{trait}"] for trait in TRAITS}
+        defaults["pitcher_style"] = F.lit(rules.DEFAULT_STYLE)
+        styled = attach(rows, self.pitchers.select("pitcher", *STYLE_COLUMNS), ["pitcher"])
+        return styled.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
 
 
 def season_styles(pitches: DataFrame) -> DataFrame:

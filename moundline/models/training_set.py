@@ -17,8 +17,8 @@ from moundline.operators.sampling import is_held_out
 from moundline.schema import CATEGORICAL_FEATURES, MODEL_FEATURES, PITCH_KEY
 from moundline.sources.scratch import materialize
 
-# Stands in for the rows of a class that training never saw, so that it keeps a little probability.
-_UNSEEN_CLASS_ROWS = 0.5
+# Added to every class's rows, so that one that training never saw keeps a little probability.
+_PADDING_ROWS = 0.5
 
 
 def add_split(pitches: DataFrame, seed: int = rules.SEED) -> DataFrame:
@@ -33,7 +33,7 @@ def balanced_weights(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
-    padded = np.maximum(counts, _UNSEEN_CLASS_ROWS)
+    padded = counts + _PADDING_ROWS
     return padded / padded.sum()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moundline.operators.columns import stack
 from moundline.operators.lookup import attach
 from moundline.operators.ordered import OrderedGroups
-from moundline.sources.scratch import materialize, new_folder
+from moundline.sources.scratch import RollingTable, materialize
 
 # MLlib solves the normal equations directly for up to this many coefficients.
 DIRECT_SOLVE_LIMIT = 4096
@@ -27,17 +27,17 @@ def crossed_effects(
     of their squares. Rows with a null factor are left out. Up to ``direct_limit`` levels MLlib solves
     this in one pass. With more, conjugate gradients run on tables, so no machine holds all effects.
     """
-    scratch = new_folder(rows.sparkSession, "ridge")
     sums = [F.count("*").alias("n"), F.sum(outcome).alias("total")]
-    pairs = materialize(rows.dropna(subset=list(factors)).groupBy(*factors).agg(*sums), scratch)
+    pairs = materialize(rows.dropna(subset=list(factors)).groupBy(*factors).agg(*sums))
     levels = pairs.unpivot(["n", "total"], list(factors), *_LEVEL).groupBy(*_LEVEL)
-    levels = materialize(levels.agg(F.sum("n").alias("n"), F.sum("total").alias("total")), scratch)
+    levels = materialize(levels.agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
 
     n_levels, mean = levels.agg(F.count("*"), F.sum("total") / F.sum("n")).first()
     if 0 < n_levels <= direct_limit:
         effects = _solve_directly(pairs, levels, factors, mean, penalty)
     else:
-        effects = _solve_iteratively(pairs, levels, factors, mean or 0.0, penalty, scratch)
+        with RollingTable(rows.sparkSession, "ridge") as progress:
+            effects = materialize(_solve_iteratively(pairs, levels, factors, mean or 0.0, penalty, progress))
     raw_mean, adjusted_mean = F.col("total") / F.col("n"), F.col("effect") + F.lit(mean)
     return effects.select(*_LEVEL, "n", raw_mean.alias("raw_mean"), adjusted_mean.alias("adjusted_mean"))
 
@@ -75,7 +75,7 @@ def _solve_directly(
 
 
 def _solve_iteratively(
-    pairs: DataFrame, levels: DataFrame, factors: tuple[str, str], mean: float, penalty: float, scratch: str
+    pairs: DataFrame, levels: DataFrame, factors: tuple[str, str], mean: float, penalty: float, progress: RollingTable
 ) -> DataFrame:
     """Diagonally preconditioned conjugate gradients, in the Chronopoulos-Gear form of one Spark job per step."""
     directions = (
@@ -102,7 +102,7 @@ def _solve_iteratively(
         summed = stack([state.withColumn("product", residual), terms]).groupBy(*_LEVEL).agg(*totals)
         seen = Observation()
         measures = {"norm": F.sum(residual * guess), "curvature": F.sum(product * guess), "error": F.max(F.abs(guess))}
-        state = materialize(summed.observe(seen, *(value.alias(name) for name, value in measures.items())), scratch)
+        state = progress.advance(summed.observe(seen, *(value.alias(name) for name, value in measures.items())))
         norm, curvature, error = (seen.get[name] for name in measures)
         if error is None or error < _TOLERANCE:
             return state

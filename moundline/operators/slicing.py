@@ -67,6 +67,11 @@ class Slicing:
         return rows.drop("_point")
 
 
+def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys``, so that later steps on these or finer keys share one shuffle, unless a key is hot."""
+    return rows.repartition(*keys) if _slice_rows(rows, F.xxhash64(*keys)) is None else rows
+
+
 def _slice_rows(rows: DataFrame, group: Column) -> float | None:
     """How many rows a slice should hold, or None if every group fits one task."""
     conf = rows.sparkSession.conf

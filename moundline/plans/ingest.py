@@ -71,9 +71,8 @@ def land_windows(
     for start in range(0, len(pending), step):
         windows = pending[start : start + step]
         days = F.col("game_date").between(str(windows[0].window_start), str(windows[-1].window_end))
-        chunks = assign_windows(rows.where(days), first_year, last_year)
-        chunks = chunks.select(calendar.chunk_name(F.col("window_start")).alias(FILE_COLUMN), *rows.columns)
-        landed += _commit_chunks(chunks.where(F.col(FILE_COLUMN).isin([w[FILE_COLUMN] for w in windows])), folder)
+        due = F.col("window_start").isin([window.window_start for window in windows])
+        landed += _commit_chunks(assign_windows(rows.where(days), first_year, last_year).where(due), folder)
 
     empty = sorted({window[FILE_COLUMN] for window in pending} - set(landed))
     log.info("Landed %d chunks in %s", len(landed), folder)
@@ -82,11 +81,12 @@ def land_windows(
     return Landing(landed, empty, dict(rows.dtypes))
 
 
-def _commit_chunks(chunks: DataFrame, folder: str) -> list[str]:
-    written = Observation()
+def _commit_chunks(rows: DataFrame, folder: str) -> list[str]:
     # Rebalancing gives a small window one part file and spreads a large one over many tasks.
-    balanced = chunks.hint("rebalance", FILE_COLUMN)
-    write_csv_files(balanced.observe(written, F.collect_set(FILE_COLUMN).alias("names")), folder)
+    balanced = rows.hint("rebalance", "window_start")
+    chunks = balanced.withColumn(FILE_COLUMN, calendar.chunk_name(F.col("window_start"))).drop("window_start")
+    written = Observation()
+    write_csv_files(chunks.observe(written, F.collect_set(FILE_COLUMN).alias("names")), folder)
     names = sorted(written.get["names"])
     if names:
         files.write_text(chunks.sparkSession, f"{folder}/{_RECEIPTS}/{uuid.uuid4().hex}", "\n".join(names))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundline.features.cleaning import clean_pitches, unique_pitches, unseen_pitches, with_season, without_known
-from moundline.features.players import STYLE_COLUMNS, TOTAL_COLUMNS, classify_pitchers, pitcher_totals
+from moundline.features.players import STYLE_COLUMNS, TOTAL_COLUMNS, League, pitcher_totals
 from moundline.features.season import build_season_features
 from moundline.operators.columns import conform, missing_columns, stack
 from moundline.operators.dedupe import keep_first, keep_last
@@ -134,4 +134,4 @@ class PitcherProfiles:
             sums = (F.sum(name).alias(name) for name in (*TOTAL_COLUMNS, "n_new"))
             totals = stack([stored, totals]).groupBy("pitcher").agg(*sums, F.max("old_style").alias("old_style"))
         with temporary_folder(self.spark, "profiles") as scratch:
-            self._profiles.upsert(version, classify_pitchers(materialize(totals.fillna({"n_new": 0}), scratch)))
+            self._profiles.upsert(version, League(materialize(totals.fillna({"n_new": 0}), scratch)).pitchers)

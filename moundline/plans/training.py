@@ -2,11 +2,9 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ from moundline.models.training_set import TrainingSet
 from moundline.operators.lookup import attach
 from moundline.plans.master import write_master_from_files
 from moundline.schema import MODEL_FEATURES, PITCH_KEY
+from moundline.session import side_by_side
 from moundline.sources import files
 from moundline.sources.scratch import materialize, temporary_folder
 from moundline.sources.tables import replace_table, small_table
@@ -69,11 +68,9 @@ def tune_model(
     def held_out_loss(model: PitchClassifier) -> float | None:
         return model.ensemble.losses[model.ensemble.n_rounds - 1].test_loss if model.ensemble.losses else None
 
-    with temporary_folder(spark, "tuning") as scratch, ThreadPoolExecutor(len(grid)) as pool:
+    with temporary_folder(spark, "tuning") as scratch:
         data = TrainingSet.prepare(master, label, scratch=scratch)
-        # Each thread needs its own copy of the caller's job properties, hence one wrapper per fit.
-        fits = [pool.submit(inheritable_thread_target(spark)(PitchClassifier.fit), data, point) for point in grid]
-        models = [fit.result() for fit in fits]
+        models = side_by_side(spark, *(partial(PitchClassifier.fit, data, point) for point in grid))
         best = min(models, key=lambda model: held_out_loss(model) or 0.0)
         best.save(path)
 
@@ -155,13 +152,14 @@ def run_master_path(
     run_once("master", partial(write_master_from_files, spark, season_folder, master_path, f"{folder}/quarantine"))
     master = spark.read.parquet(master_path)
 
-    rows = []
-    for label, label_settings in settings.items():
+    def train_and_evaluate(label: str) -> tuple:
         model_path = f"{folder}/models/{label}"
-        run_once(f"{label}_model", partial(train_model, master, label, model_path, label_settings))
+        run_once(f"{label}_model", partial(train_model, master, label, model_path, settings[label]))
         model = PitchClassifier.load(spark, model_path)
         n_sampled, *percentages = score_sample(model, master).agg(F.count("*"), *hit_percentages()).first()
         log.info("%s: %s", label, describe_accuracy(*percentages))
-        rows.append((label, model.n_train + model.n_test, len(model.classes), n_sampled, model.n_test, *percentages))
+        return (label, model.n_train + model.n_test, len(model.classes), n_sampled, model.n_test, *percentages)
+
+    rows = side_by_side(spark, *(partial(train_and_evaluate, label) for label in settings))
     counts = "n_pitches bigint, n_classes int, n_sampled bigint, n_test bigint"
     return small_table(spark, rows, f"label string, {counts}, top1_pct double, top3_pct double")

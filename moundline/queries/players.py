@@ -13,7 +13,7 @@ from moundline.sources.scratch import materialize, new_folder
 
 def pitcher_styles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pitcher's mean speed and spin, the league medians, and the style that follows from them."""
-    styles = players.classify_pitchers(materialize(players.pitcher_totals(workspace.pitches(spark, data_dir))))
+    styles = players.League(materialize(players.pitcher_totals(workspace.pitches(spark, data_dir)))).pitchers
     return styles.select("pitcher", "n_pitches", *AXES, "league_velo", "league_spin", "pitcher_style")
 
 

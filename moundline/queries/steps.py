@@ -286,7 +286,7 @@ def _pitcher_means(pitches: DataFrame) -> DataFrame:
 
 def _styled_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     pitches = workspace.stored_pitches(spark, data_dir, "pitcher", *MEASURES)
-    return players.add_pitcher_style(pitches, materialize(players.pitcher_totals(pitches)))
+    return players.League(materialize(players.pitcher_totals(pitches))).add_style(pitches)
 
 
 def pitcher_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moundline import rules
 from moundline.features.history import add_previous_pitch
-from moundline.features.players import add_pitcher_style, add_weak_zone, batter_weak_zones, pitcher_totals
+from moundline.features.players import League, add_weak_zone, batter_weak_zones, pitcher_totals
 from moundline.functions import pitch
 from moundline.functions.common import share_within, total_within
 from moundline.operators.lookup import attach
@@ -95,7 +95,7 @@ def weak_zone_targeting(pitches: DataFrame) -> DataFrame:
 def style_matchups(pitches: DataFrame) -> DataFrame:
     """Each batter's whiffs per swing against each pitcher style, and against all pitchers."""
     pitches = materialize(pitches.select("pitcher", "batter", "description", *MEASURES))
-    styled = add_pitcher_style(pitches.dropna(subset=["batter"]), materialize(pitcher_totals(pitches)))
+    styled = League(materialize(pitcher_totals(pitches))).add_style(pitches.dropna(subset=["batter"]))
     counts = styled.groupBy("batter", "pitcher_style").agg(
         F.count("*").alias("n_pitches"),
         F.count_if(pitch.is_swing()).alias("n_swings"),

@@ -1,6 +1,8 @@
 """Whole Parquet tables. The input tables of a data folder are each stored as ``<name>.parquet``."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from moundline.operators.columns import without_nan
 from moundline.schema import DELIVERY_TYPES, FORECAST_TYPES, LINE_TYPES, ddl
@@ -56,4 +58,6 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A few rows of figures, such as a model's losses, as a DataFrame."""
-    return spark.createDataFrame(rows, schema).coalesce(1)
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)

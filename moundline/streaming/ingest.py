@@ -18,7 +18,7 @@ from moundline.schema import (
     CLEANED_TYPES,
     FEED_ORDER,
     FILE_ORDER,
-    PITCH_COLUMNS,
+    LINE_TYPES,
     PITCH_KEY,
     PITCH_TYPES,
     SEASON_KEY,
@@ -120,7 +120,10 @@ class ChunkCombining(MergeJob):
         return self.spark.read.schema(ddl(BROKEN_LINE_TYPES)).parquet(f"{self.folder}/quarantine")
 
     def result(self) -> DataFrame:
-        return self.seasons.read().select("season", *FILE_ORDER, *PITCH_COLUMNS)
+        types = {"season": "int", **{name: LINE_TYPES[name] for name in FILE_ORDER}, **PITCH_TYPES}
+        if not self.seasons.versions():
+            return self.spark.createDataFrame([], ddl(types))
+        return self.seasons.read().select(*types)
 
 
 class PitchCleaning(MergeJob):

@@ -65,7 +65,7 @@ def test_batter_order_is_not_time_order(spark):
 def test_styles_are_cut_at_pitch_weighted_medians(spark):
     stuff = [(1, 88.0, 2000.0), *[(2, 90.0, 2200.0)] * 5, (3, 94.0, 2100.0), (4, 96.0, 2500.0), (5, None, 2400.0)]
     pitches = deliveries(spark, (dict(zip(("pitcher", "release_speed", "release_spin_rate"), row)) for row in stuff))
-    styles = players.classify_pitchers(players.pitcher_totals(pitches))
+    styles = players.League(players.pitcher_totals(pitches)).pitchers
     assert values(styles, "pitcher_avg_velo", "league_velo", "league_spin", "pitcher_style", by="pitcher") == [
         (88, 90, 2200, "Crafty_Finesse"),
         (90, 90, 2200, "Crafty_Finesse"),

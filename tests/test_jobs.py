@@ -144,7 +144,7 @@ def test_profiles_count_a_download_once_even_after_a_stop(spark, odd_dir, tmp_pa
     profiles, download = refresh.PitcherProfiles(spark, str(tmp_path)), read_updates(spark, odd_dir)
     profiles.start(read_feed(spark, odd_dir))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(refresh, "classify_pitchers", stop)
+        patch.setattr(refresh, "League", stop)
         profiles.refresh(download)
     profiles.refresh(download)
     last_refresh = ["n_new", "old_style"]

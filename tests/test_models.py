@@ -209,7 +209,7 @@ def test_the_master_path_restarts_after_its_last_finished_stage(spark, odd_dir,
     settings = {"zone": replace(QUICK, max_rounds=2), "pitch_type": replace(QUICK, max_rounds=2, balanced=True)}
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(training, "score_sample", stop)
-        training.run_master_path(spark, files, str(tmp_path), settings)
+        training.run_master_path(spark, files, str(tmp_path), {"zone": settings["zone"]})
     finished = data_files(tmp_path)
     report = training.run_master_path(spark, files, str(tmp_path), settings)
 

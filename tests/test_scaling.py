@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from moundline.features.master import build_master
 from moundline.operators.lookup import attach
+from moundline.operators.slicing import colocate
 from moundline.plans import seasons
 from moundline.queries import ingestion, players
 from moundline.sources.tables import read_feed
@@ -31,6 +32,12 @@ def test_repeats_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(
     assert "release_speed" not in plan
 
 
+def test_rows_share_a_shuffle_only_if_no_key_is_hot(spark, plan_of):
+    even = spark.range(300_000).selectExpr("id % 1000 AS key")
+    assert "Exchange hashpartitioning(key" in plan_of(colocate(even, ["key"]))
+    assert "Exchange" not in plan_of(colocate(even.selectExpr("if(key < 333, 0, key) AS key"), ["key"]))
+
+
 def test_the_year_range_reaches_the_scan(spark, tiny_dir, plan_of):
     assert "GreaterThanOrEqual(game_date,2015-01-01)" in plan_of(ingestion.coverage_gaps(spark, tiny_dir))
 
