@@ -14,23 +14,25 @@ from moundline.features.cleaning import unique_pitches
 from moundline.features.history import add_player_rate, add_previous_pitch
 from moundline.features.players import League, add_weak_zone, batter_weak_zones, pitcher_totals
 from moundline.functions import pitch
-from moundline.operators.columns import select_required
+from moundline.operators.columns import select_available, select_required
 from moundline.operators.slicing import colocate
 from moundline.operators.vocabulary import build_vocabulary, encode
 from moundline.schema import (
     AT_BAT,
     CATEGORICAL_FEATURES,
     FEED_ORDER,
+    HISTORY_COLUMNS,
     LABELS,
     MASTER_TYPES,
     MASTER_ORDER,
+    MODEL_COLUMNS,
     MODEL_FEATURES,
-    PITCH_COLUMNS,
     PITCH_KEY,
 )
 from moundline.session import side_by_side
 from moundline.sources.scratch import materialize
 
+CODED_COLUMNS = (*CATEGORICAL_FEATURES, *LABELS)
 LABEL_CODES = {"zone": "zone_code", "pitch_type": "type_code"}
 
 
@@ -64,20 +66,31 @@ def add_ff_usage(pitches: DataFrame, stored: DataFrame | None = None) -> DataFra
     )
 
 
-def build_master(raw: DataFrame, arrival: Sequence[str] = FEED_ORDER, scratch: str | None = None) -> DataFrame:
-    """The master table for raw deliveries. ``arrival`` orders copies of a pitch that share a date.
+def build_master(
+    raw: DataFrame,
+    arrival: Sequence[str] = FEED_ORDER,
+    columns: Sequence[str] = tuple(MASTER_TYPES),
+    scratch: str | None = None,
+) -> DataFrame:
+    """The master table for raw deliveries, or some ``columns`` of it at less cost.
 
-    The unique pitches are stored once; both player tables and both histories read them from there.
+    ``arrival`` orders the copies of a pitch that share a date. The unique pitches are stored once;
+    both player tables and both histories read them from there.
     """
-    unique = unique_pitches(colocate(raw, AT_BAT), arrival).select(*PITCH_COLUMNS)
-    pitches = materialize(add_previous_pitch(unique), scratch)
+    unique = add_game_context(add_previous_pitch(unique_pitches(colocate(raw, AT_BAT), arrival)))
+    pitches = materialize(select_available(unique, [*HISTORY_COLUMNS, *columns]), scratch)
+
+    def add_rates() -> DataFrame:
+        rows = add_whiff_rate(pitches) if "batter_rolling_whiff_rate" in columns else pitches
+        return add_ff_usage(rows, stored=pitches) if "pitcher_ff_usage" in columns else rows
+
     rated, league, weak_zones = side_by_side(
         raw.sparkSession,
-        lambda: add_ff_usage(add_whiff_rate(pitches), stored=pitches),
+        add_rates,
         lambda: League(materialize(pitcher_totals(pitches), scratch)),
         lambda: materialize(batter_weak_zones(pitches), scratch),
     )
-    return add_game_context(add_weak_zone(league.add_style(rated), weak_zones)).select(*MASTER_TYPES)
+    return add_weak_zone(league.add_style(rated), weak_zones).select(*columns)
 
 
 def preview(master: DataFrame, n: int = 10) -> DataFrame:
@@ -87,12 +100,12 @@ def preview(master: DataFrame, n: int = 10) -> DataFrame:
 
 def model_columns(master: DataFrame) -> DataFrame:
     """The key, the 18 features and both labels. Raises ``SchemaError`` if any is missing."""
-    return select_required(master, [*PITCH_KEY, *MODEL_FEATURES, *LABELS])
+    return select_required(master, MODEL_COLUMNS)
 
 
 def master_vocabulary(master: DataFrame) -> DataFrame:
     """The code tables of the categorical features and both labels."""
-    return build_vocabulary(model_columns(master), [*CATEGORICAL_FEATURES, *LABELS])
+    return build_vocabulary(select_required(master, CODED_COLUMNS), CODED_COLUMNS)
 
 
 def feature_matrix(master: DataFrame, vocabulary: DataFrame) -> DataFrame:

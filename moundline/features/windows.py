@@ -31,7 +31,5 @@ def unlanded_windows(
 
 def assign_windows(raw: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """The rows dated within a planned window, with its ``window_start``. Works on a stream too."""
-    # Comparing the stored column itself lets the year range reach the scan.
-    in_years = F.col("game_date").between(f"{first_year:04d}-01-01", f"{last_year:04d}-12-31")
-    in_windows = raw.where(in_years & calendar.in_season(pitch.game_day()))
+    in_windows = raw.where(pitch.in_years(first_year, last_year) & calendar.in_season(pitch.game_day()))
     return in_windows.withColumn("window_start", calendar.window_start(pitch.game_day()))

@@ -19,6 +19,11 @@ def season() -> Column:
     return F.year(game_day())
 
 
+def in_years(first_year: int, last_year: int) -> Column:
+    """Whether the game lies in these years. It compares the stored column itself, so it reaches the scan."""
+    return F.col("game_date").between(f"{first_year:04d}-01-01", f"{last_year:04d}-12-31")
+
+
 def is_labelled() -> Column:
     """Whether both prediction targets, type and zone, are known."""
     return F.col("pitch_type").isNotNull() & F.col("zone").isNotNull()

@@ -50,8 +50,10 @@ def is_best(values: Column, code: Column) -> Column:
 
 
 def is_in_top(values: Column, code: Column, k: int = 3) -> Column:
-    """Whether ``code`` is among the ``k`` top classes. A null code is a miss."""
-    return holds(F.array_contains(top_classes(values, k), code))
+    """Whether ``code`` is among the ``k`` top classes, found without sorting. A null code is a miss."""
+    own = F.get(values, code)
+    ahead = F.filter(values, lambda p, other: F.when(other > code, p >= own).otherwise(p > own))
+    return own.isNotNull() & (F.size(ahead) < k)
 
 
 def log_loss(values: Column, code: Column) -> Column:

@@ -20,7 +20,7 @@ def missing_columns(rows: DataFrame, wanted: Iterable[str]) -> list[str]:
 def select_available(rows: DataFrame, wanted: Iterable[str]) -> DataFrame:
     """Keep the wanted columns that exist, in the wanted order."""
     present = set(rows.columns)
-    return rows.select(*(name for name in wanted if name in present))
+    return rows.select(*(name for name in dict.fromkeys(wanted) if name in present))
 
 
 def select_required(rows: DataFrame, wanted: Iterable[str]) -> DataFrame:

@@ -111,9 +111,12 @@ class PitcherProfiles:
 
     def refresh(self, download: DataFrame) -> None:
         """Add the download's unknown pitches to the profiles, then classify all pitchers against fresh medians."""
-        last = self._pitches.versions()[-1]
+        last = self._pitches.latest()
+        was_stopped = last > 0 and not self._profiles.has(last)
         self._fold(last)
-        self._add(last + 1, unseen_pitches(conform(download, DELIVERY_TYPES), self._pitches.read()))
+        unseen = unseen_pitches(conform(download, DELIVERY_TYPES), self._pitches.read())
+        if not (was_stopped and unseen.isEmpty()):
+            self._add(last + 1, unseen)
 
     def read(self) -> DataFrame:
         """Every profile, with the pitches it gained in the last refresh (``n_new``) and its ``old_style``."""
@@ -125,7 +128,7 @@ class PitcherProfiles:
 
     def _fold(self, version: int) -> None:
         """Bring the profiles up to a version of the pitch table, unless they are there already."""
-        if version in self._profiles.versions():
+        if self._profiles.has(version):
             return
         totals = pitcher_totals(self._pitches.changes(version))
         totals = totals.withColumns({"n_new": F.col("n_pitches"), "old_style": F.lit(None).cast("string")})

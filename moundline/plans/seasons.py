@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from moundline.features.cleaning import clean_deliveries, clean_pitches, with_season
+from moundline.features.cleaning import clean_deliveries, clean_pitches
 from moundline.features.season import build_season_features
+from moundline.functions import pitch
 from moundline.functions.calendar import FIRST_YEAR, LAST_YEAR
 from moundline.functions.common import translate
 from moundline.operators.dedupe import keep_first
@@ -142,8 +143,8 @@ def clean_season_files(
 
 def clean_feed(feed: DataFrame, cleaned_folder: str, seasons: Collection[int] | None = None) -> DataFrame:
     """Clean a feed, or some of its seasons, straight into Parquet seasons, and read those back."""
-    if seasons is not None:
-        feed = with_season(feed).where(F.col("season").isin(list(seasons)))
+    if seasons:
+        feed = feed.where(pitch.in_years(min(seasons), max(seasons)) & pitch.season().isin(list(seasons)))
     cleaned = cleaned_table(feed.sparkSession, cleaned_folder)
     return cleaned.read(cleaned.write(clean_pitches(feed), seasons or ()))
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from moundline import rules
 from moundline.functions import pitch
-from moundline.operators.columns import check_types
-from moundline.schema import DELIVERY_TYPES, SIDES
+from moundline.operators.columns import check_types, select_available
+from moundline.schema import DELIVERY_TYPES, PITCH_TYPES, SIDES
 from moundline.sources.pitch_csv import broken_lines, parse_lines, sound_rows
 from moundline.sources.scratch import temporary_folder
 from moundline.sources.tables import replace_table
@@ -36,8 +36,8 @@ def validate_deliveries(feed: DataFrame, passed_path: str, quarantine_path: str)
 
     Raises ``SchemaError`` and writes nothing if a declared column is absent or has another type.
     """
-    check_types(feed, DELIVERY_TYPES)
-    judged = feed.select(*DELIVERY_TYPES, fault_names().alias("reasons"))
+    check_types(feed, {"src_order": "bigint", **PITCH_TYPES})
+    judged = select_available(feed, DELIVERY_TYPES).withColumn("reasons", fault_names())
     replace_table(judged.where(F.col("reasons") == "").drop("reasons"), passed_path)
     return replace_table(judged.where(F.col("reasons") != ""), quarantine_path)
 

@@ -41,8 +41,8 @@ def _train_and_score(spark: SparkSession, data_dir: str, label: str, prediction:
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the code tables of the categorical features and both labels, and return them."""
-    vocabulary = master.master_vocabulary(master.build_master(tables.read_feed(spark, data_dir)))
-    return tables.replace_table(vocabulary, f"{new_folder(spark, 'vocabulary')}/vocabulary")
+    coded = master.build_master(tables.read_feed(spark, data_dir), columns=master.CODED_COLUMNS)
+    return tables.replace_table(master.master_vocabulary(coded), f"{new_folder(spark, 'vocabulary')}/vocabulary")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

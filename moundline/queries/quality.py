@@ -7,6 +7,7 @@ from moundline.features.season import add_season_rates, build_season_features
 from moundline.plans.seasons import report_season
 from moundline.queries import workspace
 from moundline.reports import feed, quality
+from moundline.session import side_by_side
 from moundline.sources import tables
 from moundline.sources.scratch import materialize
 
@@ -26,8 +27,12 @@ def season_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_path_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the season features and the master features differ, season by season."""
-    by_season = build_season_features(materialize(workspace.cleaned(spark, data_dir)))
-    return quality.compare_feature_paths(by_season, build_master(tables.read_feed(spark, data_dir)))
+    by_season, by_master = side_by_side(
+        spark,
+        lambda: build_season_features(materialize(workspace.cleaned(spark, data_dir))),
+        lambda: build_master(tables.read_feed(spark, data_dir), columns=quality.COMPARED_COLUMNS),
+    )
+    return quality.compare_feature_paths(by_season, by_master)
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

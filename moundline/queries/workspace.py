@@ -5,9 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from moundline.features.cleaning import clean_pitches, unique_pitches
-from moundline.features.master import build_master, model_columns
+from moundline.features.master import build_master
 from moundline.plans.seasons import clean_feed, write_season_features
-from moundline.schema import TIME_ORDER
+from moundline.schema import MODEL_COLUMNS, TIME_ORDER
 from moundline.sources import tables
 from moundline.sources.scratch import materialize, new_folder, temporary_folder
 from moundline.sources.text_files import restore_archive
@@ -43,8 +43,8 @@ def stored_cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 def stored_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the feed's master table that models use, stored."""
     with temporary_folder(spark, "master") as scratch:
-        master = build_master(tables.read_feed(spark, data_dir), scratch=scratch)
-        return materialize(master.select("game_date", *model_columns(master).columns))
+        feed = tables.read_feed(spark, data_dir)
+        return materialize(build_master(feed, columns=("game_date", *MODEL_COLUMNS), scratch=scratch))
 
 
 def feature_folder(spark: SparkSession, data_dir: str, seasons: Collection[int] | None = None) -> str:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from moundline.functions import pitch
 from moundline.functions.common import exact_ratio, percent_text, share, share_within, total_within
-from moundline.schema import LABELS, SEASON_KEY
+from moundline.schema import LABELS, SEASON_KEY, TIME_ORDER
 
 # The two rate features, by the short names that report columns use.
 RATES = {"whiff": "batter_rolling_whiff_rate", "ff": "pitcher_ff_usage"}
+COMPARED_COLUMNS = (*TIME_ORDER, "prev_pitch_type", "prev_zone", *RATES.values())
 
 # A season fails with more zeros than this in a rate feature, or with this share of pitches in one zone.
 MAX_ZERO_SHARE = 0.1

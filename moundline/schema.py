@@ -64,6 +64,9 @@ MEASURES = ("release_speed", "release_spin_rate")
 BASES = ("on_1b", "on_2b", "on_3b")
 SIDES = ("stand", "p_throws", "inning_topbot")
 
+# What the player histories and player tables are computed from.
+HISTORY_COLUMNS = (*TIME_ORDER, "pitcher", "batter", *LABELS, "description", *MEASURES)
+
 RAW_SEASON_TYPES = {"season": "int", **PITCH_TYPES}
 
 ENCODED_TYPES = {**PITCH_TYPES, **dict.fromkeys(BASES + SIDES, "int"), "game_date": "date"}
@@ -125,6 +128,7 @@ CATEGORICAL_FEATURES = (
     "stand",
     "p_throws",
 )
+MODEL_COLUMNS = (*PITCH_KEY, *MODEL_FEATURES, *LABELS)
 
 
 def ddl(types: Mapping[str, str]) -> str:

@@ -121,7 +121,7 @@ class ChunkCombining(MergeJob):
 
     def result(self) -> DataFrame:
         types = {"season": "int", **{name: LINE_TYPES[name] for name in FILE_ORDER}, **PITCH_TYPES}
-        if not self.seasons.versions():
+        if not self.seasons.has(0):
             return self.spark.createDataFrame([], ddl(types))
         return self.seasons.read().select(*types)
 

@@ -65,8 +65,8 @@ class BatterForm(PitchJob):
         counts = changes.select("batter", "whiff_zone", F.col("sign").alias("n"))
         recent = changes.where(F.col("sign") > 0).select("batter", *self._RECENT)
         with temporary_folder(self.spark, "batters") as scratch:
-            if self.batters.versions(before=version):
-                stored = materialize(self.batters.lookup(changes, ["batter"], before=version), scratch)
+            if version > 0:
+                stored = materialize(self.batters.lookup(changes, ["batter"], as_of=version - 1), scratch)
                 counts = counts.unionByName(stored.select("batter", F.inline("tallies")))
                 remembered = stored.select("batter", F.inline("recent"))
                 recent = self._mend(recent.unionByName(remembered), remembered, changes, version, scratch)
@@ -84,7 +84,7 @@ class BatterForm(PitchJob):
         batters = materialize(lost.select("batter").distinct(), scratch)
         if batters.isEmpty():
             return recent
-        reread = self.pitches.lookup(batters, ["batter"], before=version + 1).select(*recent.columns)
+        reread = self.pitches.lookup(batters, ["batter"], as_of=version).select(*recent.columns)
         return recent.join(batters, "batter", "left_anti").unionByName(reread)
 
     @staticmethod
@@ -118,8 +118,8 @@ class LivePitcherProfiles(PitchJob):
         magnitude = F.floor(F.log10(F.greatest(*map(F.abs, MEASURES), F.lit(1.0))) / 5).alias("magnitude")
         signed = ((F.col("sign") * value).alias(name) for name, value in pitch_contributions().items())
         amounts = changes.select("pitcher", "pitch_type", magnitude, *signed)
-        if self.pitchers.versions(before=version):
-            stored = self.pitchers.lookup(changes, ["pitcher"], before=version)
+        if version > 0:
+            stored = self.pitchers.lookup(changes, ["pitcher"], as_of=version - 1)
             amounts = amounts.unionByName(stored.select("pitcher", F.inline("tallies")))
 
         sums = [F.sum(name).alias(name) for name in TOTAL_COLUMNS]

@@ -146,10 +146,13 @@ def test_profiles_count_a_download_once_even_after_a_stop(spark, odd_dir, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(refresh, "League", stop)
         profiles.refresh(download)
+    profiles.refresh(download)
+    expected = run_sql(odd_dir, players_sql.REFRESHED_STYLES)
+    assert_same_rows(profiles.read(), expected)
+
     profiles.refresh(download)
     last_refresh = ["n_new", "old_style"]
-    expected = run_sql(odd_dir, players_sql.REFRESHED_STYLES).drop_columns(last_refresh)
-    assert_same_rows(profiles.read().drop(*last_refresh), expected)
+    assert_same_rows(profiles.read().drop(*last_refresh), expected.drop_columns(last_refresh))
 
 
 def test_the_commands_chain_from_feed_to_report(spark, feed, tmp_path, capsys, monkeypatch):

@@ -48,7 +48,7 @@ def test_a_rewrite_that_lost_its_season_is_recovered_once(spark, seasons, monkey
     assert _contents(seasons.read([2024])) == [(2024, 5)]
 
 
-@pytest.mark.parametrize("restate_every", [None, 2])
+@pytest.mark.parametrize("restate_every", [1000, 2])
 def test_upserts_follow_a_dictionary(spark, tmp_path, restate_every):
     table = KeyedTable(spark, str(tmp_path), ["key"], restate_every=restate_every)
     expected: dict[int, int] = {}
@@ -59,7 +59,7 @@ def test_upserts_follow_a_dictionary(spark, tmp_path, restate_every):
         expected |= winners
         assert _contents(table.read()) == sorted(expected.items())
         assert _contents(table.changes(version)) == sorted(changes)
-    assert _contents(table.read(before=2)) == [(1, 5), (2, 5)]
+    assert _contents(table.read(as_of=1)) == [(1, 5), (2, 5)]
 
 
 def test_a_version_counts_once_and_only_when_committed(spark, tmp_path):
@@ -71,6 +71,8 @@ def test_a_version_counts_once_and_only_when_committed(spark, tmp_path):
     assert _contents(table.read()) == [(1, "first")]
     table.upsert(1, spark.sql("SELECT 1 AS key, 'second' AS text"))
     assert _contents(table.read()) == [(1, "second")]
+    with pytest.raises(ValueError, match="before version 2"):
+        table.upsert(3, table.read())
 
 
 @pytest.mark.parametrize("n_wanted", [0, 3, 1500])
