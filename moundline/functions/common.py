@@ -1,6 +1,7 @@
 """Small general expressions: null-safe predicates, shares, lookups and formatting."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -11,11 +12,19 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def constant_array(values: Iterable, element_type: str | None = None) -> Column:
+    """Text, whole numbers or floats as one array literal. ``lit`` would build an expression per element."""
+    values = list(values)
+    if element_type is None:
+        element_type = {str: "string", int: "bigint"}.get(type(values[0]), "double") if values else "double"
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def translate(value: Column, mapping: Mapping) -> Column:
-    """What a small constant mapping gives for ``value``; null if it has no such key."""
+    """What a small constant mapping gives for ``value``; null if it has no such key. Whole numbers are bigints."""
     if not mapping:
         return F.lit(None)
-    return F.try_element_at(F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values()))), value)
+    return F.try_element_at(F.map_from_arrays(constant_array(mapping), constant_array(mapping.values())), value)
 
 
 def share(condition: Column, among: Column | None = None) -> Column:

@@ -81,7 +81,7 @@ def runner_flag(base: str) -> Column:
 
 def side_code(column: str) -> Column:
     """0 or 1 for a known side, arm or inning half; null for any other spelling."""
-    return translate(F.col(column), rules.SIDE_CODES)
+    return translate(F.col(column), rules.SIDE_CODES).cast("int")
 
 
 def reading(measure: str) -> Column:

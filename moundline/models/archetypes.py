@@ -75,8 +75,8 @@ class Archetypes:
 
 def _standardized(means: Sequence[float | None], spreads: Sequence[float | None]) -> Column:
     """A pitcher's point. A constant or null axis is 0."""
-    scaled = (F.try_divide(F.col(axis) - F.lit(mean), F.lit(spread)) for axis, mean, spread in zip(AXES, means, spreads))
-    return F.array(*(F.coalesce(value, F.lit(0.0)) for value in scaled))
+    axes = zip(AXES, means, spreads)
+    return F.array(*((F.col(axis) - mean) / spread if spread else F.lit(0.0) for axis, mean, spread in axes))
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:

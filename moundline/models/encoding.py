@@ -3,6 +3,9 @@
 Numbers are used as they are, with null as 0. Categories with few values become nominal codes.
 Players are categories too, but without a size limit, so they stay in a table: each is represented
 by the smoothed class shares of that player's training pitches, and a stranger by the league's.
+
+A pitcher's own mix says more about the next pitch than any other feature, and shallow trees would
+need many rounds to recover it. So it also gives the chances that boosting starts from.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundline.functions.common import translate
+from moundline.functions.common import constant_array, translate
+from moundline.functions.probabilities import rescale
 from moundline.operators.lookup import attach
 from moundline.operators.vocabulary import count_categories
 
@@ -59,11 +63,15 @@ def player_shares(training: DataFrame, league_shares: np.ndarray) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """Everything that was learned about the feature columns. ``categories`` lists values in code order."""
+    """Everything that was learned about the feature columns. ``categories`` lists values in code order.
+
+    ``tilt`` is the factor per class that turns a pitcher's shares into the chances that boosting starts from.
+    """
 
     features: Sequence[str]
     categories: dict[str, list]
     league_shares: np.ndarray
+    tilt: np.ndarray
     players: DataFrame
 
     @property
@@ -73,20 +81,30 @@ class FeatureEncoder:
         return [name for name, width in zip(self.features, widths) for _ in range(width)]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ``features`` vector. Nulls and unseen values drop no row."""
-        for role in PLAYERS:
-            shares = self.players.where(F.col("role") == role).drop("role")
-            rows = attach(rows, shares.withColumnsRenamed({"player": role, "shares": f"{role}_shares"}), [role])
-        vector = array_to_vector(F.concat(*map(self._slots, self.features))).alias("features", metadata=self._metadata())
-        return rows.select("*", vector).drop(*(f"{role}_shares" for role in PLAYERS))
+        """Add the ``features`` vector and the starting ``chances``. Nulls and unseen values drop no row."""
+        tilted = rescale(F.zip_with("pitcher_shares", constant_array(self.tilt), lambda share, tilt: share * tilt))
+        rows = attach(rows, self._shares_of("pitcher").withColumn("chances", tilted), ["pitcher"])
+        rows = attach(rows, self._shares_of("batter"), ["batter"])
+
+        league_chances = self.league_shares * self.tilt / (self.league_shares @ self.tilt)
+        vector = array_to_vector(F.concat(*map(self._slots, self.features)))
+        return (
+            rows.select("*", vector.alias("features", metadata=self._metadata()))
+            .withColumn("chances", F.coalesce("chances", constant_array(league_chances)))
+            .drop("pitcher_shares", "batter_shares")
+        )
+
+    def _shares_of(self, role: str) -> DataFrame:
+        shares = self.players.where(F.col("role") == role)
+        return shares.select(F.col("player").alias(role), F.col("shares").alias(f"{role}_shares"))
 
     def _slots(self, name: str) -> Column:
         if name in PLAYERS:
-            return F.coalesce(f"{name}_shares", F.lit(self.league_shares).cast("array<float>"))
+            return F.coalesce(f"{name}_shares", constant_array(self.league_shares, "float"))
         if name in self.categories:
             values = self.categories[name]
             return F.array(F.coalesce(code_of(name, values), F.lit(len(values))).cast("float"))
-        return F.array(F.coalesce(F.nanvl(F.col(name).cast("float"), F.lit(None)), F.lit(0)).cast("float"))
+        return F.expr(f"array(coalesce(nanvl(float(`{name}`), 0F), 0F))")
 
     def _metadata(self) -> dict:
         """Marks the coded slots as nominal for MLlib, each with one more code for null and unseen values."""

@@ -40,7 +40,8 @@ def score_sample(
     sample = sample_exact(master, PITCH_KEY, n, seed).repartition(master.sparkSession.sparkContext.defaultParallelism)
     scored = attach(model.predict(sample), allowed_classes(master, model.label, classes), ["pitcher"])
     masked = scored.withColumn("probabilities", probabilities.rescale(probabilities.mask(aligned, F.col("allowed"))))
-    graded = masked.select(*PITCH_KEY, "pitcher", model.label, "probabilities", code_of(model.label, classes).alias("truth"))
+    truth = code_of(model.label, classes).alias("truth")
+    graded = masked.select(*PITCH_KEY, "pitcher", model.label, "probabilities", truth)
     return graded.withColumns(probabilities.hits(F.col("probabilities"), F.col("truth"))).drop("truth")
 
 

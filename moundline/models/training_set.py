@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundline import rules
+from moundline.functions.common import constant_array
 from moundline.functions.probabilities import PROBABILITY_FLOOR
 from moundline.models import encoding
 from moundline.operators.columns import select_required
@@ -37,14 +38,19 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return padded / padded.sum()
 
 
+def _balancing_weights(counts: np.ndarray) -> np.ndarray:
+    return np.divide(counts.sum(), np.count_nonzero(counts) * counts, out=np.zeros(len(counts)), where=counts > 0)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """A stored table of ``features``, ``class_code`` and ``is_test``, on which any number of models can be fitted."""
+    """Encoded, weighted and split pitches in a stored table, on which any number of models can be fitted."""
 
     label: str
     classes: list
     train_counts: np.ndarray
     test_counts: np.ndarray
+    class_weights: np.ndarray
     encoder: encoding.FeatureEncoder
     rows: DataFrame
 
@@ -53,12 +59,15 @@ class TrainingSet:
         cls,
         pitches: DataFrame,
         label: str,
+        *,
+        balanced: bool = False,
         features: Sequence[str] = MODEL_FEATURES,
         classes: Sequence | None = None,
         scratch: str | None = None,
     ) -> TrainingSet:
         """Encode stored, labelled pitches. ``classes`` are by default the label's sorted values.
 
+        With ``balanced``, a row weighs training rows over (classes in training times its class's rows).
         Raises ``SchemaError`` if the key, a feature or the label is missing.
         """
         rows = add_split(select_required(pitches, [*PITCH_KEY, *encoding.PLAYERS, *features, label]))
@@ -71,27 +80,25 @@ class TrainingSet:
         train_counts, test_counts = (
             np.array([counts[side].get(value, 0) for value in classes], dtype=float) for side in (label, "held_out")
         )
+        weights = _balancing_weights(train_counts) if balanced else np.ones(len(classes))
         rows = rows.withColumn("class_code", encoding.code_of(label, classes))
         players = encoding.player_shares(rows.where(~F.col("is_test")), _shares(train_counts))
         encoder = encoding.FeatureEncoder(
             features=tuple(features),
             categories={name: list(counts[name]) for name in coded},
             league_shares=_shares(train_counts),
+            # Halfway to balance: at full weight one stray label of a very rare class would rule its pitcher.
+            tilt=np.sqrt(np.where(weights > 0, weights, 1.0)),
             players=materialize(players, scratch),
         )
-        stored = materialize(encoder.transform(rows).select("features", "class_code", "is_test"), scratch)
-        return cls(label, classes, train_counts, test_counts, encoder, stored)
+        weighted = encoder.transform(rows).withColumn("weight", F.get(constant_array(weights), "class_code"))
+        stored = materialize(weighted.select("features", "chances", "class_code", "weight", "is_test"), scratch)
+        return cls(label, classes, train_counts, test_counts, weights, encoder, stored)
 
-    def class_weights(self, balanced: bool) -> np.ndarray:
-        """A row's weight by its class: 1, or training rows over (classes in training times the class's rows)."""
-        seen = self.train_counts > 0
-        if not balanced or not seen.any():
-            return np.ones(len(self.classes))
-        return np.where(seen, self.train_counts[seen].mean() / np.maximum(self.train_counts, 1), 0.0)
-
-    def prior(self, balanced: bool) -> np.ndarray:
+    @property
+    def class_mix(self) -> np.ndarray:
         """The weighted class shares of the training rows."""
-        return _shares(self.train_counts * self.class_weights(balanced))
+        return _shares(self.train_counts * self.class_weights)
 
     @property
     def baseline_loss(self) -> float | None:

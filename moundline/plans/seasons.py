@@ -188,6 +188,7 @@ def run_season_path(
     cleaned_table(spark, cleaned_folder).write(cleaned, n_combined)
     features = write_season_features(spark, cleaned_folder, feature_folder, n_combined)
 
-    landed = chunks.groupBy("season").agg(F.count_distinct(FILE_COLUMN).alias("n_chunks"), F.count("*").alias("n_landed"))
+    sizes = F.count_distinct(FILE_COLUMN).alias("n_chunks"), F.count("*").alias("n_landed")
+    landed = chunks.groupBy("season").agg(*sizes)
     counted = landed.withColumn("n_combined", translate(F.col("season"), n_combined).cast("bigint"))
     return counted.join(feature_summary(features), "season", "left").fillna({"n_cleaned": 0})

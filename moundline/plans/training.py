@@ -35,9 +35,10 @@ SITUATION_FEATURES = tuple(name for name in MODEL_FEATURES if name not in (*LEAK
 
 def train_model(master: DataFrame, label: str, path: str, settings: BoostingSettings | None = None) -> None:
     """Train the model for ``label`` on a stored master table and save it, as of its best round, to ``path``."""
+    settings = settings or DEFAULT_SETTINGS[label]
     with temporary_folder(master.sparkSession, "training") as scratch:
-        data = TrainingSet.prepare(master, label, scratch=scratch)
-        PitchClassifier.fit(data, settings or DEFAULT_SETTINGS[label]).save(path)
+        data = TrainingSet.prepare(master, label, balanced=settings.balanced, scratch=scratch)
+        PitchClassifier.fit(data, settings).save(path)
     log.info("Model for %s saved to %s", label, path)
 
 
@@ -47,7 +48,8 @@ def loss_curve(spark: SparkSession, model: PitchClassifier) -> DataFrame:
         (number, model.settings.max_rounds, train_loss, test_loss, number == model.ensemble.n_rounds)
         for number, train_loss, test_loss in model.ensemble.losses
     ]
-    return small_table(spark, rows, "round_no int, round_limit int, train_loss double, test_loss double, is_best boolean")
+    schema = "round_no int, round_limit int, train_loss double, test_loss double, is_best boolean"
+    return small_table(spark, rows, schema)
 
 
 def tune_model(
@@ -69,7 +71,7 @@ def tune_model(
         return model.ensemble.losses[model.ensemble.n_rounds - 1].test_loss if model.ensemble.losses else None
 
     with temporary_folder(spark, "tuning") as scratch:
-        data = TrainingSet.prepare(master, label, scratch=scratch)
+        data = TrainingSet.prepare(master, label, balanced=base.balanced, scratch=scratch)
         models = side_by_side(spark, *(partial(PitchClassifier.fit, data, point) for point in grid))
         best = min(models, key=lambda model: held_out_loss(model) or 0.0)
         best.save(path)
@@ -126,7 +128,8 @@ def backtest_latest_season(feed: DataFrame, settings: BoostingSettings = ZONE_SE
 
     found = collect_categories(rows, ["season", "zone"])
     is_test = F.col("season") == max(found["season"]) if len(found["season"]) > 1 else F.lit(None).cast("boolean")
-    data = TrainingSet.prepare(rows.where(~is_test), "zone", features, classes=found["zone"])
+    earlier = rows.where(~is_test)
+    data = TrainingSet.prepare(earlier, "zone", balanced=settings.balanced, features=features, classes=found["zone"])
     scored = PitchClassifier.fit(data, settings).predict(rows.where(is_test), "predicted_zone")
     return scored.select(*PITCH_KEY, "zone", "predicted_zone", "probabilities")
 

@@ -9,7 +9,8 @@ MASTER_FEATURES = shared.MASTER
 _SOUND_SEASON_LINES = f"SELECT * FROM ({shared.parsed_lines('season_lines')}) WHERE problem IS NULL"
 
 CLEANED_SEASON_FILES = shared.cleaned(
-    rf"""SELECT *, try_cast(regexp_extract(split_part(file_path, '/', -1), '^season_(\d{{4}})\.csv$', 1) AS INT) AS season
+    rf"""SELECT *,
+        try_cast(regexp_extract(split_part(file_path, '/', -1), '^season_(\d{{4}})\.csv$', 1) AS INT) AS season
     FROM ({_SOUND_SEASON_LINES}) WHERE season IS NOT NULL""",
     "file_path, line_no",
 )

@@ -3,7 +3,7 @@
 from moundline.queries.shared_sql import FEATURES, KEY, MASTER, PITCHES
 
 _CATEGORIES = "pitcher_style batter_weak_zone pitcher batter prev_pitch_type prev_zone stand p_throws".split()
-_CODED_IN_DOWNLOADS = {"pitcher": "pitcher_code", "batter": "batter_code", "pitch_type": "type_code", "zone": "zone_code"}
+_DOWNLOAD_CODES = {"pitcher": "pitcher_code", "batter": "batter_code", "pitch_type": "type_code", "zone": "zone_code"}
 
 
 def code(column: str) -> str:
@@ -28,12 +28,12 @@ SELECT {KEY}, {_FLOATS}, {code("zone")} AS zone_code, {code("pitch_type")} AS ty
 _LOOKUPS = ", ".join(
     f"coalesce(list_position((SELECT list(DISTINCT {name} ORDER BY {name}) FROM pitches WHERE {name} IS NOT NULL), "
     f"u.{name}) - 1, -1) AS {coded}"
-    for name, coded in _CODED_IN_DOWNLOADS.items()
+    for name, coded in _DOWNLOAD_CODES.items()
 )
-_UNSEEN = " + ".join(f"({name} IS NOT NULL AND {coded} = -1)::INT" for name, coded in _CODED_IN_DOWNLOADS.items())
+_UNSEEN = " + ".join(f"({name} IS NOT NULL AND {coded} = -1)::INT" for name, coded in _DOWNLOAD_CODES.items())
 CODED_DOWNLOAD = f"""
 WITH pitches AS ({PITCHES})
-SELECT src_order, {", ".join(_CODED_IN_DOWNLOADS.values())}, {_UNSEEN} AS n_unseen
+SELECT src_order, {", ".join(_DOWNLOAD_CODES.values())}, {_UNSEEN} AS n_unseen
 FROM (SELECT *, {_LOOKUPS} FROM pitch_updates u)"""
 
 CLASS_WEIGHTS = f"""

@@ -69,7 +69,8 @@ FROM ({FEED}) GROUP BY ALL HAVING count(*) > 1"""
 
 CLEANING_FUNNEL = f"""
 SELECT {YEAR} AS season, count(*) AS n_raw, count(*) FILTER (NOT labelled) AS n_unlabelled,
-    count(*) FILTER (labelled AND NOT usable) AS n_noncompetitive, count(*) FILTER (usable AND copy_no > 1) AS n_repeated,
+    count(*) FILTER (labelled AND NOT usable) AS n_noncompetitive,
+    count(*) FILTER (usable AND copy_no > 1) AS n_repeated,
     count(*) FILTER (usable AND copy_no = 1) AS n_cleaned, n_cleaned / n_raw AS kept_share
 FROM (SELECT *, {IS_LABELLED} AS labelled, labelled AND {shared.IS_COMPETITIVE} AS usable,
           row_number() OVER (PARTITION BY {YEAR}, {KEY}, usable) AS copy_no FROM pitch_feed)
@@ -78,7 +79,8 @@ GROUP BY 1"""
 NULL_PROFILE = " UNION ALL ".join(
     f"""
     SELECT {YEAR} AS season, '{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS n_missing,
-        count(*) FILTER (if(typeof({name}) = 'VARCHAR', {name}::VARCHAR = '', try_cast({name} AS DOUBLE) = 0)) AS n_zero,
+        count(*) FILTER (if(typeof({name}) = 'VARCHAR', {name}::VARCHAR = '',
+                            try_cast({name} AS DOUBLE) = 0)) AS n_zero,
         n_missing / n_rows AS missing_share, n_zero / n_rows AS zero_share
     FROM ({FEED}) GROUP BY 1"""
     for name in shared.COLUMN_NAMES

@@ -88,7 +88,8 @@ PITCHER_MEANS = f"SELECT pitcher, pitcher_avg_velo, pitcher_avg_spin FROM ({PITC
 LEAGUE_MEDIANS = f"""
 SELECT max(league_velo) AS league_velo, max(league_spin) AS league_spin FROM ({players_sql.PITCHER_STYLES})"""
 PITCHES_WITH_MEANS = f"""
-SELECT {KEY}, pitcher, pitcher_avg_velo, pitcher_avg_spin FROM ({PITCHES}) LEFT JOIN ({PITCHER_MEANS}) USING (pitcher)"""
+SELECT {KEY}, pitcher, pitcher_avg_velo, pitcher_avg_spin
+FROM ({PITCHES}) LEFT JOIN ({PITCHER_MEANS}) USING (pitcher)"""
 PITCHES_WITH_FILLED_MEANS = f"SELECT {KEY}, pitcher_avg_velo, pitcher_avg_spin FROM ({MASTER})"
 PITCHES_WITH_STYLES = f"SELECT {KEY}, pitcher_style FROM ({MASTER})"
 OBSERVED_WEAK_ZONES = f"SELECT batter, batter_weak_zone FROM ({players_sql.WEAK_ZONES}) WHERE n_whiffs > 0"

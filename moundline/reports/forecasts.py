@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moundline import rules
 from moundline.functions import pitch, probabilities
-from moundline.functions.common import holds, share, share_within, translate
+from moundline.functions.common import constant_array, holds, share, share_within, translate
 from moundline.functions.probabilities import describe_accuracy, hit_percentages
 from moundline.models.evaluation import allowed_classes
 from moundline.operators.dedupe import keep_first
@@ -29,12 +29,12 @@ _BAND_SLACK = 1e-9
 
 def class_code(pitch_type: Column) -> Column:
     """A pitch type's position in a forecast; null for a type that the model does not know."""
-    return translate(pitch_type, {name: code for code, name in enumerate(rules.FORECAST_CLASSES)})
+    return translate(pitch_type, {name: code for code, name in enumerate(rules.FORECAST_CLASSES)}).cast("int")
 
 
 def class_name(code: Column) -> Column:
     """The pitch type at a position of a forecast."""
-    return F.get(F.lit(list(rules.FORECAST_CLASSES)), code)
+    return F.get(constant_array(rules.FORECAST_CLASSES), code)
 
 
 def is_usable() -> Column:

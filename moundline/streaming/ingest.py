@@ -52,7 +52,8 @@ class WindowLanding(StreamJob):
         rows = assign_windows(feed, *self.years).withColumn("window_name", calendar.window_name(F.col("window_start")))
         # Ranges spread the one window of a live feed over all tasks, yet keep a backlog's files few.
         balanced = rows.select(*self._TYPES).repartitionByRange("window_name", "src_order")
-        return balanced.writeStream.format("parquet").partitionBy("window_name").option("path", f"{self.folder}/windows")
+        sink = balanced.writeStream.format("parquet").option("path", f"{self.folder}/windows")
+        return sink.partitionBy("window_name")
 
     def landed_rows(self) -> DataFrame:
         """The committed rows of all windows."""

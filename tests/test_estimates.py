@@ -104,7 +104,8 @@ def _whiff_outcomes(data_dir: str):
 def test_adjusted_whiff_rates_solve_the_ridge_problem(spark, small_dir):
     rates = players.opponent_adjusted_whiffs(spark, small_dir)
     result = values(rates, "n_pitches", "raw_rate", "adjusted_rate", by=["player_role", "player"])
-    np.testing.assert_allclose(result, _dense_ridge(_whiff_outcomes(small_dir).drop_null().to_pandas(), 100), atol=1e-10)
+    expected = _dense_ridge(_whiff_outcomes(small_dir).drop_null().to_pandas(), 100)
+    np.testing.assert_allclose(result, expected, rtol=0, atol=1e-10)
 
 
 @pytest.mark.parametrize("direct_limit", [0, DIRECT_SOLVE_LIMIT], ids=["iterative", "direct"])

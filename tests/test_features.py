@@ -56,7 +56,8 @@ def test_batter_order_is_not_time_order(spark):
     rule = rules.RateRule(span=2, min_pitches=1, include_current=False, fallback=None)
 
     def usage(order):
-        return values(add_player_rate(pitches, "rate", pitch.is_fastball(), rule, player="pitcher", order=order), "rate")
+        rated = add_player_rate(pitches, "rate", pitch.is_fastball(), rule, player="pitcher", order=order)
+        return values(rated, "rate")
 
     assert usage(batter_order()) == [0, 0.5, None, 0]
     assert usage(TIME_ORDER) == [None, 1, 1, 0.5]

@@ -51,19 +51,14 @@ def planted(spark):
         pitcher, strikes = rng.randrange(30), rng.choice([0, 1, 2, None])
         zone = rng.choice([2, 5, 11]) if rng.random() < 0.1 else 11 if strikes == 2 else [2, 5][pitcher % 2]
         known = {"pitcher": pitcher + 2**40, "strikes": strikes, "zone": zone, "pitch_type": rng.choice("FFFS")}
-        noise = {"batter": rng.choice([1, 2, None]), "stand": rng.choice([0, 1, None]), "pitcher_ff_usage": rng.random()}
+        noise = {name: rng.choice([0, 1, None]) for name in ("batter", "stand")} | {"pitcher_ff_usage": rng.random()}
         rows.append(dict.fromkeys(MASTER_TYPES) | dict.fromkeys(PITCH_KEY, number) | known | noise)
     return materialize(spark.createDataFrame(rows, ddl(MASTER_TYPES)))
 
 
 @pytest.fixture(scope="module")
-def planted_data(planted):
-    return TrainingSet.prepare(planted, "zone")
-
-
-@pytest.fixture(scope="module")
-def planted_model(planted_data):
-    return PitchClassifier.fit(planted_data, QUICK)
+def planted_model(planted):
+    return PitchClassifier.fit(TrainingSet.prepare(planted, "zone"), QUICK)
 
 
 @pytest.fixture(scope="module")
@@ -109,9 +104,10 @@ def test_training_on_noise_stops_early_and_keeps_the_best_round(spark, planted):
     assert list(curve.round_no) == list(range(1, best + 5))
 
 
-def test_balanced_weights_give_every_class_the_same_total(planted_data):
-    totals = planted_data.class_weights(balanced=True) * planted_data.train_counts
-    assert totals == pytest.approx([planted_data.train_counts.sum() / 3] * 3)
+def test_balanced_weights_give_every_class_the_same_total(planted):
+    rows = TrainingSet.prepare(planted, "zone", balanced=True).rows.where("NOT is_test")
+    totals = values(rows.groupBy("class_code").agg(F.sum("weight").alias("total")), "total", by="class_code")
+    assert totals == pytest.approx([rows.count() / 3] * 3)
 
 
 def test_a_loaded_model_scores_the_same_even_for_strangers(spark, planted, planted_model, tmp_path):
@@ -154,6 +150,13 @@ def test_the_zone_model_beats_the_zone_shares_on_held_out_pitches(spark, small_d
     assert list(scored.predicted_zone) == [classes[np.argmax(chances)] for chances in scored.probabilities]
 
 
+def test_the_balanced_model_recalls_rare_types_too(spark, master, type_model_path):
+    scored = PitchClassifier.load(spark, type_model_path).predict(add_split(master).where("is_test")).toPandas()
+    recalls = (scored.prediction == scored.pitch_type).groupby(scored.pitch_type).agg(["mean", "size"])
+    measurable = recalls["mean"][recalls["size"] >= 100]
+    assert measurable.mean() > 3 / len(measurable)
+
+
 def test_the_backtest_beats_the_zone_shares_of_the_latest_season(spark, small_dir, master):
     scored = models.latest_season_backtest(spark, small_dir).toPandas()
     assert len(scored) == master.where(F.year("game_date") == master.agg(F.max(F.year("game_date"))).scalar()).count()

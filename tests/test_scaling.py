@@ -56,7 +56,7 @@ def test_the_master_build_slices_hot_players_and_forces_no_player_broadcast(spar
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
     for player in ("batter", "pitcher"):
         assert re.search(rf"Exchange hashpartitioning\({player}#\w+, _slice", plan)
-    assert all(keys.startswith("_slice") for keys in re.findall(r"BroadcastHashJoin \[(.*?)\]", plan))
+    assert all(keys.startswith("coalesce(_slice") for keys in re.findall(r"BroadcastHashJoin \[(.*?)\]", plan))
 
 
 def test_a_hot_key_is_split_when_its_dimension_is_too_large_to_broadcast(spark, configure, plan_of):
