@@ -10,8 +10,8 @@ from moundline.operators.lookup import attach
 from moundline.operators.ordered import OrderedGroups
 from moundline.sources.scratch import RollingTable, materialize
 
-# MLlib solves the normal equations directly for up to this many coefficients.
-DIRECT_SOLVE_LIMIT = 4096
+# Solving the normal equations directly costs the cube of the levels; beyond this many, iterating is faster.
+DIRECT_SOLVE_LIMIT = 2048
 
 _TOLERANCE = 1e-11
 _MAX_STEPS = 1000

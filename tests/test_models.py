@@ -8,6 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from moundline.features.cleaning import unseen_pitches
@@ -104,6 +105,14 @@ def test_training_on_noise_stops_early_and_keeps_the_best_round(spark, planted):
     assert list(curve.round_no) == list(range(1, best + 5))
 
 
+@pytest.mark.parametrize("zones", [[2], [2, 11]])
+def test_one_or_two_classes_train_in_a_session_that_has_observed_metrics(planted, zones):
+    planted.observe(Observation(), F.count("*")).collect()
+    pitches = planted.where(F.col("zone").isin(zones))
+    model = PitchClassifier.fit(TrainingSet.prepare(pitches, "zone"), replace(QUICK, max_rounds=2))
+    assert values(model.predict(pitches).select("prediction").distinct(), "prediction", by="prediction") == zones
+
+
 def test_balanced_weights_give_every_class_the_same_total(planted):
     rows = TrainingSet.prepare(planted, "zone", balanced=True).rows.where("NOT is_test")
     totals = values(rows.groupBy("class_code").agg(F.sum("weight").alias("total")), "total", by="class_code")
