@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from moundline.functions import pitch
 from moundline.operators.dedupe import keep_first
-from moundline.schema import BASES, CLEANED_TYPES, FEED_ORDER, PITCH_KEY, SEASON_KEY, SIDES
+from moundline.schema import BASES, CLEANED_TYPES, FEED_ORDER, GAME_FIRST_KEY, PITCH_KEY, SIDES
 
 
 def with_season(raw: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def clean_deliveries(raw: DataFrame) -> DataFrame:
 
 def clean_pitches(raw: DataFrame, arrival: Sequence[str] = FEED_ORDER) -> DataFrame:
     """The season rules: per season and pitch, the labelled, competitive copy that is first by ``arrival``."""
-    return keep_first(clean_deliveries(raw), SEASON_KEY, arrival).select(*CLEANED_TYPES)
+    return keep_first(clean_deliveries(raw), GAME_FIRST_KEY, arrival).select(*CLEANED_TYPES)
 
 
 def labelled_deliveries(raw: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from moundline.models.training_set import add_split
 from moundline.operators.lookup import attach
 from moundline.operators.sampling import lot, sample_exact
 from moundline.schema import PITCH_KEY
+from moundline.session import shuffle_partitions
 from moundline.sources.scratch import materialize
 
 
@@ -68,7 +69,7 @@ def feature_importance(model: PitchClassifier, master: DataFrame) -> DataFrame:
     held_out = add_split(master).where("is_test")
 
     # Random buckets in random order pair each pitch with a stranger, whose values it borrows one at a time.
-    n_buckets = 4 * int(master.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = 4 * shuffle_partitions(master.sparkSession)
     draw = lot(PITCH_KEY, model.settings.seed, "shuffle")
     neighbours = Window.partitionBy(F.floor(draw * n_buckets)).orderBy(draw)
     own = F.struct(*features)
@@ -95,5 +96,5 @@ def _split_shares(model: PitchClassifier) -> dict[str, float]:
     shares: Counter = Counter()
     for stage in model.ensemble.stages:
         for name, gain in zip(model.encoder.slot_features, stage.forest.featureImportances.toArray()):
-            shares[name] += float(gain) * len(stage.values) / model.ensemble.n_rounds
+            shares[name] += float(gain) * stage.n_rounds / model.ensemble.n_rounds
     return dict(shares)

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moundline.session import shuffle_partitions
+
 # A group is hot when it exceeds both this many rows and an average shuffle partition.
 HOT_GROUP_SETTING = "spark.moundline.minHotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 50_000
@@ -74,14 +76,14 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _slice_rows(rows: DataFrame, group: Column) -> float | None:
     """How many rows a slice should hold, or None if every group fits one task."""
-    conf = rows.sparkSession.conf
-    least_hot = int(conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
+    spark = rows.sparkSession
+    least_hot = int(spark.conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
     fraction = min(1.0, _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION / least_hot)
     sizes = rows.sample(fraction, seed=0).groupBy(group).agg((F.count("*") / fraction).alias("size"))
     total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
     if total is None:
         return None
-    hot = max(least_hot, total / int(conf.get("spark.sql.shuffle.partitions")))
+    hot = max(least_hot, total / shuffle_partitions(spark))
     return max(hot / _SLICES_PER_PARTITION, total / MAX_SLICES, 1) if largest > hot else None
 
 

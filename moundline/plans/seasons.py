@@ -25,10 +25,10 @@ from moundline.schema import (
     CLEANED_TYPES,
     FEED_ORDER,
     FILE_ORDER,
+    GAME_FIRST_KEY,
     PITCH_COLUMNS,
     PITCH_TYPES,
     SEASON_FEATURE_TYPES,
-    SEASON_KEY,
     TIME_ORDER,
 )
 from moundline.sources import pitch_csv
@@ -109,7 +109,7 @@ def combine_chunks(
     """Compact the chunks of each year into one sorted season file with the first copy of every pitch."""
     years = range(first_year, last_year + 1)
     with _season_files(spark, chunk_folder, CHUNK_FILE, years, quarantine_folder) as (rows, n_chunks):
-        n_rows = write_season_files(keep_first(rows, SEASON_KEY, FILE_ORDER), season_folder, n_chunks)
+        n_rows = write_season_files(keep_first(rows, GAME_FIRST_KEY, FILE_ORDER), season_folder, n_chunks)
     for year in years:
         if year in n_chunks:
             log.info("Season %d: %d chunks combined into %d rows", year, n_chunks[year], n_rows[year])
@@ -182,7 +182,8 @@ def run_season_path(
     chunks = pitch_csv.read_csv_files(spark, chunk_folder, list(seasons), landing.types)
     chunks = chunks.withColumn("season", season_of_file(FILE_COLUMN, CHUNK_FILE))
 
-    n_combined = write_season_files(keep_first(chunks, SEASON_KEY, FEED_ORDER), season_folder, set(seasons.values()))
+    combined = keep_first(chunks, GAME_FIRST_KEY, FEED_ORDER)
+    n_combined = write_season_files(combined, season_folder, set(seasons.values()))
     # Combining left no repeats, so cleaning needs no shuffle.
     cleaned = clean_deliveries(read_season_files(spark, season_folder, n_combined))
     cleaned_table(spark, cleaned_folder).write(cleaned, n_combined)

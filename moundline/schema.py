@@ -50,6 +50,8 @@ LINE_TYPES = {"file_path": "string", "line_no": "bigint", "line_text": "string"}
 AT_BAT = ("game_pk", "at_bat_number")
 PITCH_KEY = (*AT_BAT, "pitch_number")
 SEASON_KEY = ("season", *PITCH_KEY)
+# The same key for sorts and lookups, which gain from a first column with many values.
+GAME_FIRST_KEY = (*PITCH_KEY, "season")
 
 TIME_ORDER = ("game_date", *PITCH_KEY)
 # The master table interleaves the games of one day, at-bat by at-bat.

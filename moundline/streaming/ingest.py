@@ -18,10 +18,10 @@ from moundline.schema import (
     CLEANED_TYPES,
     FEED_ORDER,
     FILE_ORDER,
+    GAME_FIRST_KEY,
     LINE_TYPES,
     PITCH_KEY,
     PITCH_TYPES,
-    SEASON_KEY,
     ddl,
 )
 from moundline.sources.pitch_csv import BROKEN_LINE_TYPES, broken_lines, parse_lines, sound_rows
@@ -30,9 +30,6 @@ from moundline.sources.tables import replace_table
 from moundline.sources.text_files import list_files, read_lines
 from moundline.streaming.job import RESTATE_EVERY, MergeJob, StreamJob
 
-# Lookups are pruned by the first key column, and the games of a batch narrow far more than its seasons.
-_GAME_FIRST_KEY = (*PITCH_KEY, "season")
-
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A row is late if it is received more than this many days after its game.
@@ -90,7 +87,7 @@ class ChunkCombining(MergeJob):
         super().__init__(spark, folder)
         self.chunk_folder = chunk_folder
         self.years = range(first_year, last_year + 1)
-        self.seasons = self.table("seasons", _GAME_FIRST_KEY, partition_by=["season"])
+        self.seasons = self.table("seasons", GAME_FIRST_KEY, partition_by=["season"])
 
     def arrivals(self, files_per_batch: int = 10_000) -> DataFrame:
         """The files of the chunk folder as a stream. Their content is read batch by batch, in splits."""
@@ -114,7 +111,7 @@ class ChunkCombining(MergeJob):
             parsed = parse_lines(read_lines(self.spark, chunks, scratch), scratch)
             replace_table(broken_lines(parsed), f"{self.folder}/quarantine/batch={version}")
             rows = sound_rows(parsed).withColumn("season", season_of_file("file_path", CHUNK_FILE))
-            self.seasons.upsert(version, keep_first(rows, SEASON_KEY, FILE_ORDER), FILE_ORDER)
+            self.seasons.upsert(version, keep_first(rows, GAME_FIRST_KEY, FILE_ORDER), FILE_ORDER)
 
     def quarantine(self) -> DataFrame:
         """The broken lines of all chunks so far."""
@@ -132,13 +129,13 @@ class PitchCleaning(MergeJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.cleaned = self.table("cleaned", _GAME_FIRST_KEY, partition_by=["season"])
+        self.cleaned = self.table("cleaned", GAME_FIRST_KEY, partition_by=["season"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return clean_deliveries(feed).select(*CLEANED_TYPES, *FEED_ORDER)
 
     def merge(self, batch: DataFrame, version: int) -> None:
-        self.cleaned.upsert(version, keep_first(batch, SEASON_KEY, FEED_ORDER), FEED_ORDER)
+        self.cleaned.upsert(version, keep_first(batch, GAME_FIRST_KEY, FEED_ORDER), FEED_ORDER)
 
     def result(self) -> DataFrame:
         return self.cleaned.read().select(*CLEANED_TYPES)

@@ -129,6 +129,16 @@ def test_a_loaded_model_scores_the_same_even_for_strangers(spark, planted, plant
     assert len(_true_chances(loaded.predict(strangers).toPandas(), "zone", loaded.classes)) == 3000
 
 
+def test_a_model_of_full_length_visits_python_once(planted, planted_model, capsys):
+    stages = planted_model.ensemble.stages
+    idle = [replace(stages[0], scores=stages[0].scores * 0)] * 165
+    long_model = replace(planted_model, ensemble=replace(planted_model.ensemble, stages=[*idle, *stages]))
+    scored = long_model.predict(planted)
+    scored.explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+    assert_same_rows(scored, planted_model.predict(planted))
+
+
 def test_a_missing_feature_is_an_error(planted, planted_model, tmp_path):
     with pytest.raises(SchemaError, match="prev_zone"):
         training.train_model(planted.drop("prev_zone"), "zone", str(tmp_path))
