@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from moundline.schema import DELIVERY_TYPES, ddl
+from moundline.sources.tables import small_table
 
 _PLAIN_DELIVERY = {
     **dict.fromkeys(DELIVERY_TYPES),
@@ -28,7 +29,7 @@ _PLAIN_DELIVERY = {
 def deliveries(spark: SparkSession, changes: Iterable[Mapping]) -> DataFrame:
     """One delivery per mapping: a plain fastball with these changes, numbered as both delivery and pitch."""
     rows = [{**_PLAIN_DELIVERY, "src_order": n, "pitch_number": n, **change} for n, change in enumerate(changes, 1)]
-    return spark.createDataFrame(rows, ddl(DELIVERY_TYPES))
+    return small_table(spark, [tuple(row.values()) for row in rows], ddl(DELIVERY_TYPES))
 
 
 def values(rows: DataFrame, *columns: str, by: str | list[str] = "pitch_number") -> list:

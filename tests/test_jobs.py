@@ -2,12 +2,14 @@
 
 import logging
 
+import pandas as pd
 import pytest
 
 from moundline import cli
 from moundline.operators.columns import SchemaError
 from moundline.plans import ingest, master, refresh, seasons, validation
 from moundline.queries import features_sql, players_sql
+from moundline.schema import TIME_ORDER
 from moundline.sources import files
 from moundline.sources.pitch_csv import read_csv_files
 from moundline.sources.season_table import SeasonTable
@@ -67,6 +69,16 @@ def test_combining_reports_quarantines_and_replaces_only_its_seasons(spark, tmp_
     assert rejected == [("sc_2024-a.csv", 3, "broken", "field_count")]
 
 
+def test_a_season_written_by_many_tasks_is_sorted_across_its_parts(spark, small_dir, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = read_feed(spark, small_dir).selectExpr("*", "int(2023 + src_order % 2) AS season")
+    n_rows = seasons.write_season_files(rows, str(tmp_path), [2023, 2024])
+    parts = sorted(data_files(tmp_path / "file_name=season_2024.csv"))
+    written = pd.concat(map(pd.read_csv, parts)).set_index(list(TIME_ORDER))
+    assert len(parts) > 2 and len(written) == n_rows[2024]
+    assert written.index.is_monotonic_increasing
+
+
 def test_a_folder_without_chunks_combines_to_nothing(spark, tmp_path):
     chunks = write_files(tmp_path / "in", {"notes.txt": "nothing yet"})
     run = seasons.combine_chunks(spark, chunks, str(tmp_path / "out"), str(tmp_path / "bad"), 2024, 2024)
