@@ -10,6 +10,7 @@ from moundline import rules
 from moundline.functions import pitch
 from moundline.operators.columns import check_types, select_available
 from moundline.schema import DELIVERY_TYPES, PITCH_TYPES, SIDES
+from moundline.session import side_by_side
 from moundline.sources.pitch_csv import broken_lines, parse_lines, sound_rows
 from moundline.sources.scratch import temporary_folder
 from moundline.sources.tables import replace_table
@@ -38,8 +39,12 @@ def validate_deliveries(feed: DataFrame, passed_path: str, quarantine_path: str)
     """
     check_types(feed, {"src_order": "bigint", **PITCH_TYPES})
     judged = select_available(feed, DELIVERY_TYPES).withColumn("reasons", fault_names())
-    replace_table(judged.where(F.col("reasons") == "").drop("reasons"), passed_path)
-    return replace_table(judged.where(F.col("reasons") != ""), quarantine_path)
+    _, rejected = side_by_side(
+        feed.sparkSession,
+        lambda: replace_table(judged.where(F.col("reasons") == "").drop("reasons"), passed_path),
+        lambda: replace_table(judged.where(F.col("reasons") != ""), quarantine_path),
+    )
+    return rejected
 
 
 def load_csv_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:

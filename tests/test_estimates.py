@@ -11,9 +11,11 @@ from moundline.models.archetypes import AXES, Archetypes
 from moundline.operators.ridge import DIRECT_SOLVE_LIMIT, crossed_effects
 from moundline.operators.sampling import is_held_out, sample_exact
 from moundline.queries import forecasts, forecasts_sql, models, players, players_sql, quality, quality_sql, shared_sql
+from moundline.reports.feed import distinct_counts
 from moundline.schema import MEASURES, PITCH_KEY
+from moundline.sources.tables import read_feed
 from tests.builders import values
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -58,6 +60,12 @@ def test_distinct_counts_are_within_three_percent(spark, large_dir):
     np.testing.assert_allclose(estimated, exact, rtol=0.03)
 
 
+def test_repeats_and_layout_change_no_distinct_count(spark, large_dir):
+    feed = read_feed(spark, large_dir)
+    repeated = feed.union(feed.where("src_order % 3 = 0")).repartition(5)
+    assert_same_rows(distinct_counts(repeated).drop("n_rows"), distinct_counts(feed).drop("n_rows"))
+
+
 def test_quantiles_are_readings_near_their_rank(spark, data_dir):
     readings = defaultdict(list)
     for row in run_sql(data_dir, shared_sql.PITCHES).to_pylist():
