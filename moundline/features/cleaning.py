@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from moundline.functions import pitch
 from moundline.operators.dedupe import keep_first
-from moundline.schema import BASES, CLEANED_TYPES, FEED_ORDER, GAME_FIRST_KEY, PITCH_KEY, SIDES
+from moundline.operators.slicing import colocate
+from moundline.schema import AT_BAT, BASES, CLEANED_TYPES, FEED_ORDER, GAME_FIRST_KEY, PITCH_KEY, SIDES
 
 
 def with_season(raw: DataFrame) -> DataFrame:
@@ -56,6 +57,11 @@ def unique_pitches(raw: DataFrame, arrival: Sequence[str] = FEED_ORDER) -> DataF
     return keep_first(labelled_deliveries(raw), PITCH_KEY, master_precedence(arrival))
 
 
+def pitches_by_at_bat(raw: DataFrame, arrival: Sequence[str] = FEED_ORDER) -> DataFrame:
+    """``unique_pitches`` for a window over at-bats, which then needs no shuffle of its own unless a pitch is hot."""
+    return unique_pitches(colocate(raw, AT_BAT), arrival)
+
+
 def unseen_pitches(download: DataFrame, known: DataFrame) -> DataFrame:
     """The first labelled copy, encoded, of each pitch of a later download whose key is not in ``known``."""
     pitches = keep_first(labelled_deliveries(download), PITCH_KEY, FEED_ORDER)

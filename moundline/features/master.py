@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundline import rules
-from moundline.features.cleaning import unique_pitches
+from moundline.features.cleaning import pitches_by_at_bat
 from moundline.features.history import add_player_rate, add_previous_pitch
 from moundline.features.players import League, add_weak_zone, batter_weak_zones, pitcher_totals
 from moundline.functions import pitch
 from moundline.operators.columns import select_available, select_required
-from moundline.operators.slicing import colocate
 from moundline.operators.vocabulary import build_vocabulary, encode
 from moundline.schema import (
-    AT_BAT,
     CATEGORICAL_FEATURES,
     FEED_ORDER,
     HISTORY_COLUMNS,
@@ -77,7 +75,7 @@ def build_master(
     ``arrival`` orders the copies of a pitch that share a date. The unique pitches are stored once;
     both player tables and both histories read them from there.
     """
-    unique = add_game_context(add_previous_pitch(unique_pitches(colocate(raw, AT_BAT), arrival)))
+    unique = add_game_context(add_previous_pitch(pitches_by_at_bat(raw, arrival)))
     pitches = materialize(select_available(unique, [*HISTORY_COLUMNS, *columns]), scratch)
 
     def add_rates() -> DataFrame:

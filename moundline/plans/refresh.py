@@ -14,6 +14,7 @@ from moundline.features.players import STYLE_COLUMNS, TOTAL_COLUMNS, League, pit
 from moundline.features.season import build_season_features
 from moundline.operators.columns import conform, missing_columns, stack
 from moundline.operators.dedupe import keep_first, keep_last
+from moundline.operators.lookup import matching
 from moundline.plans.seasons import feature_table
 from moundline.schema import (
     CLEANED_TYPES,
@@ -52,7 +53,7 @@ def merge_corrections(download: DataFrame, folder: str) -> DataFrame:
     table.recover()
     key = list(PITCH_KEY)
     latest = materialize(keep_last(conform(download, DELIVERY_TYPES), key, FEED_ORDER).select(*PITCH_COLUMNS))
-    stored = table.read().join(latest.select(*key), key, "left_semi")
+    stored = matching(table.read(), latest, key)
     stored = stored.select(*key, F.col("season").alias("old_season"), F.struct(*PITCH_COLUMNS).alias("old"))
 
     kept = {name: F.col("old")[name] for name in missing_columns(download, PITCH_COLUMNS)}

@@ -8,9 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundline.features.cleaning import unique_pitches, unseen_pitches
-from moundline.features.leak_free import LEAK_FREE_FEATURES, add_leak_free_features
-from moundline.features.master import add_game_context
+from moundline.features.cleaning import unseen_pitches
+from moundline.features.leak_free import LEAK_FREE_FEATURES, build_leak_free
 from moundline.features.serving import PlayerFeatures, serving_features
 from moundline.functions import pitch
 from moundline.functions.probabilities import describe_accuracy, hit_percentages
@@ -21,7 +20,7 @@ from moundline.models.settings import DEFAULT_SETTINGS, TUNING_LEAVES, TUNING_RA
 from moundline.models.training_set import TrainingSet
 from moundline.operators.lookup import attach
 from moundline.plans.master import write_master_from_files
-from moundline.schema import HISTORY_COLUMNS, MODEL_FEATURES, PITCH_KEY
+from moundline.schema import MODEL_FEATURES, PITCH_KEY, TIME_ORDER
 from moundline.session import side_by_side
 from moundline.sources import files
 from moundline.sources.scratch import materialize, temporary_folder
@@ -119,11 +118,9 @@ def backtest_latest_season(feed: DataFrame, settings: BoostingSettings = ZONE_SE
 
     Early stopping watches a fifth of the earlier pitches, so the latest season has no say in the model.
     """
-    inputs = dict.fromkeys([*HISTORY_COLUMNS, *SITUATION_FEATURES])
     features = [*SITUATION_FEATURES, *LEAK_FREE_FEATURES]
     with temporary_folder(feed.sparkSession, "pitches") as scratch:
-        pitches = materialize(add_game_context(unique_pitches(feed)).select(*inputs), scratch)
-        pitches = add_leak_free_features(pitches, scratch)
+        pitches = build_leak_free(feed, [*TIME_ORDER, "zone", *SITUATION_FEATURES], scratch)
         rows = materialize(pitches.select(pitch.season().alias("season"), *PITCH_KEY, "zone", *features))
 
     found = collect_categories(rows, ["season", "zone"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moundline.features import players
+from moundline.features.cleaning import pitches_by_at_bat
 from moundline.models.archetypes import AXES, Archetypes
 from moundline.plans.refresh import PitcherProfiles
 from moundline.queries import workspace
@@ -49,7 +50,7 @@ def pitcher_repertoires(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pitch_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pitcher throws after each pitch type."""
-    return tendencies.transitions(workspace.pitches(spark, data_dir))
+    return tendencies.transitions(pitches_by_at_bat(tables.read_feed(spark, data_dir)))
 
 
 def pitch_mix_by_situation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +75,12 @@ def approx_speed_spin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_frequent_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest pairs of a pitcher and a three-pitch sequence."""
-    return tendencies.frequent_sequences(workspace.pitches(spark, data_dir))
+    return tendencies.frequent_sequences(pitches_by_at_bat(tables.read_feed(spark, data_dir)))
 
 
 def count_outcome_chances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pitcher's chances of a strikeout and of a walk from every count."""
-    return tendencies.count_outcome_chances(workspace.pitches(spark, data_dir))
+    return tendencies.count_outcome_chances(pitches_by_at_bat(tables.read_feed(spark, data_dir)))
 
 
 def opponent_adjusted_whiffs(spark: SparkSession, data_dir: str) -> DataFrame:

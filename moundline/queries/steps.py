@@ -238,7 +238,7 @@ def _season_rate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prev_pitch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and zone of each pitch's predecessor in its at-bat."""
-    rows = history.add_previous_pitch(workspace.pitches(spark, data_dir))
+    rows = history.add_previous_pitch(cleaning.pitches_by_at_bat(read_feed(spark, data_dir)))
     return rows.select(*PITCH_KEY, "prev_pitch_type", "prev_zone")
 
 

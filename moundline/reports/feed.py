@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from moundline.features.cleaning import with_season
 from moundline.functions import pitch
+from moundline.operators.slicing import colocate
 from moundline.schema import AT_BAT, LABELS, PITCH_COLUMNS, PITCH_KEY, PITCH_TYPES, SEASON_KEY
 
 # A distinct-count sketch keeps 2^14 hashes: exact up to that many values, about 0.8% error beyond.
@@ -14,7 +15,8 @@ _SKETCH_BITS = 14
 def duplicate_audit(feed: DataFrame) -> DataFrame:
     """Every pitch that was delivered more than once, and how its copies disagree."""
     others = [name for name in PITCH_COLUMNS if name not in PITCH_KEY]
-    versions = feed.groupBy(*PITCH_KEY, *others).agg(
+    copies = colocate(feed, PITCH_KEY).groupBy(*PITCH_KEY, *others)
+    versions = copies.agg(
         F.count("*").alias("n"), F.min("src_order").alias("first"), F.max("src_order").alias("last")
     )
     labels = F.when(pitch.is_labelled(), F.struct(*LABELS))
@@ -69,7 +71,7 @@ def null_profile(feed: DataFrame) -> DataFrame:
 def at_bat_gaps(feed: DataFrame) -> DataFrame:
     """Cleaned pitches that follow a gap, with the skipped pitch numbers told apart as filtered or undelivered."""
     survives = F.bool_or(pitch.is_labelled() & pitch.is_competitive()).alias("survives")
-    delivered = with_season(feed).groupBy(*SEASON_KEY).agg(survives)
+    delivered = with_season(colocate(feed, AT_BAT)).groupBy(*SEASON_KEY).agg(survives)
 
     number = F.col("pitch_number")
     sequence = Window.partitionBy(*AT_BAT, "season").orderBy(number)

@@ -10,7 +10,7 @@ from moundline.features.master import build_master
 from moundline.operators.lookup import attach
 from moundline.operators.slicing import colocate
 from moundline.plans import seasons
-from moundline.queries import ingestion, players
+from moundline.queries import ingestion, players, quality, steps
 from moundline.sources.tables import read_feed
 
 
@@ -38,6 +38,11 @@ def test_rows_share_a_shuffle_only_if_no_key_is_hot(spark, plan_of):
     assert "Exchange" not in plan_of(colocate(even.selectExpr("if(key < 333, 0, key) AS key"), ["key"]))
 
 
+@pytest.mark.parametrize("query", [steps.prev_pitch, quality.at_bat_gaps, quality.duplicate_audit])
+def test_work_on_pitches_and_their_at_bats_takes_one_shuffle(spark, tiny_dir, plan_of, query):
+    assert plan_of(query(spark, tiny_dir)).count("Exchange") == 1
+
+
 def test_the_year_range_reaches_the_scan(spark, tiny_dir, plan_of):
     assert "GreaterThanOrEqual(game_date,2015-01-01)" in plan_of(ingestion.coverage_gaps(spark, tiny_dir))
 

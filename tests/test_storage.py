@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from moundline.operators.lookup import matching
 from moundline.sources import files, scratch
-from moundline.sources.keyed_table import KeyedTable, matching
+from moundline.sources.keyed_table import KeyedTable
 from moundline.sources.season_table import SeasonTable
 from tests.builders import Stopped, data_files, values
 
