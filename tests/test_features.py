@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from moundline import rules
 from moundline.features import players
-from moundline.features.cleaning import clean_pitches, unique_pitches
+from moundline.features.cleaning import clean_pitches
 from moundline.features.history import add_player_rate
-from moundline.features.leak_free import LEAK_FREE_FEATURES, add_leak_free_features
+from moundline.features.leak_free import LEAK_FREE_FEATURES, build_leak_free
 from moundline.features.master import build_master, model_columns
 from moundline.features.season import batter_order, build_season_features
 from moundline.features.windows import assign_windows, planned_windows
@@ -92,7 +92,7 @@ def test_leak_free_features_ignore_a_pitchs_own_outcome_and_the_future(spark):
     def features(change):
         rows = [{"release_speed": 90.0}] * 30
         raw = deliveries(spark, [*rows, change, *rows])
-        return values(add_leak_free_features(unique_pitches(raw)), *LEAK_FREE_FEATURES)
+        return values(build_leak_free(raw), *LEAK_FREE_FEATURES)
 
     before = features({"release_speed": 90.0})
     after = features({"pitch_type": "CH", "zone": 1, "description": "swinging_strike", "release_speed": 59.0})
