@@ -47,6 +47,7 @@ class TrainingSet:
     """Encoded, weighted and split pitches in a stored table, on which any number of models can be fitted."""
 
     label: str
+    balanced: bool
     classes: list
     train_counts: np.ndarray
     test_counts: np.ndarray
@@ -93,7 +94,7 @@ class TrainingSet:
         )
         weighted = encoder.transform(rows).withColumn("weight", F.get(constant_array(weights), "class_code"))
         stored = materialize(weighted.select("features", "chances", "class_code", "weight", "is_test"), scratch)
-        return cls(label, classes, train_counts, test_counts, weights, encoder, stored)
+        return cls(label, balanced, classes, train_counts, test_counts, weights, encoder, stored)
 
     @property
     def class_mix(self) -> np.ndarray:

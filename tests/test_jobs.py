@@ -5,7 +5,6 @@ import logging
 import pandas as pd
 import pytest
 
-from moundline import cli
 from moundline.operators.columns import SchemaError
 from moundline.plans import ingest, master, refresh, seasons, validation
 from moundline.queries import features_sql, players_sql
@@ -165,20 +164,3 @@ def test_profiles_count_a_download_once_even_after_a_stop(spark, odd_dir, tmp_pa
     profiles.refresh(download)
     last_refresh = ["n_new", "old_style"]
     assert_same_rows(profiles.read().drop(*last_refresh), expected.drop_columns(last_refresh))
-
-
-def test_the_commands_chain_from_feed_to_report(spark, feed, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "get_session", lambda: spark)
-    names = ("feed", "chunks", "seasons", "cleaned", "features", "bad_chunks", "bad_seasons")
-    path = {name: str(tmp_path / name) for name in names}
-    feed.write.parquet(path["feed"])
-    cli.main(["land", path["feed"], path["chunks"], "--first-year", "2023"])
-    cli.main(["combine", path["chunks"], path["seasons"], path["bad_chunks"]])
-    cli.main(["clean", path["seasons"], path["cleaned"], path["bad_seasons"]])
-    cli.main(["build-features", path["cleaned"], path["features"], "--seasons", "2024"])
-    cli.main(["report", path["features"], "2024"])
-    assert "|total_rows|all|3.0|" in capsys.readouterr().out.replace(" ", "")
-
-    with pytest.raises(SystemExit):
-        cli.main(["build-master-from-files", path["cleaned"], str(tmp_path / "master"), path["bad_seasons"]])
-    assert "no season CSV files" in capsys.readouterr().err

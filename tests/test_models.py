@@ -114,9 +114,12 @@ def test_one_or_two_classes_train_in_a_session_that_has_observed_metrics(planted
 
 
 def test_balanced_weights_give_every_class_the_same_total(planted):
-    rows = TrainingSet.prepare(planted, "zone", balanced=True).rows.where("NOT is_test")
+    data = TrainingSet.prepare(planted, "zone", balanced=True)
+    rows = data.rows.where("NOT is_test")
     totals = values(rows.groupBy("class_code").agg(F.sum("weight").alias("total")), "total", by="class_code")
     assert totals == pytest.approx([rows.count() / 3] * 3)
+    with pytest.raises(ValueError, match="balanced=False"):
+        PitchClassifier.fit(data, QUICK)
 
 
 def test_a_loaded_model_scores_the_same_even_for_strangers(spark, planted, planted_model, tmp_path):
