@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from moundline.functions.common import constant_array
 from moundline.llm.batches import arrow_schema, offsets_of, portions
 from moundline.llm.piece_lattice import segment_words
 from moundline.llm.piece_model import PieceModel
@@ -58,20 +59,12 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
     Ids that are null or not in the vocabulary read as the unknown piece, and bytes that form no UTF-8
     as U+FFFD. Decoding gives an encoded text back in its normalized form, with a blank for any U+2581.
     """
-    surfaces = pa.array(model.surfaces, pa.large_binary())
-    unknown_id, lead = model.unknown_id, " " * model.adds_leading_space
-
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        def text_of(row: pa.Array) -> str:
-            given = row.fill_null(unknown_id).to_numpy()
-            parts = surfaces.take(np.where((given >= 0) & (given < len(surfaces)), given, unknown_id))
-            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), pa.scalar(b"", parts.type))
-            return joined[0].as_py().decode(errors="replace").removeprefix(lead)
-
-        return pa.array([text_of(row.values) if row.is_valid else None for row in rows], pa.string())
-
-    return decode(ids)
+    # In hexadecimal, since the pieces that spell out a character are no text on their own.
+    surfaces = [surface.hex() for surface in model.surfaces]
+    table, unknown = constant_array(surfaces), F.lit(surfaces[model.unknown_id])
+    parts = F.transform(ids, lambda piece_id: F.coalesce(F.get(table, piece_id), unknown))
+    text = F.make_valid_utf8(F.unhex(F.array_join(parts, "")).cast("string"))
+    return F.regexp_replace(text, r"\A ", "") if model.adds_leading_space else text
 
 
 class _WordSplitter:
