@@ -7,11 +7,13 @@ longest piece goes first, each into the open sequence that suits it best and has
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from moundline.llm.token_pieces import cut_into_pieces
 _POOL_TEXT_BYTES = 24 << 20
 _POOL_DOCUMENTS = 20_000
 
+_LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("ids", "ascending")]
+
 
 @dataclass(frozen=True)
 class PackingRules:
@@ -62,11 +66,12 @@ def pack_documents(
     n_pools = n_pools or _count_pools(docs)
     pieces = cut_into_pieces(docs, tokenizer_file, rules.max_piece_length, end_id)
 
-    def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), *((name, "ascending") for name in ("doc_id", "piece", "ids"))])
-        sequences, offsets = best_fit(pool["length"].to_numpy(), rules)
-        placed = pool.drop_columns("pool").append_column("sequence_id", [sequences * n_pools + key[0].as_py()])
-        return placed.append_column("offset", [offsets])
+    def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool = pa.Table.from_batches(batches).drop_columns("pool")
+        order = pc.sort_indices(pool, _LONGEST_FIRST).to_numpy()
+        sequences, offsets = (found[np.argsort(order)] for found in best_fit(pool["length"].to_numpy()[order], rules))
+        placed = pool.append_column("sequence_id", [sequences * n_pools + key[0].as_py()])
+        yield from placed.append_column("offset", [offsets]).to_batches()
 
     pools = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_pools))).groupBy("pool")
     return pools.applyInArrow(pack_pool, f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint")
