@@ -8,14 +8,15 @@ word next to the mention of a group, each of which is harmless alone.
 import re
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundline.llm.batches import describe_texts
+from moundline.llm.batches import describe_texts, prefer_small_batches
 from moundline.llm.factorization import FactorizationMachine, FitSettings, slots_of
-from moundline.llm.selection import with_ids, without_ids
+from moundline.llm.selection import with_ids
 from moundline.sources.scratch import materialize, temporary_folder
 
 THRESHOLD = 0.3
@@ -56,9 +57,9 @@ def fit_toxicity(
         examples = materialize(once.join(F.broadcast(drawn), "doc_id"), scratch)
         hashes = _telling_terms(examples, max_terms)
 
-        @F.pandas_udf("array<int>")
-        def to_slots(sets):
-            return sets.map(lambda terms: slots_of(terms, hashes))
+        @F.arrow_udf("array<int>")
+        def to_slots(sets: pa.Array) -> pa.Array:
+            return pa.array([slots_of(terms.values.to_numpy(), hashes) for terms in sets], pa.list_(pa.int32()))
 
         matrix = examples.select("doc_id", "label", to_slots("terms").alias("slots")).toArrow().sort_by("doc_id")
     rows, slots = pc.list_parent_indices(matrix["slots"]), pc.list_flatten(matrix["slots"])
@@ -76,8 +77,15 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``, with all their columns. Rows that share an id, or null, go together."""
-    return without_ids(docs, materialize(score_toxicity(docs, model).where(F.col("score") >= threshold)))
+    """The rows, with all their columns, whose own text scores below ``threshold``. It takes one pass and no shuffle."""
+    prefer_small_batches(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_civil(texts: pa.Array) -> pa.Array:
+        scores = (model.probability(hashed_terms(text or b"")) for text in texts.cast(pa.large_binary()).to_pylist())
+        return pa.array((score < threshold for score in scores), pa.bool_())
+
+    return docs.where(is_civil("text"))
 
 
 def _telling_terms(examples: DataFrame, count: int) -> np.ndarray:
