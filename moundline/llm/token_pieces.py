@@ -1,14 +1,15 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
-from itertools import batched, chain
+import os
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from moundline.llm.batches import arrow_schema, offsets_of, portions, texts_of
 
@@ -17,7 +18,7 @@ ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_BYTES = 64 << 20
 _PORTION_BYTES = 4 << 20
-_TEXTS_PER_CALL = 1024
+_WORDS_PER_CALL = 256
 _SPACING_PROBE = " One  two's,\n3.\tfour "
 
 
@@ -32,10 +33,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_i
     schema = arrow_schema(PIECE_COLUMNS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(Tokenizer.from_str(definition))
+        encode = _encoder(definition)
         for portion in portions(batches, _PORTION_BYTES):
-            ids, bounds = encoder.encode(portion["text"].cast(pa.string()))
-            ids, sizes = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE), np.diff(bounds) + 1
+            encoded = encode(portion["text"].cast(pa.string()))
+            bounds = encoded.offsets.to_numpy()
+            ids, sizes = np.insert(encoded.values.to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-sizes // max_length)
             owner = np.repeat(np.arange(len(sizes)), counts)
             piece = np.arange(len(owner)) - offsets_of(counts)[owner]
@@ -47,38 +49,49 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_i
     return texts_of(docs).mapInArrow(cut, PIECE_COLUMNS)
 
 
-class _Encoder:
-    """Encodes texts. With a tokenizer that drops white space, each distinct word is tokenized only once."""
+def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    """What gives the ids of an array of texts."""
+    # Spark runs a task per core already; a thread pool in each would only cost time and memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    whole, by_word = _tokenize(tokenizer, [_SPACING_PROBE]), _tokenize(tokenizer, _SPACING_PROBE.split())
+    if whole.values.equals(by_word.values):
+        return _WordEncoder(tokenizer).encode
+    return lambda texts: _tokenize(tokenizer, texts.to_pylist())
+
+
+def _tokenize(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.ListArray:
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    return pa.array([np.array(encoding.ids, ID_TYPE) for encoding in encodings], pa.list_(pa.uint32()))
+
+
+class _WordEncoder:
+    """For a tokenizer that drops white space, so that each distinct word need be tokenized only once."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        # No word holds a line break, so as a token of its own it can part many words in one call.
+        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self._tokenizer = tokenizer
-        whole, by_word = self._tokenize([_SPACING_PROBE]), self._tokenize(_SPACING_PROBE.split())
-        self._drops_spacing = whole.values.equals(by_word.values)
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the offsets of the texts in them."""
-        if not self._drops_spacing:
-            encoded = self._tokenize(texts.to_pylist())
-            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._word_ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
         words, n_known = pc.ascii_split_whitespace(texts), len(self._words)
         # Codes are given in order of appearance, so the known words keep theirs.
         coded = pa.concat_arrays([self._words, words.values]).dictionary_encode()
         self._words = coded.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize(self._words[n_known:].to_pylist())])
-        encoded = self._word_ids.take(coded.indices[n_known:])
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets.to_numpy()]
+        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize_words(self._words[n_known:].to_pylist())])
+        by_word = self._word_ids.take(coded.indices[n_known:])
+        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), self._tokenize([])
-
-    def _tokenize(self, texts: list[str]) -> pa.ListArray:
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-            for some in batched(texts, _TEXTS_PER_CALL)
-        )
-        return pa.array([tuple(encoding.ids) for encoding in encodings], pa.list_(pa.uint32()))
+        self._words, self._word_ids = pa.array([], pa.string()), self._tokenize_words([])
+
+    def _tokenize_words(self, words: list[str]) -> pa.ListArray:
+        lines = ("\n".join(some) + "\n" for some in batched(words, _WORDS_PER_CALL))
+        ids = _tokenize(self._tokenizer, lines).values.to_numpy()
+        breaks = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+        return pa.ListArray.from_arrays(offsets_of(np.diff(breaks, prepend=-1) - 1), np.delete(ids, breaks))
