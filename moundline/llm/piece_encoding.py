@@ -8,7 +8,7 @@ of references to them. Only the words are joined, and a word occurs once per blo
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from moundline.functions.common import constant_array
-from moundline.llm.batches import arrow_schema, offsets_of, portions
+from moundline.llm.batches import arrow_schema, offsets_of, portions, prefer_small_batches, runs_of
 from moundline.llm.piece_lattice import segment_words
 from moundline.llm.piece_model import PieceModel
 from moundline.session import shuffle_partitions
@@ -28,6 +28,9 @@ BLOCK_BYTES = 32 << 20
 
 _BLOCK_COLUMNS = "block bigint, is_words boolean, content binary"
 _WORD_COLUMNS = "block bigint, word string"
+_BUNDLE_COLUMNS = "block bigint, content binary"
+_ENTRY_SCHEMA = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
+_BATCHES_PER_BUNDLING = 32
 
 
 def encode_texts(
@@ -39,6 +42,7 @@ def encode_texts(
     empty table stays empty. Other columns are ignored. Without byte fallback, every unknown character
     is one unknown id. A task holds ``block_bytes`` of text at a time, which does not affect the result.
     """
+    prefer_small_batches(docs.sparkSession)
     n_partitions = shuffle_partitions(docs.sparkSession)
     texts = docs.select(*carried, F.coalesce("text", F.lit("")).alias("text"))
     ddl = f"{texts.drop('text').schema.toDDL()}, ids array<int>"
@@ -48,9 +52,10 @@ def encode_texts(
     blocks = blocks.repartition(n_partitions, "block")
 
     words = blocks.mapInArrow(_list_words, _WORD_COLUMNS).repartition(n_partitions, "word")
-    entries = words.join(segment_words(words, model), "word", "left").repartition(n_partitions, "block")
-    assemble = partial(_assemble, arrow_schema(ddl))
-    return blocks.groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(lambda a, b: assemble(a, b), ddl)
+    entries = words.join(segment_words(words, model), "word", "left")
+    bundles = entries.mapInArrow(_bundle_entries, _BUNDLE_COLUMNS).repartition(n_partitions, "block")
+    by_block, schema = blocks.groupBy("block").cogroup(bundles.groupBy("block")), arrow_schema(ddl)
+    return by_block.applyInArrow(lambda block, answers: _assemble(block, answers, schema), ddl)
 
 
 def decode_ids(ids: Column, model: PieceModel) -> Column:
@@ -105,7 +110,7 @@ def _to_blocks(
         words, offsets = splitter.split(portion["text"])
         # Codes are given in order of appearance, so the words seen before keep theirs.
         coded = pa.concat_arrays([distinct, words]).dictionary_encode()
-        references = pa.ListArray.from_arrays(offsets, coded.indices[len(distinct) :])
+        references = pa.ListArray.from_arrays(offsets, _to_byte_planes(coded.indices[len(distinct) :]))
         parts.append(_pack(portion.drop_columns("text").append_column("ids", references)))
         distinct, n_bytes = coded.dictionary, n_bytes + portion.nbytes
         if n_bytes >= block_bytes:
@@ -131,21 +136,42 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"block": np.full(len(words), row["block"]), "word": words})
 
 
-def _assemble(schema: pa.Schema, block: pa.Table, entries: pa.Table) -> pa.Table:
+def _bundle_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the words and ids that go back to the same block, to less than half of what they take as rows."""
+    for some in batched(batches, _BATCHES_PER_BUNDLING):
+        entries = pa.concat_batches(some).sort_by("block")
+        blocks = entries["block"].to_numpy()
+        runs = list(runs_of(blocks))
+        contents = [_pack(entries[start:end].drop_columns("block")) for start, end in runs]
+        yield pa.record_batch({"block": [blocks[start] for start, _ in runs], "content": contents})
+
+
+def _assemble(block: pa.Table, bundles: pa.Table, schema: pa.Schema) -> pa.Table:
     """Replace the references of a block's documents by the ids of the words."""
+    unpacked = (_unpack(content).cast(_ENTRY_SCHEMA) for content in bundles["content"].to_pylist())
+    entries = pa.Table.from_batches(unpacked, _ENTRY_SCHEMA)
     words = _unpack(block["content"].filter(block["is_words"])[0].as_py())["word"]
-    word_ids = entries["ids"].take(pc.index_in(words, entries["word"].cast(pa.string()))).combine_chunks()
+    word_ids = entries["ids"].take(pc.index_in(words, entries["word"])).combine_chunks()
     if word_ids.null_count:
         raise RuntimeError("The documents changed while they were being encoded")
     encoded = []
     for content in block["content"].filter(pc.invert(block["is_words"])).to_pylist():
         part = _unpack(content)
-        by_word = word_ids.take(part["ids"].values)
+        by_word = word_ids.take(_from_byte_planes(part["ids"].values))
         ids = pa.ListArray.from_arrays(by_word.offsets.take(part["ids"].offsets), by_word.values)
         encoded.append(pa.record_batch([*part.columns[:-1], ids], schema=schema))
     return pa.Table.from_batches(encoded, schema)
 
 
+def _to_byte_planes(numbers: pa.Int32Array) -> np.ndarray:
+    """All first bytes, then all second bytes and so on, which compresses far better as the high ones vary little."""
+    return numbers.to_numpy().view(np.uint8).reshape(-1, 4).T.ravel().view(np.int32)
+
+
+def _from_byte_planes(planes: pa.Int32Array) -> np.ndarray:
+    return planes.to_numpy().view(np.uint8).reshape(4, -1).T.ravel().view(np.int32)
+
+
 def _pack(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
