@@ -1,83 +1,46 @@
 """Ridge regression of an outcome on two crossed factors, such as batter and pitcher."""
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from moundline.operators.columns import stack
 from moundline.operators.lookup import attach
-from moundline.operators.ordered import OrderedGroups
-from moundline.sources.scratch import RollingTable, materialize
-
-# Solving the normal equations directly costs the cube of the levels; beyond this many, iterating is faster.
-DIRECT_SOLVE_LIMIT = 2048
+from moundline.session import shuffle_partitions
+from moundline.sources.scratch import RollingTable, materialize, temporary_folder
 
 _TOLERANCE = 1e-11
 _MAX_STEPS = 1000
 _LEVEL = ["factor", "level"]
+# A level with more partners than this is spread over several tasks.
+_PARTNERS_PER_SALT = 50_000
 
 
-def crossed_effects(
-    rows: DataFrame, factors: tuple[str, str], outcome: str, penalty: float, direct_limit: int = DIRECT_SOLVE_LIMIT
-) -> DataFrame:
+def crossed_effects(rows: DataFrame, factors: tuple[str, str], outcome: str, penalty: float) -> DataFrame:
     """Per ``factor`` and ``level``: its rows ``n``, their ``raw_mean``, and the overall mean plus its effect.
 
     The effects minimize the squared error of mean + effect + effect, plus ``penalty`` times the sum
-    of their squares. Rows with a null factor are left out. Up to ``direct_limit`` levels MLlib solves
-    this in one pass. With more, conjugate gradients run on tables, so no machine holds all effects.
+    of their squares. Rows with a null factor are left out. Conjugate gradients run on tables, so no
+    machine holds all effects. The pairs of levels are partitioned once, and each step moves only the effects.
     """
     sums = [F.count("*").alias("n"), F.sum(outcome).alias("total")]
-    pairs = materialize(rows.dropna(subset=list(factors)).groupBy(*factors).agg(*sums))
-    levels = pairs.unpivot(["n", "total"], list(factors), *_LEVEL).groupBy(*_LEVEL)
-    levels = materialize(levels.agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
-
-    n_levels, mean = levels.agg(F.count("*"), F.sum("total") / F.sum("n")).first()
-    if 0 < n_levels <= direct_limit:
-        effects = _solve_directly(pairs, levels, factors, mean, penalty)
-    else:
-        with RollingTable(rows.sparkSession, "ridge") as progress:
-            effects = materialize(_solve_iteratively(pairs, levels, factors, mean or 0.0, penalty, progress))
-    raw_mean, adjusted_mean = F.col("total") / F.col("n"), F.col("effect") + F.lit(mean)
-    return effects.select(*_LEVEL, "n", raw_mean.alias("raw_mean"), adjusted_mean.alias("adjusted_mean"))
-
-
-def _solve_directly(
-    pairs: DataFrame, levels: DataFrame, factors: tuple[str, str], mean: float, penalty: float
-) -> DataFrame:
-    """Weighted least squares on one row per pair of levels."""
-    rows = pairs.withColumn("label", F.col("total") / F.col("n") - mean)
-    weight, squares, *sizes = rows.agg(
-        F.sum("n"), F.sum(F.col("n") * F.col("label") ** 2), *map(F.count_distinct, factors)
-    ).first()
-    spread = (squares / weight) ** 0.5
-    if spread < _TOLERANCE:
-        return levels.withColumn("effect", F.lit(0.0))
-
-    placed = OrderedGroups.of(levels, ["factor"], ["level"]).numbered("place").rows
-    coded = placed.withColumn("code", (F.col("place") - 1).cast("int"))
-    for factor, size in zip(factors, sizes):
-        code = F.col("code").alias(f"{factor}_code", metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-        codes = coded.where(F.col("factor") == factor).select(F.col("level").alias(factor), code)
-        # At most ``direct_limit`` rows, as the caller has counted.
-        rows = rows.join(F.broadcast(codes), factor)
-
-    indicators = [f"{factor}_indicator" for factor in factors]
-    encoder = OneHotEncoder(inputCols=[f"{factor}_code" for factor in factors], outputCols=indicators, dropLast=False)
-    design = VectorAssembler(inputCols=indicators, outputCol="features").transform(encoder.fit(rows).transform(rows))
-    # MLlib averages the error over the weights and divides its penalty by the label's standard deviation.
-    regression = LinearRegression(
-        solver="normal", weightCol="n", regParam=penalty * spread / weight, fitIntercept=False, standardization=False
-    )
-    effects = F.lit(regression.fit(design).coefficients.toArray())
-    offset = F.when(F.col("factor") == factors[0], 0).otherwise(sizes[0])
-    return coded.withColumn("effect", F.get(effects, F.col("code") + offset))
-
-
-def _solve_iteratively(
-    pairs: DataFrame, levels: DataFrame, factors: tuple[str, str], mean: float, penalty: float, progress: RollingTable
-) -> DataFrame:
-    """Diagonally preconditioned conjugate gradients, in the Chronopoulos-Gear form of one Spark job per step."""
+    with temporary_folder(rows.sparkSession, "pairs") as scratch, RollingTable(rows.sparkSession, "ridge") as progress:
+        pairs = materialize(rows.dropna(subset=list(factors)).groupBy(*factors).agg(*sums), scratch)
+        n_salts = F.ceil(F.count("*") / _PARTNERS_PER_SALT).alias("n_salts")
+        levels = pairs.unpivot(["n", "total"], list(factors), *_LEVEL).groupBy(*_LEVEL)
+        levels = materialize(levels.agg(F.sum("n").alias("n"), F.sum("total").alias("total"), n_salts), scratch)
+        mean = levels.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
+
+        edges = _salted_edges(pairs, levels, factors).persist()
+        try:
+            effects = _solve(edges, levels, mean, penalty, progress)
+        finally:
+            edges.unpersist()
+        means = {"raw_mean": F.col("total") / F.col("n"), "adjusted_mean": F.col("effect") + mean}
+        return materialize(effects.withColumns(means).select(*_LEVEL, "n", *means))
+
+
+def _salted_edges(pairs: DataFrame, levels: DataFrame, factors: tuple[str, str]) -> DataFrame:
+    """Every pair in both directions, from a level ``to`` its partner, partitioned and sorted by level and ``salt``."""
     directions = (
         F.struct(
             F.lit(source).alias("factor"),
@@ -86,7 +49,14 @@ def _solve_iteratively(
         )
         for source, target in (factors, factors[::-1])
     )
-    edges = pairs.select("n", F.inline(F.array(*directions)))
+    edges = attach(pairs.select("n", F.inline(F.array(*directions))), levels.select(*_LEVEL, "n_salts"), _LEVEL)
+    salted = edges.select(*_LEVEL, F.pmod(F.xxhash64("to"), F.col("n_salts")).alias("salt"), "to", "n")
+    n_partitions = shuffle_partitions(pairs.sparkSession)
+    return salted.repartition(n_partitions, *_LEVEL, "salt").sortWithinPartitions(*_LEVEL, "salt")
+
+
+def _solve(edges: DataFrame, levels: DataFrame, mean: float, penalty: float, progress: RollingTable) -> DataFrame:
+    """Diagonally preconditioned conjugate gradients, in the Chronopoulos-Gear form of one Spark job per step."""
     residual, product = F.col("residual"), F.col("product")
     guess = residual / (F.col("n") + penalty)
     vectors = {"residual": F.col("total") - mean * F.col("n")}
@@ -96,9 +66,10 @@ def _solve_iteratively(
     last_norm, last_step = float("inf"), 1.0
     for _ in range(_MAX_STEPS):
         # ``product`` is the system's matrix times ``guess``: a level's own term plus one per neighbour.
-        neighbours = attach(edges, state.select(*_LEVEL, guess.alias("guess")), _LEVEL, "inner")
+        salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
+        neighbours = edges.join(state.select(*_LEVEL, salt, guess.alias("guess")), [*_LEVEL, "salt"])
         terms = neighbours.select("to.*", (F.col("n") * F.col("guess")).alias("product"))
-        totals = (F.sum(name).alias(name) for name in ("n", "total", *vectors, "product"))
+        totals = (F.sum(name).alias(name) for name in ("n", "total", "n_salts", *vectors, "product"))
         summed = stack([state.withColumn("product", residual), terms]).groupBy(*_LEVEL).agg(*totals)
         seen = Observation()
         measures = {"norm": F.sum(residual * guess), "curvature": F.sum(product * guess), "error": F.max(F.abs(guess))}

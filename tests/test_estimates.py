@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moundline.models.archetypes import AXES, Archetypes
-from moundline.operators.ridge import DIRECT_SOLVE_LIMIT, crossed_effects
+from moundline.operators import ridge
 from moundline.operators.sampling import is_held_out, sample_exact
 from moundline.queries import forecasts, forecasts_sql, models, players, players_sql, quality, quality_sql, shared_sql
 from moundline.reports.feed import distinct_counts
@@ -116,12 +116,13 @@ def test_adjusted_whiff_rates_solve_the_ridge_problem(spark, small_dir):
     np.testing.assert_allclose(result, expected, rtol=0, atol=1e-10)
 
 
-@pytest.mark.parametrize("direct_limit", [0, DIRECT_SOLVE_LIMIT], ids=["iterative", "direct"])
-def test_both_ridge_solvers_cope_with_odd_rows(spark, odd_dir, direct_limit):
+def test_the_ridge_solver_copes_with_odd_rows_and_salted_players(spark, odd_dir, monkeypatch, configure):
+    monkeypatch.setattr(ridge, "_PARTNERS_PER_SALT", 2)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     outcomes = _whiff_outcomes(odd_dir)
 
     def solve(rows):
-        effects = crossed_effects(rows, ("batter", "pitcher"), "y", 10, direct_limit)
+        effects = ridge.crossed_effects(rows, ("batter", "pitcher"), "y", 10)
         return values(effects, "n", "raw_mean", "adjusted_mean", by=["factor", "level"])
 
     rows = spark.createDataFrame(outcomes)
