@@ -22,7 +22,6 @@ N_ARCHETYPES = len(rules.STYLES)
 
 # The search ends once a step moves no more than this share of the pitchers to another cluster.
 _SETTLED_SHARE = 0.005
-_MAX_STEPS = 100
 # Squared distances below this are rounding noise between equal points.
 _SAME_POINT = 1e-20
 
@@ -44,7 +43,8 @@ class Archetypes:
         centres = sorted(row.middle for row in points.groupBy("pitcher_style").agg(middle).collect())
 
         previous = None
-        for _ in range(_MAX_STEPS if centres else 0):
+        # Every step that moves a pitcher lowers the spread within the clusters, so the search does settle.
+        while centres:
             if len(centres) < N_ARCHETYPES and (outlier := _farthest_point(points, centres)):
                 centres, previous = [*centres, outlier], None
             cluster = _nearest(centres)["cluster_no"]
@@ -55,7 +55,7 @@ class Archetypes:
                 # ``centres`` are the means of the clusters that ``previous`` draws.
                 return cls(means, spreads, [centre for _, centre in sorted(zip(centres, previous))])
             centres, previous = [row.middle for row in clusters], centres if len(clusters) == len(centres) else None
-        return cls(means, spreads, sorted(centres))
+        return cls(means, spreads, [])
 
     def assign(self, pitchers: DataFrame) -> DataFrame:
         """Add each pitcher's ``cluster_no``."""

@@ -50,10 +50,13 @@ class Slicing:
         if slice_rows is None:
             return None
         cuts = _cut_points(rows, point, slice_rows)
-        text, n_cuts, groups = cuts.select(F.to_json("cuts"), F.size("cuts"), F.array_distinct("cuts.group")).first()
+        found = cuts.select("cuts", F.size("cuts"), F.array_distinct("cuts.group")).toArrow()
+        n_cuts, groups = (column[0].as_py() for column in found.columns[1:])
         if not groups:
             return None
-        return cls(point, group.isin(groups), F.from_json(F.lit(text), cuts.schema["cuts"].dataType), n_cuts)
+        # As a literal, the points would be spelled out in the plan once for every step of the search.
+        constant = rows.sparkSession.createDataFrame(found.select(["cuts"]), cuts.schema).scalar()
+        return cls(point, group.isin(groups), constant, n_cuts)
 
     def add_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, which never falls along a hot group's order and is null in all other groups.
