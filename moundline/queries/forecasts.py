@@ -1,14 +1,19 @@
 """The logged forecasts of an outside model, masked and scored."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moundline.queries import workspace
 from moundline.reports import forecasts
+from moundline.sources.scratch import with_scratch
 from moundline.sources.tables import read_forecasts
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasts.scored_forecasts(read_forecasts(spark, data_dir), workspace.pitches(spark, data_dir))
+def _report(spark: SparkSession, data_dir: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A stored summary of the scored forecasts. The copy of the pitches that scoring needs is removed again."""
+    logged, pitches = read_forecasts(spark, data_dir), workspace.pitches(spark, data_dir)
+    return with_scratch(spark, lambda scratch: summarize(forecasts.scored_forecasts(logged, pitches, scratch)))
 
 
 def mask_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,29 +30,30 @@ def top_pitch_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-1 and top-3 accuracy of all forecasts within each pitcher's repertoire."""
-    return forecasts.accuracy(_scored(spark, data_dir))
+    return _report(spark, data_dir, forecasts.accuracy)
 
 
 def sampled_masked_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same accuracy, estimated from 50,000 forecasts."""
-    return forecasts.sampled_accuracy(_scored(spark, data_dir))
+    return forecasts.sampled_accuracy(read_forecasts(spark, data_dir), workspace.pitches(spark, data_dir))
 
 
 def prior_repertoire_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy per season with only the repertoire known before each game day."""
-    return forecasts.prior_repertoire_accuracy(read_forecasts(spark, data_dir), workspace.pitches(spark, data_dir))
+    logged, pitches = read_forecasts(spark, data_dir), workspace.pitches(spark, data_dir)
+    return with_scratch(spark, lambda scratch: forecasts.prior_repertoire_accuracy(logged, pitches, scratch))
 
 
 def mask_gain_by_pitcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictable each pitcher is, with and without the mask."""
-    return forecasts.mask_gain_by_pitcher(_scored(spark, data_dir))
+    return _report(spark, data_dir, forecasts.mask_gain_by_pitcher)
 
 
 def forecast_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thrown against called pitch types."""
-    return forecasts.confusion(_scored(spark, data_dir))
+    return _report(spark, data_dir, forecasts.confusion)
 
 
 def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether masked forecasts are right as often as they claim."""
-    return forecasts.calibration(_scored(spark, data_dir))
+    return _report(spark, data_dir, forecasts.calibration)

@@ -1,5 +1,7 @@
 """Player tables and tendencies."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moundline.features import players
@@ -9,7 +11,7 @@ from moundline.plans.refresh import PitcherProfiles
 from moundline.queries import workspace
 from moundline.reports import tendencies
 from moundline.sources import tables
-from moundline.sources.scratch import materialize, new_folder
+from moundline.sources.scratch import materialize, new_folder, with_scratch
 
 
 def pitcher_styles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +62,12 @@ def pitch_mix_by_situation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weak_zone_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pitcher aims at the batter's weak zone."""
-    return tendencies.weak_zone_targeting(workspace.pitches(spark, data_dir))
+    return with_scratch(spark, partial(tendencies.weak_zone_targeting, workspace.pitches(spark, data_dir)))
 
 
 def style_matchup_whiffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each batter fares against each pitcher style."""
-    return tendencies.style_matchups(workspace.pitches(spark, data_dir))
+    return with_scratch(spark, partial(tendencies.style_matchups, workspace.pitches(spark, data_dir)))
 
 
 def approx_speed_spin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from moundline.operators.dedupe import keep_first
 from moundline.operators.lookup import attach
 from moundline.operators.sampling import sample_exact
 from moundline.schema import PITCH_KEY
-from moundline.sources.scratch import materialize
+from moundline.sources.scratch import materialize, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -83,8 +83,8 @@ def top_calls(logged: DataFrame, pitches: DataFrame) -> DataFrame:
     )
 
 
-def _stored_outcomes(pitches: DataFrame) -> DataFrame:
-    return materialize(pitches.select(*PITCH_KEY, "game_date", "pitcher", "pitch_type"))
+def _stored_outcomes(pitches: DataFrame, scratch: str | None) -> DataFrame:
+    return materialize(pitches.select(*PITCH_KEY, "game_date", "pitcher", "pitch_type"), scratch)
 
 
 def _add_outcome(logged: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -92,9 +92,9 @@ def _add_outcome(logged: DataFrame, outcomes: DataFrame) -> DataFrame:
     return paired.withColumn("truth", class_code(F.col("pitch_type")))
 
 
-def scored_forecasts(logged: DataFrame, pitches: DataFrame) -> DataFrame:
+def scored_forecasts(logged: DataFrame, pitches: DataFrame, scratch: str | None = None) -> DataFrame:
     """The usable forecasts of known pitches, masked, with the thrown ``pitch_type`` and its code ``truth``."""
-    outcomes = _stored_outcomes(pitches)
+    outcomes = _stored_outcomes(pitches, scratch)
     return add_mask(_add_outcome(logged, outcomes), outcomes)
 
 
@@ -111,15 +111,25 @@ def accuracy(scored: DataFrame) -> DataFrame:
     return summary
 
 
-def sampled_accuracy(scored: DataFrame, n: int = rules.EVALUATION_ROWS, seed: int = rules.SEED) -> DataFrame:
-    """Both hit percentages on a repeatable uniform sample of ``n`` scored forecasts."""
-    hits = materialize(add_hits(scored).select("forecast_id", "top1_hit", "top3_hit"))
-    return sample_exact(hits, ["forecast_id"], n, seed).agg(F.count("*").alias("n_sampled"), *hit_percentages())
+def sampled_accuracy(
+    logged: DataFrame, pitches: DataFrame, n: int = rules.EVALUATION_ROWS, seed: int = rules.SEED
+) -> DataFrame:
+    """Both hit percentages on a repeatable uniform sample of ``n`` scorable forecasts.
 
+    The ids are drawn first, so only the sample's probabilities are shuffled, masked and ranked.
+    """
+    with temporary_folder(logged.sparkSession, "sample") as scratch:
+        outcomes = _stored_outcomes(pitches, scratch)
+        scorable = materialize(_add_outcome(logged, outcomes).select("forecast_id", "truth"), scratch)
+        # At most ``n`` rows.
+        drawn = F.broadcast(sample_exact(scorable, ["forecast_id"], n, seed))
+        scored = add_mask(usable_forecasts(logged.join(drawn, "forecast_id")), outcomes)
+        return materialize(add_hits(scored).agg(F.count("*").alias("n_sampled"), *hit_percentages()))
 
-def prior_repertoire_accuracy(logged: DataFrame, pitches: DataFrame) -> DataFrame:
+
+def prior_repertoire_accuracy(logged: DataFrame, pitches: DataFrame, scratch: str | None = None) -> DataFrame:
     """Accuracy per season when only types that the pitcher threw before the day of the game are allowed."""
-    outcomes = _stored_outcomes(pitches)
+    outcomes = _stored_outcomes(pitches, scratch)
     debuts = outcomes.groupBy("pitcher", "pitch_type").agg(F.min("game_date").alias("since"))
     debuts = debuts.withColumn("code", class_code(F.col("pitch_type"))).dropna(subset=["code"])
     repertoires = materialize(debuts.groupBy("pitcher").agg(F.collect_list(F.struct("code", "since")).alias("debuts")))

@@ -78,9 +78,9 @@ def mix_by_situation(pitches: DataFrame) -> DataFrame:
     return situations.cube(*traits).agg(F.sum("n").alias("n_pitches"), *shares).fillna("all")
 
 
-def weak_zone_targeting(pitches: DataFrame) -> DataFrame:
+def weak_zone_targeting(pitches: DataFrame, scratch: str | None = None) -> DataFrame:
     """How often each pitcher aims at the batter's weak zone, with and without two strikes, and what it earns."""
-    pitches = materialize(pitches.select("pitcher", "batter", "zone", "strikes", "description"))
+    pitches = materialize(pitches.select("pitcher", "batter", "zone", "strikes", "description"), scratch)
     faced = add_weak_zone(pitches.dropna(subset=["pitcher", "batter"]), materialize(batter_weak_zones(pitches)))
     targeted, whiff = F.col("zone") == F.col("batter_weak_zone"), pitch.is_whiff().cast("int")
     return faced.groupBy("pitcher", pitch.has_two_strikes().alias("two_strikes")).agg(
@@ -92,9 +92,9 @@ def weak_zone_targeting(pitches: DataFrame) -> DataFrame:
     )
 
 
-def style_matchups(pitches: DataFrame) -> DataFrame:
+def style_matchups(pitches: DataFrame, scratch: str | None = None) -> DataFrame:
     """Each batter's whiffs per swing against each pitcher style, and against all pitchers."""
-    pitches = materialize(pitches.select("pitcher", "batter", "description", *MEASURES))
+    pitches = materialize(pitches.select("pitcher", "batter", "description", *MEASURES), scratch)
     styled = League(materialize(pitcher_totals(pitches))).add_style(pitches.dropna(subset=["batter"]))
     counts = styled.groupBy("batter", "pitcher_style").agg(
         F.count("*").alias("n_pitches"),

@@ -7,7 +7,7 @@ folders are ever removed.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="moundline-"))
+    system, location = files.locate(spark, tempfile.mkdtemp(prefix="moundline-"))
+    system.deleteOnExit(location)
+    context.setCheckpointDir(location.toString())
     return context.getCheckpointDir()
 
 
@@ -54,6 +56,12 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_scratch(spark: SparkSession, build: Callable[[str], DataFrame]) -> DataFrame:
+    """Store a small result that ``build`` makes with the help of a folder, and remove that folder's large tables."""
+    with temporary_folder(spark, "work") as scratch:
+        return materialize(build(scratch))
+
+
 class RollingTable(ExitStack):
     """The state of an iterative job: each step is stored, and the step before it is then removed.
 
