@@ -1,7 +1,6 @@
 """Plain Parquet tables with one folder per season."""
 
 import json
-import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
@@ -10,11 +9,10 @@ from pyspark.sql import functions as F
 
 from moundline.schema import ddl
 from moundline.sources import files
+from moundline.sources.staging import Staging
 
 _STAGING = "_rewrites"
 _SEASONS_FILE = "_seasons.json"
-_READY = "_READY"
-_APPLIED = "_APPLIED"
 
 
 @dataclass(frozen=True)
@@ -48,31 +46,23 @@ class SeasonTable:
         return sorted(filled.union(seasons))
 
     def rewrite(self, rows: DataFrame, seasons: Collection[int]) -> None:
-        """Replace seasons by rows that were computed from this very table.
-
-        A stop in the middle of ``write`` could lose a season that nothing can compute again. So the
-        rows are staged in full first, and ``recover`` finishes the work from there.
-        """
-        if not seasons:
-            return
-        staged = f"{self.folder}/{_STAGING}/{uuid.uuid4().hex}"
-        rows.select(*self.types).write.partitionBy("season").parquet(staged)
-        files.write_text(self.spark, f"{staged}/{_SEASONS_FILE}", json.dumps(sorted(seasons)))
-        files.write_text(self.spark, f"{staged}/{_READY}")
-        self._apply(staged)
-        system, location = files.locate(self.spark, staged)
-        system.delete(location.suffix(f"/{_READY}"), False)
-        system.delete(location, True)
+        """Replace seasons by rows that were computed from this very table, in a way that ``recover`` can finish."""
+
+        def stage(staged: str) -> None:
+            rows.select(*self.types).write.partitionBy("season").parquet(staged)
+            files.write_text(self.spark, f"{staged}/{_SEASONS_FILE}", json.dumps(sorted(seasons)))
+
+        if seasons:
+            self._staging.rewrite(stage)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped after staging. Call this before reading the table to change it."""
-        for name in files.list_names(self.spark, f"{self.folder}/{_STAGING}"):
-            staged = f"{self.folder}/{_STAGING}/{name}"
-            markers = files.list_names(self.spark, staged)
-            if _READY in markers and _APPLIED not in markers:
-                self._apply(staged)
+        self._staging.recover()
+
+    @property
+    def _staging(self) -> Staging:
+        return Staging(self.spark, f"{self.folder}/{_STAGING}", self._apply)
 
     def _apply(self, staged: str) -> None:
         seasons = json.loads(files.read_text(self.spark, f"{staged}/{_SEASONS_FILE}"))
         self.write(SeasonTable(self.spark, staged, self.types).read(), seasons)
-        files.write_text(self.spark, f"{staged}/{_APPLIED}")
