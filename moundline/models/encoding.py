@@ -1,11 +1,12 @@
-"""From feature columns to the vector that MLlib's trees take.
+"""From feature columns to the array of slots that trees are grown on.
 
 Numbers are used as they are, with null as 0. Categories with few values become nominal codes.
 Players are categories too, but without a size limit, so they stay in a table: each is represented
-by the smoothed class shares of that player's training pitches, and a stranger by the league's.
+by the smoothed class shares of that player's training pitches, and a stranger by the league's. A
+training pitch gets the shares of the other folds only, so it never sees its own label.
 
-A pitcher's own mix says more about the next pitch than any other feature, and shallow trees would
-need many rounds to recover it. So it also gives the chances that boosting starts from.
+A pitcher's own mix says more about the next pitch than any other feature, and trees would need
+many rounds to recover it. So it also gives the chances that boosting starts from.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +26,13 @@ from moundline.operators.vocabulary import count_categories
 PLAYERS = ("pitcher", "batter")
 PLAYER_SCHEMA = "role string, player bigint, shares array<float>"
 
-# All labels and coded categories of one model together may have this many values.
+# A model holds a score per class in every leaf, and MLlib a bin per code, so a fit refuses more values than this.
 MAX_CATEGORY_VALUES = 4096
 
-# A player's shares are pulled to the league's by this many imaginary pitches, which also keeps
-# a training row's own label from showing in them.
+# Training pitches are in folds 0 to 4. Every other pitch is in the fold after those, which leaves none out.
+N_FOLDS = OUTSIDE_FOLD = 5
+
+# A player's shares are pulled to the league's by this many imaginary pitches.
 _SMOOTHING = 100.0
 
 
@@ -51,14 +53,19 @@ def code_of(column: str, values: Sequence) -> Column:
 
 
 def player_shares(training: DataFrame, league_shares: np.ndarray) -> DataFrame:
-    """Per ``role`` and ``player``: the smoothed ``shares`` of the classes among the player's rows."""
-    appearances = training.unpivot("class_code", list(PLAYERS), "role", "player").dropna(subset=["player"])
+    """Per ``role``, ``player`` and ``fold``: the smoothed class ``shares`` of the player's rows in all other folds."""
+    appearances = training.unpivot(["class_code", "fold"], list(PLAYERS), "role", "player").dropna(subset=["player"])
+    counts = appearances.groupBy("role", "player", "class_code", F.col("fold").alias("own_fold")).count()
     shares = (
-        f"(count_if(class_code = {code}) + {_SMOOTHING * share}D) / (count(*) + {_SMOOTHING}D)"
+        f"(sum(if(class_code = {code}, n, 0)) + {_SMOOTHING * share}D) / (sum(n) + {_SMOOTHING}D)"
         for code, share in enumerate(league_shares)
     )
-    smoothed = F.expr(f"CAST(array({', '.join(shares)}) AS array<float>)")
-    return appearances.groupBy("role", "player").agg(smoothed.alias("shares"))
+    return (
+        counts.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(OUTSIDE_FOLD))))
+        .withColumn("n", F.expr("if(fold = own_fold, 0, count)"))
+        .groupBy("role", "player", "fold")
+        .agg(F.expr(f"CAST(array({', '.join(shares)}) AS array<float>) AS shares"))
+    )
 
 
 @dataclass(frozen=True)
@@ -76,27 +83,45 @@ class FeatureEncoder:
 
     @property
     def slot_features(self) -> list[str]:
-        """The feature behind each slot of the vector."""
+        """The feature behind each slot. A player has one slot per class."""
         widths = (len(self.league_shares) if name in PLAYERS else 1 for name in self.features)
         return [name for name, width in zip(self.features, widths) for _ in range(width)]
 
+    def slot_names(self, classes: Sequence) -> list[str]:
+        """A name for each slot, such as ``balls`` or ``pitcher_share_14``."""
+        suffixes = [f"_share_{value}" for value in classes]
+        return [name + suffix for name in self.features for suffix in (suffixes if name in PLAYERS else [""])]
+
+    def n_codes(self, name: str) -> int:
+        """The codes of a coded feature, the last being for null and unseen values; 0 for any other feature."""
+        return len(self.categories[name]) + 1 if name in self.categories else 0
+
+    def projection(self, features: Sequence[str], signs: np.ndarray) -> np.ndarray:
+        """The matrix that turns the slots into one number for each of these features, with a sign per class share."""
+        matrix = (np.array(self.slot_features)[:, None] == np.array(features)).astype(float)
+        factors = np.concatenate([signs if name in PLAYERS else [1] for name in self.features])
+        return matrix * factors[:, None]
+
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ``features`` vector and the starting ``chances``. Nulls and unseen values drop no row."""
+        """Add the slots as ``features``, and the starting ``chances``. Nulls and unseen values drop no row.
+
+        If ``players`` has shares by ``fold``, the rows must say which fold they are in.
+        """
+        within = [name for name in self.players.columns if name == "fold"]
         tilted = rescale(F.zip_with("pitcher_shares", constant_array(self.tilt), lambda share, tilt: share * tilt))
-        rows = attach(rows, self._shares_of("pitcher").withColumn("chances", tilted), ["pitcher"])
-        rows = attach(rows, self._shares_of("batter"), ["batter"])
+        rows = attach(rows, self._shares_of("pitcher").withColumn("chances", tilted), ["pitcher", *within])
+        rows = attach(rows, self._shares_of("batter"), ["batter", *within])
 
         league_chances = self.league_shares * self.tilt / (self.league_shares @ self.tilt)
-        vector = array_to_vector(F.concat(*map(self._slots, self.features)))
         return (
-            rows.select("*", vector.alias("features", metadata=self._metadata()))
+            rows.withColumn("features", F.concat(*map(self._slots, self.features)))
             .withColumn("chances", F.coalesce("chances", constant_array(league_chances)))
             .drop("pitcher_shares", "batter_shares")
         )
 
     def _shares_of(self, role: str) -> DataFrame:
-        shares = self.players.where(F.col("role") == role)
-        return shares.select(F.col("player").alias(role), F.col("shares").alias(f"{role}_shares"))
+        shares = self.players.where(F.col("role") == role).drop("role")
+        return shares.withColumnsRenamed({"player": role, "shares": f"{role}_shares"})
 
     def _slots(self, name: str) -> Column:
         if name in PLAYERS:
@@ -104,13 +129,4 @@ class FeatureEncoder:
         if name in self.categories:
             values = self.categories[name]
             return F.array(F.coalesce(code_of(name, values), F.lit(len(values))).cast("float"))
-        return F.expr(f"array(coalesce(nanvl(float(`{name}`), 0F), 0F))")
-
-    def _metadata(self) -> dict:
-        """Marks the coded slots as nominal for MLlib, each with one more code for null and unseen values."""
-        nominal = [
-            {"idx": slot, "name": name, "num_vals": len(self.categories[name]) + 1}
-            for slot, name in enumerate(self.slot_features)
-            if self.categories.get(name)
-        ]
-        return {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(self.slot_features)}}
+        return F.expr(f"array(if(abs(float(`{name}`)) < float('inf'), float(`{name}`), 0F))")

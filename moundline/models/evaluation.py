@@ -93,8 +93,8 @@ def feature_importance(model: PitchClassifier, master: DataFrame) -> DataFrame:
 
 
 def _split_shares(model: PitchClassifier) -> dict[str, float]:
-    shares: Counter = Counter()
-    for stage in model.ensemble.stages:
-        for name, gain in zip(model.encoder.slot_features, stage.forest.featureImportances.toArray()):
-            shares[name] += float(gain) * stage.n_rounds / model.ensemble.n_rounds
-    return dict(shares)
+    gains: Counter = Counter()
+    for tree in model.ensemble.trees:
+        for name, gain in zip(tree.split_features.tolist(), tree.gain[~tree.is_leaf].tolist()):
+            gains[name] += gain
+    return {name: gain / gains.total() for name, gain in gains.items() if gain}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,13 +14,15 @@ from moundline.functions.common import constant_array
 from moundline.functions.probabilities import PROBABILITY_FLOOR
 from moundline.models import encoding
 from moundline.operators.columns import select_required
-from moundline.operators.sampling import is_held_out
+from moundline.operators.sampling import is_held_out, lot
 from moundline.schema import CATEGORICAL_FEATURES, MODEL_FEATURES, PITCH_KEY
 from moundline.sources.scratch import materialize
 
 # Added to every class's rows, so that one that training never saw keeps a little probability.
 _PADDING_ROWS = 0.5
 
+_TRAINING_COLUMNS = ("features", "chances", "class_code", "weight", "is_test")
+
 
 def add_split(pitches: DataFrame, seed: int = rules.SEED) -> DataFrame:
     """Add ``is_test``, which holds out the same random fifth of the pitches every time."""
@@ -82,7 +84,9 @@ class TrainingSet:
             np.array([counts[side].get(value, 0) for value in classes], dtype=float) for side in (label, "held_out")
         )
         weights = _balancing_weights(train_counts) if balanced else np.ones(len(classes))
-        rows = rows.withColumn("class_code", encoding.code_of(label, classes))
+        fold = F.floor(lot(PITCH_KEY, rules.SEED, "fold") * encoding.N_FOLDS).cast("int")
+        fold = F.when(F.col("is_test"), encoding.OUTSIDE_FOLD).otherwise(fold)
+        rows = rows.withColumns({"class_code": encoding.code_of(label, classes), "fold": fold})
         players = encoding.player_shares(rows.where(~F.col("is_test")), _shares(train_counts))
         encoder = encoding.FeatureEncoder(
             features=tuple(features),
@@ -93,13 +97,16 @@ class TrainingSet:
             players=materialize(players, scratch),
         )
         weighted = encoder.transform(rows).withColumn("weight", F.get(constant_array(weights), "class_code"))
-        stored = materialize(weighted.select("features", "chances", "class_code", "weight", "is_test"), scratch)
+        stored = materialize(weighted.select(*PITCH_KEY, *_TRAINING_COLUMNS), scratch)
+        for_scoring = encoder.players.where(F.col("fold") == encoding.OUTSIDE_FOLD).drop("fold")
+        encoder = replace(encoder, players=for_scoring)
         return cls(label, balanced, classes, train_counts, test_counts, weights, encoder, stored)
 
-    @property
-    def class_mix(self) -> np.ndarray:
-        """The weighted class shares of the training rows."""
-        return _shares(self.train_counts * self.class_weights)
+    def named_slots(self) -> DataFrame:
+        """Each pitch's key, one column per slot of its ``features``, its ``class_code`` and ``is_test``."""
+        names = self.encoder.slot_names(self.classes)
+        slots = (F.col("features")[place].alias(name) for place, name in enumerate(names))
+        return self.rows.select(*PITCH_KEY, *slots, "class_code", "is_test")
 
     @property
     def baseline_loss(self) -> float | None:

@@ -13,8 +13,9 @@ from moundline.features.leak_free import LEAK_FREE_FEATURES, build_leak_free
 from moundline.features.serving import PlayerFeatures, serving_features
 from moundline.functions import pitch
 from moundline.functions.probabilities import describe_accuracy, hit_percentages
+from moundline.models.boosting import Ensemble
 from moundline.models.classifier import PitchClassifier
-from moundline.models.encoding import collect_categories
+from moundline.models.encoding import PLAYERS, collect_categories
 from moundline.models.evaluation import score_sample
 from moundline.models.settings import DEFAULT_SETTINGS, TUNING_LEAVES, TUNING_RATES, ZONE_SETTINGS, BoostingSettings
 from moundline.models.training_set import TrainingSet
@@ -32,13 +33,33 @@ log = logging.getLogger(__name__)
 SITUATION_FEATURES = tuple(name for name in MODEL_FEATURES if name not in (*LEAK_FREE_FEATURES, "pitcher_style"))
 
 
-def train_model(master: DataFrame, label: str, path: str, settings: BoostingSettings | None = None) -> None:
-    """Train the model for ``label`` on a stored master table and save it, as of its best round, to ``path``."""
+def train_model(master: DataFrame, label: str, path: str, settings: BoostingSettings | None = None) -> DataFrame:
+    """Train the model for ``label`` on a stored master table and save it, as of its best round, to ``path``.
+
+    Returns an account of every round that was run: its held-out loss, and the size and the splits of its tree.
+    """
     settings = settings or DEFAULT_SETTINGS[label]
     with temporary_folder(master.sparkSession, "training") as scratch:
         data = TrainingSet.prepare(master, label, balanced=settings.balanced, scratch=scratch)
-        PitchClassifier.fit(data, settings).save(path)
+        model = PitchClassifier.fit(data, settings)
+        model.save(path)
     log.info("Model for %s saved to %s", label, path)
+    return _describe_rounds(data, model.ensemble)
+
+
+def _describe_rounds(data: TrainingSet, ensemble: Ensemble) -> DataFrame:
+    n_pitches, best = int(data.train_counts.sum() + data.test_counts.sum()), ensemble.n_rounds
+    rows = [
+        (
+            *(loss.round_no, n_pitches, loss.test_loss, data.baseline_loss, loss.round_no == best),
+            *(tree.depth.max(), tree.is_leaf.sum(), len(set(tree.split_features)), tree.n_rows.min()),
+            sum(name in PLAYERS for name in tree.split_features),
+        )
+        for loss, tree in zip(ensemble.losses, ensemble.grown)
+    ]
+    of_round = "round_no int, n_pitches bigint, test_loss double, baseline_loss double, is_best boolean"
+    of_tree = "tree_depth int, n_leaves int, n_features int, min_leaf_rows bigint, n_player_splits bigint"
+    return small_table(data.rows.sparkSession, rows, f"{of_round}, {of_tree}")
 
 
 def loss_curve(spark: SparkSession, model: PitchClassifier) -> DataFrame:
@@ -93,9 +114,7 @@ def tune_model(
 
 def evaluate_model(model_path: str, master: DataFrame, label: str) -> DataFrame:
     """Score a sample of the master table with a saved model. Every row carries both hit percentages."""
-    model = PitchClassifier.load(master.sparkSession, model_path)
-    if model.label != label:
-        raise ValueError(f"The model in {model_path} predicts {model.label}, not {label}")
+    model = PitchClassifier.load(master.sparkSession, model_path, label)
     scored = materialize(score_sample(model, master))
     percentages = scored.agg(*hit_percentages()).first()
     log.info("%s: %s", label, describe_accuracy(*percentages))

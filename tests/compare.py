@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -41,6 +42,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert not differences, f"{name} differs in {len(differences)} rows, such as {differences[:3]}"
 
 
+def true_chances(scored: pd.DataFrame, label: str, classes: list) -> np.ndarray:
+    """Each row's probability of its true class. The ``probabilities`` must be proper ones."""
+    chances = np.stack(scored["probabilities"])
+    assert chances.shape[1] == len(classes) and chances.min() >= 0
+    np.testing.assert_allclose(chances.sum(axis=1), 1, atol=1e-9)
+    return chances[np.arange(len(scored)), scored[label].map(classes.index)]
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, f"{f.type.value_type}[]" if pa.types.is_list(f.type) else str(f.type)) for f in table.schema]
 

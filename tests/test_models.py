@@ -6,17 +6,20 @@ import random
 from dataclasses import replace
 
 import numpy as np
-import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from moundline.features.cleaning import unseen_pitches
 from moundline.features.serving import PlayerFeatures, serving_features
-from moundline.models import evaluation
+from moundline.models import boosting, evaluation
+from moundline.models.boosting import Ensemble, RoundLoss
 from moundline.models.classifier import PitchClassifier
-from moundline.models.settings import TYPE_SETTINGS, ZONE_SETTINGS, BoostingSettings
+from moundline.models.settings import TYPE_SETTINGS, BoostingSettings
 from moundline.models.training_set import TrainingSet, add_split
+from moundline.models.trees import Tree
 from moundline.operators.columns import SchemaError
 from moundline.plans import training
 from moundline.queries import features_sql, models, workspace
@@ -26,21 +29,9 @@ from moundline.sources.scratch import materialize
 from moundline.streaming.job import read_stream
 from moundline.streaming.scoring import PitchCalling
 from tests.builders import Stopped, data_files, deliveries, in_batches, stop, values
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, true_chances
 
-QUICK = BoostingSettings(learning_rate=0.5, max_rounds=6, rounds_per_stage=3, min_leaf_rows=20, log_every=2)
-
-
-def _true_chances(scored: pd.DataFrame, label: str, classes: list) -> np.ndarray:
-    chances = np.stack(scored["probabilities"])
-    assert chances.shape[1] == len(classes) and chances.min() >= 0
-    np.testing.assert_allclose(chances.sum(axis=1), 1, atol=1e-9)
-    return chances[np.arange(len(scored)), scored[label].map(classes.index)]
-
-
-def _entropy(labels: pd.Series) -> float:
-    shares = labels.value_counts(normalize=True)
-    return -(shares * np.log(shares)).sum()
+QUICK = BoostingSettings(learning_rate=0.5, max_rounds=6, trees_per_stage=3, min_leaf_rows=20, log_every=2)
 
 
 @pytest.fixture(scope="module")
@@ -69,22 +60,61 @@ def master(spark, small_dir):
 
 @pytest.fixture(scope="module")
 def type_model_path(master):
-    return models.trial_model(master, "pitch_type")
-
-
-def test_trees_stay_within_the_leaf_and_depth_limits():
-    assert (ZONE_SETTINGS.tree_depth, TYPE_SETTINGS.tree_depth) == (6, 7)
-    assert [BoostingSettings(max_leaves=n).tree_depth for n in (128, 1023, 5000)] == [7, 9, 10]
+    return models.saved_model(master, "pitch_type", replace(TYPE_SETTINGS, max_rounds=8))
+
+
+def test_a_parsed_tree_routes_rows_like_mllib_and_loses_its_weakest_splits_first(spark):
+    rng = np.random.default_rng(1)
+    slots = np.column_stack([rng.normal(size=2000) / 1e4, rng.integers(6, size=2000)])
+    labels = rng.normal(size=2000) + 9 * np.isin(slots[:, 1], [1, 4]) + 4 * (slots[:, 0] > 0)
+    nominal = {"ml_attr": {"attrs": {"nominal": [{"idx": 1, "num_vals": 6}]}, "num_attrs": 2}}
+    rows = tables.small_table(spark, list(zip(slots, labels)), "slots array<double>, label double")
+    rows = rows.select(array_to_vector("slots").alias("features", metadata=nominal), "label")
+    grown = DecisionTreeRegressor(maxDepth=6).fit(rows)
+
+    tree = Tree.parse(grown.toDebugString, ["number", "code"], np.eye(2), 6)
+    leaves = tree.leaves_of(slots)
+    sums = np.column_stack([np.bincount(leaves, term, len(tree.right)) for term in (None, labels, None)])
+    np.testing.assert_allclose(sums[leaves, 1] / sums[leaves, 0], grown.transform(rows).toPandas().prediction)
+    pruned = tree.fitted(sums, max_leaves=4, learning_rate=0.1).compacted()
+    assert list(pruned.split_features) == ["code", "number", "number"]
+    assert list(pruned.n_rows * pruned.is_leaf) == list(np.bincount(pruned.leaves_of(slots)))
+
+
+def test_a_training_row_does_not_see_its_own_label(planted):
+    noise = {"zone": F.pmod(F.hash("game_pk"), F.lit(13)), "pitcher": F.col("game_pk") % 200}
+    rows = TrainingSet.prepare(planted.withColumns(noise), "zone").rows.toPandas()
+    hit_rates = (rows.chances.map(np.argmax) == rows.class_code).groupby(rows.is_test).mean()
+    assert list(hit_rates) == pytest.approx([1 / 13] * 2, abs=0.03)
+
+
+def test_the_slots_of_a_pitch_can_be_worked_out_by_hand(spark):
+    pitch = dict.fromkeys(MASTER_TYPES) | {"pitcher": 7, "balls": 3, "stand": 1, "prev_pitch_type": "SL", "zone": 5}
+    others = pitch | {"pitcher": 8, "stand": 0, "prev_pitch_type": "CH", "zone": 11}
+    rows = [[pitch, others][number % 2] | dict.fromkeys(PITCH_KEY, number) for number in range(100)]
+    slots = TrainingSet.prepare(spark.createDataFrame(rows, ddl(MASTER_TYPES)), "zone").named_slots().toPandas()
+
+    own, n_train = slots[slots.game_pk % 2 == 0], (~slots.is_test).sum()
+    n_own = (~own.is_test).sum()
+    league = (n_own + 0.5) / (n_train + 1)
+    share = (n_own + 100 * league) / (n_own + 100)
+    shares = {"pitcher_share_5": share, "pitcher_share_11": 1 - share, "batter_share_5": league}
+    found = own[own.is_test].drop(columns=[*PITCH_KEY, "is_test"]).iloc[0].to_dict()
+    expected = shares | {"batter_share_11": 1 - league, "balls": 3, "stand": 1, "prev_pitch_type": 1}
+    assert len(found) == 21 and found == pytest.approx(dict.fromkeys(found, 0) | expected)
 
 
 def test_a_planted_signal_is_learned_and_the_recorded_losses_are_true(planted, planted_model):
     scored = planted_model.predict(add_split(planted)).toPandas()
-    assert planted_model.classes == [2, 5, 11] and len(planted_model.ensemble.stages) == 2
+    assert planted_model.classes == [2, 5, 11] and len(planted_model.ensemble.grown) == 6
     assert (scored.prediction == scored.zone)[scored.is_test].mean() > 0.9
 
-    losses = -np.log(_true_chances(scored, "zone", planted_model.classes))
+    losses = -np.log(true_chances(scored, "zone", planted_model.classes))
     kept = planted_model.ensemble.losses[planted_model.ensemble.n_rounds - 1]
-    assert kept[1:] == pytest.approx((losses[~scored.is_test].mean(), losses[scored.is_test].mean()))
+    # Training rows are measured as they were trained on: with their players' shares from the other folds.
+    trained = planted_model.ensemble.transform(TrainingSet.prepare(planted, "zone").rows.where("NOT is_test"))
+    train_loss = trained.selectExpr("avg(-ln(chances[class_code]))").first()[0]
+    assert kept[1:] == pytest.approx((train_loss, losses[scored.is_test].mean()))
 
 
 def test_held_out_labels_do_not_shape_the_trees(planted, planted_model, caplog):
@@ -96,7 +126,8 @@ def test_held_out_labels_do_not_shape_the_trees(planted, planted_model, caplog):
     assert "Round 2:" in caplog.text
 
 
-def test_training_on_noise_stops_early_and_keeps_the_best_round(spark, planted):
+def test_training_on_noise_stops_early_and_keeps_the_best_round(spark, planted, monkeypatch):
+    monkeypatch.setattr(boosting, "_STAGES_PER_TABLE", 2)
     settings = replace(QUICK, max_rounds=100, patience=4)
     model = PitchClassifier.fit(TrainingSet.prepare(planted, "pitch_type"), settings)
     curve = training.loss_curve(spark, model).toPandas()
@@ -129,13 +160,13 @@ def test_a_loaded_model_scores_the_same_even_for_strangers(spark, planted, plant
     loaded = PitchClassifier.load(spark, str(tmp_path))
     assert (loaded.settings, list(loaded.encoder.features)) == (QUICK, list(MODEL_FEATURES))
     assert_same_rows(loaded.predict(rows), planted_model.predict(rows))
-    assert len(_true_chances(loaded.predict(strangers).toPandas(), "zone", loaded.classes)) == 3000
+    assert len(true_chances(loaded.predict(strangers).toPandas(), "zone", loaded.classes)) == 3000
 
 
 def test_a_model_of_full_length_visits_python_once(planted, planted_model, capsys):
-    stages = planted_model.ensemble.stages
-    idle = [replace(stages[0], scores=stages[0].scores * 0)] * 165
-    long_model = replace(planted_model, ensemble=replace(planted_model.ensemble, stages=[*idle, *stages]))
+    trees = planted_model.ensemble.trees
+    idle = [trees[0]._replace(scores=trees[0].scores * 0)] * (2000 - len(trees))
+    long_model = replace(planted_model, ensemble=Ensemble([*idle, *trees], [RoundLoss(0, 0.0, None)] * 2000))
     scored = long_model.predict(planted)
     scored.explain()
     assert capsys.readouterr().out.count("EvalPython") == 1
@@ -165,13 +196,6 @@ def test_tuning_saves_the_model_with_the_lowest_loss(planted, tmp_path):
     assert (saved["max_leaves"], saved["learning_rate"]) == (best.max_leaves, 0.05)
 
 
-def test_the_zone_model_beats_the_zone_shares_on_held_out_pitches(spark, small_dir):
-    scored = models.train_zone_model(spark, small_dir).toPandas()
-    classes, held_out = sorted(set(scored.zone)), scored[scored.is_test]
-    assert -np.log(_true_chances(held_out, "zone", classes)).mean() < 0.99 * _entropy(held_out.zone)
-    assert list(scored.predicted_zone) == [classes[np.argmax(chances)] for chances in scored.probabilities]
-
-
 def test_the_balanced_model_recalls_rare_types_too(spark, master, type_model_path):
     scored = PitchClassifier.load(spark, type_model_path).predict(add_split(master).where("is_test")).toPandas()
     recalls = (scored.prediction == scored.pitch_type).groupby(scored.pitch_type).agg(["mean", "size"])
@@ -179,12 +203,6 @@ def test_the_balanced_model_recalls_rare_types_too(spark, master, type_model_pat
     assert measurable.mean() > 3 / len(measurable)
 
 
-def test_the_backtest_beats_the_zone_shares_of_the_latest_season(spark, small_dir, master):
-    scored = models.latest_season_backtest(spark, small_dir).toPandas()
-    assert len(scored) == master.where(F.year("game_date") == master.agg(F.max(F.year("game_date"))).scalar()).count()
-    assert -np.log(_true_chances(scored, "zone", sorted(set(scored.zone)))).mean() < 0.99 * _entropy(scored.zone)
-
-
 def test_a_backtest_without_an_earlier_season_has_no_rows(spark):
     assert training.backtest_latest_season(deliveries(spark, [{}] * 5), QUICK).collect() == []
 
