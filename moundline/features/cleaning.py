@@ -5,13 +5,14 @@ a season. The master table keeps non-competitive pitches and removes repeats acr
 Both filter first, so a labelled later copy stands in for an unlabelled first one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from moundline.functions import pitch
 from moundline.operators.dedupe import keep_first
 from moundline.operators.slicing import colocate
+from moundline.rules import SIDE_CODES
 from moundline.schema import AT_BAT, BASES, CLEANED_TYPES, FEED_ORDER, GAME_FIRST_KEY, PITCH_KEY, SIDES
 
 
@@ -20,31 +21,33 @@ def with_season(raw: DataFrame) -> DataFrame:
     return raw if "season" in raw.columns else raw.withColumn("season", pitch.season())
 
 
-def encode_pitches(raw: DataFrame) -> DataFrame:
+def encode_pitches(raw: DataFrame, side_codes: Mapping[str, int] = SIDE_CODES) -> DataFrame:
     """Runner ids become 0/1 flags, sides become 0/1 codes and ``game_date`` a date. Apply only once."""
     return raw.withColumns(
         {
             **{base: pitch.runner_flag(base) for base in BASES},
-            **{side: pitch.side_code(side) for side in SIDES},
+            **{side: pitch.side_code(side, side_codes) for side in SIDES},
             "game_date": pitch.game_day(),
         }
     )
 
 
-def clean_deliveries(raw: DataFrame) -> DataFrame:
+def clean_deliveries(raw: DataFrame, side_codes: Mapping[str, int] = SIDE_CODES) -> DataFrame:
     """The row-by-row part of season cleaning, which also works on a stream: filter, encode, add the count."""
     usable = with_season(raw).where(pitch.is_labelled() & pitch.is_competitive())
-    return encode_pitches(usable).withColumn("count", pitch.count_label())
+    return encode_pitches(usable, side_codes).withColumn("count", pitch.count_label())
 
 
-def clean_pitches(raw: DataFrame, arrival: Sequence[str] = FEED_ORDER) -> DataFrame:
+def clean_pitches(
+    raw: DataFrame, arrival: Sequence[str] = FEED_ORDER, side_codes: Mapping[str, int] = SIDE_CODES
+) -> DataFrame:
     """The season rules: per season and pitch, the labelled, competitive copy that is first by ``arrival``."""
-    return keep_first(clean_deliveries(raw), GAME_FIRST_KEY, arrival).select(*CLEANED_TYPES)
+    return keep_first(clean_deliveries(raw, side_codes), GAME_FIRST_KEY, arrival).select(*CLEANED_TYPES)
 
 
-def labelled_deliveries(raw: DataFrame) -> DataFrame:
+def labelled_deliveries(raw: DataFrame, side_codes: Mapping[str, int] = SIDE_CODES) -> DataFrame:
     """The row-by-row part of master cleaning, which also works on a stream: filter and encode."""
-    return encode_pitches(raw.where(pitch.is_labelled()))
+    return encode_pitches(raw.where(pitch.is_labelled()), side_codes)
 
 
 def master_precedence(arrival: Sequence[str] = FEED_ORDER) -> tuple[str, ...]:
@@ -52,14 +55,18 @@ def master_precedence(arrival: Sequence[str] = FEED_ORDER) -> tuple[str, ...]:
     return ("game_date", *arrival)
 
 
-def unique_pitches(raw: DataFrame, arrival: Sequence[str] = FEED_ORDER) -> DataFrame:
+def unique_pitches(
+    raw: DataFrame, arrival: Sequence[str] = FEED_ORDER, side_codes: Mapping[str, int] = SIDE_CODES
+) -> DataFrame:
     """The master rules: per pitch, the labelled copy with the earliest date, then first by ``arrival``."""
-    return keep_first(labelled_deliveries(raw), PITCH_KEY, master_precedence(arrival))
+    return keep_first(labelled_deliveries(raw, side_codes), PITCH_KEY, master_precedence(arrival))
 
 
-def pitches_by_at_bat(raw: DataFrame, arrival: Sequence[str] = FEED_ORDER) -> DataFrame:
+def pitches_by_at_bat(
+    raw: DataFrame, arrival: Sequence[str] = FEED_ORDER, side_codes: Mapping[str, int] = SIDE_CODES
+) -> DataFrame:
     """``unique_pitches`` for a window over at-bats, which then needs no shuffle of its own unless a pitch is hot."""
-    return unique_pitches(colocate(raw, AT_BAT), arrival)
+    return unique_pitches(colocate(raw, AT_BAT), arrival, side_codes)
 
 
 def unseen_pitches(download: DataFrame, known: DataFrame) -> DataFrame:

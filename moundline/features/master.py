@@ -4,7 +4,8 @@ Its rates include the current pitch, and styles and weak zones come from the who
 knows something of its own outcome. ``leak_free`` has the same features from earlier pitches only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +27,27 @@ from moundline.schema import (
     MODEL_COLUMNS,
     MODEL_FEATURES,
     PITCH_KEY,
+    SIDES,
 )
 from moundline.session import side_by_side
 from moundline.sources.scratch import materialize
 
 CODED_COLUMNS = (*CATEGORICAL_FEATURES, *LABELS)
 LABEL_CODES = {"zone": "zone_code", "pitch_type": "type_code"}
+# The columns that ``MasterSettings`` have a say in.
+ADJUSTABLE_COLUMNS = (*SIDES, "batter_rolling_whiff_rate")
+
+
+@dataclass(frozen=True)
+class MasterSettings:
+    """How many pitches the whiff rate covers, and the codes of sides, arms and inning halves by their spelling."""
+
+    whiff_window: int = rules.MASTER_WHIFF_RATE.span
+    side_codes: Mapping[str, int] = field(default_factory=rules.SIDE_CODES.copy)
+
+    def __post_init__(self) -> None:
+        if self.whiff_window < rules.MASTER_WHIFF_RATE.min_pitches:
+            raise ValueError(f"A whiff rate needs a window of at least {rules.MASTER_WHIFF_RATE.min_pitches} pitches")
 
 
 def add_game_context(pitches: DataFrame) -> DataFrame:
@@ -39,13 +55,13 @@ def add_game_context(pitches: DataFrame) -> DataFrame:
     return pitches.withColumns({"score_diff": pitch.score_diff(), "is_late_inning": pitch.is_late_inning().cast("int")})
 
 
-def add_whiff_rate(pitches: DataFrame) -> DataFrame:
-    """Add ``batter_rolling_whiff_rate`` over the batter's last 100 pitches, this one included."""
+def add_whiff_rate(pitches: DataFrame, window: int = rules.MASTER_WHIFF_RATE.span) -> DataFrame:
+    """Add ``batter_rolling_whiff_rate`` over the batter's last ``window`` pitches, this one included."""
     return add_player_rate(
         pitches,
         "batter_rolling_whiff_rate",
         pitch.is_whiff(),
-        rules.MASTER_WHIFF_RATE,
+        replace(rules.MASTER_WHIFF_RATE, span=window),
         player="batter",
         order=MASTER_ORDER,
     )
@@ -69,21 +85,34 @@ def build_master(
     arrival: Sequence[str] = FEED_ORDER,
     columns: Sequence[str] = tuple(MASTER_TYPES),
     scratch: str | None = None,
+    settings: MasterSettings = MasterSettings(),
 ) -> DataFrame:
     """The master table for raw deliveries, or some ``columns`` of it at less cost.
 
-    ``arrival`` orders the copies of a pitch that share a date. The unique pitches are stored once;
-    both player tables and both histories read them from there.
+    ``arrival`` orders the copies of a pitch that share a date.
+    """
+    return derive_master(pitches_by_at_bat(raw, arrival, settings.side_codes), columns, scratch, settings)
+
+
+def derive_master(
+    unique: DataFrame,
+    columns: Sequence[str] = tuple(MASTER_TYPES),
+    scratch: str | None = None,
+    settings: MasterSettings = MasterSettings(),
+) -> DataFrame:
+    """The master table for pitches that are encoded and unique already.
+
+    They are stored once; both player tables and both histories read them from there.
     """
-    unique = add_game_context(add_previous_pitch(pitches_by_at_bat(raw, arrival)))
-    pitches = materialize(select_available(unique, [*HISTORY_COLUMNS, *columns]), scratch)
+    in_context = add_game_context(add_previous_pitch(unique))
+    pitches = materialize(select_available(in_context, [*HISTORY_COLUMNS, *columns]), scratch)
 
     def add_rates() -> DataFrame:
-        rows = add_whiff_rate(pitches) if "batter_rolling_whiff_rate" in columns else pitches
+        rows = add_whiff_rate(pitches, settings.whiff_window) if "batter_rolling_whiff_rate" in columns else pitches
         return add_ff_usage(rows, stored=pitches) if "pitcher_ff_usage" in columns else rows
 
     rated, league, weak_zones = side_by_side(
-        raw.sparkSession,
+        unique.sparkSession,
         add_rates,
         lambda: League(materialize(pitcher_totals(pitches), scratch)),
         lambda: materialize(batter_weak_zones(pitches), scratch),

@@ -1,6 +1,6 @@
 """Facts about a single pitch. Text is matched exactly, and no predicate is ever null."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,9 +79,9 @@ def runner_flag(base: str) -> Column:
     return F.col(base).isNotNull().cast("int")
 
 
-def side_code(column: str) -> Column:
+def side_code(column: str, codes: Mapping[str, int] = rules.SIDE_CODES) -> Column:
     """0 or 1 for a known side, arm or inning half; null for any other spelling."""
-    return translate(F.col(column), rules.SIDE_CODES).cast("int")
+    return translate(F.col(column), codes).cast("int")
 
 
 def reading(measure: str) -> Column:

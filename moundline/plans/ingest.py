@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,7 +12,7 @@ from moundline.features.windows import assign_windows, unlanded_windows
 from moundline.functions import calendar
 from moundline.functions.calendar import FIRST_YEAR, LAST_YEAR
 from moundline.operators.columns import conform, missing_columns, select_available, stack, without_nan
-from moundline.schema import PITCH_COLUMNS, PITCH_TYPES
+from moundline.schema import FEED_ORDER, PITCH_COLUMNS, PITCH_TYPES
 from moundline.sources import files
 from moundline.sources.pitch_csv import write_csv_files
 from moundline.sources.text_files import FILE_COLUMN
@@ -57,14 +57,16 @@ def land_windows(
 
     A window is landed if ``folder`` holds its chunk or ``listing`` has its ``file_name``. An empty
     window gets no chunk and stays pending. By default one pass over the feed lands all windows;
-    with ``windows_per_commit``, a long backfill keeps its progress when it is stopped.
+    with ``windows_per_commit``, a long backfill keeps its progress when it is stopped. A chunk is
+    in ``src_order``, if the feed has that, so a pitch's first copy by line is its first delivery.
     """
     spark = feed.sparkSession
     done = set(landed_chunks(spark, folder))
     # The calendar bounds this list: 38 windows a year.
     unlanded = unlanded_windows(spark, listing, first_year, last_year).select(FILE_COLUMN, "window_start", "window_end")
     pending = sorted(window for window in unlanded.collect() if window[FILE_COLUMN] not in done)
-    rows = without_nan(select_available(feed, columns))
+    types = dict(select_available(feed, columns).dtypes)
+    rows = without_nan(select_available(feed, [*columns, *FEED_ORDER]))
 
     landed: list[str] = []
     step = windows_per_commit or max(len(pending), 1)
@@ -72,19 +74,21 @@ def land_windows(
         windows = pending[start : start + step]
         days = F.col("game_date").between(str(windows[0].window_start), str(windows[-1].window_end))
         due = F.col("window_start").isin([window.window_start for window in windows])
-        landed += _commit_chunks(assign_windows(rows.where(days), first_year, last_year).where(due), folder)
+        landed += _commit_chunks(assign_windows(rows.where(days), first_year, last_year).where(due), types, folder)
 
     empty = sorted({window[FILE_COLUMN] for window in pending} - set(landed))
     log.info("Landed %d chunks in %s", len(landed), folder)
     if empty:
         log.info("No data for %d windows, which stay pending: %s", len(empty), ", ".join(empty))
-    return Landing(landed, empty, dict(rows.dtypes))
+    return Landing(landed, empty, types)
 
 
-def _commit_chunks(rows: DataFrame, folder: str) -> list[str]:
-    # Rebalancing gives a small window one part file and spreads a large one over many tasks.
-    balanced = rows.hint("rebalance", "window_start")
-    chunks = balanced.withColumn(FILE_COLUMN, calendar.chunk_name(F.col("window_start"))).drop("window_start")
+def _commit_chunks(rows: DataFrame, columns: Iterable[str], folder: str) -> list[str]:
+    # Either way a small window gets one part file and a large one is spread over many tasks.
+    named = rows.withColumn(FILE_COLUMN, calendar.chunk_name(F.col("window_start")))
+    unnumbered = missing_columns(rows, FEED_ORDER)
+    arranged = named.hint("rebalance", FILE_COLUMN) if unnumbered else named.orderBy(FILE_COLUMN, *FEED_ORDER)
+    chunks = arranged.select(*columns, FILE_COLUMN)
     written = Observation()
     write_csv_files(chunks.observe(written, F.collect_set(FILE_COLUMN).alias("names")), folder)
     names = sorted(written.get["names"])

@@ -5,14 +5,14 @@ Every stage handles all its seasons in one Spark job and replaces only the seaso
 
 import logging
 import re
-from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from moundline import rules
 from moundline.features.cleaning import clean_deliveries, clean_pitches
 from moundline.features.season import build_season_features
 from moundline.functions import pitch
@@ -24,7 +24,6 @@ from moundline.reports.quality import feature_summary, sanity_report
 from moundline.schema import (
     CLEANED_TYPES,
     FEED_ORDER,
-    FILE_ORDER,
     GAME_FIRST_KEY,
     PITCH_COLUMNS,
     PITCH_TYPES,
@@ -32,9 +31,11 @@ from moundline.schema import (
     TIME_ORDER,
 )
 from moundline.sources import pitch_csv
+from moundline.sources.pitch_files import READ_ORDER, PitchFiles
 from moundline.sources.scratch import temporary_folder
 from moundline.sources.season_table import SeasonTable
-from moundline.sources.text_files import FILE_COLUMN, list_files, read_lines
+from moundline.sources.tables import check_deliveries
+from moundline.sources.text_files import FILE_COLUMN
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +55,7 @@ class Combined:
     years_without_files: list[int]
 
 
-def season_of_file(path: str, pattern: str) -> Column:
+def season_of_file(path: str | Column, pattern: str) -> Column:
     """The season that ``pattern`` finds in the path column; null if the path does not match."""
     return F.regexp_extract(path, pattern, 1).try_cast("int")
 
@@ -62,17 +63,19 @@ def season_of_file(path: str, pattern: str) -> Column:
 @contextmanager
 def _season_files(
     spark: SparkSession, folder: str, pattern: str, years: Collection[int] | None, quarantine: str
-) -> Iterator[tuple[DataFrame, Counter]]:
+) -> Iterator[tuple[DataFrame, dict[int, int]]]:
     """Yield the sound rows of the matching files with their season, and the number of files per season."""
-    listing = list_files(spark, folder)
-    seasons = {path: int(found[1]) for path in listing if (found := re.search(pattern, path))}
-    wanted = {path: listing[path] for path, season in seasons.items() if years is None or season in years}
-    n_files = Counter(seasons[path] for path in wanted)
+
+    def is_wanted(path: Column) -> Column:
+        return path.rlike(pattern) if years is None else season_of_file(path, pattern).isin(list(years))
+
+    season = season_of_file("file_path", pattern)
     with temporary_folder(spark, "parse") as scratch:
-        parsed = pitch_csv.parse_lines(read_lines(spark, wanted, scratch), scratch)
-        parsed = parsed.withColumn("season", season_of_file("file_path", pattern))
-        SeasonTable(spark, quarantine, QUARANTINE_TYPES).write(pitch_csv.broken_lines(parsed), n_files)
-        yield pitch_csv.sound_rows(parsed), n_files
+        parsed = PitchFiles.read(spark, folder, is_wanted, scratch)
+        n_files = dict(parsed.file_paths().groupBy(season).count().collect())
+        broken = parsed.broken_lines().withColumn("season", season)
+        SeasonTable(spark, quarantine, QUARANTINE_TYPES).write(broken, n_files)
+        yield parsed.sound_rows().withColumn("season", season), n_files
 
 
 def write_season_files(pitches: DataFrame, folder: str, seasons: Collection[int]) -> dict[int, int]:
@@ -109,13 +112,13 @@ def combine_chunks(
     """Compact the chunks of each year into one sorted season file with the first copy of every pitch."""
     years = range(first_year, last_year + 1)
     with _season_files(spark, chunk_folder, CHUNK_FILE, years, quarantine_folder) as (rows, n_chunks):
-        n_rows = write_season_files(keep_first(rows, GAME_FIRST_KEY, FILE_ORDER), season_folder, n_chunks)
+        n_rows = write_season_files(keep_first(rows, GAME_FIRST_KEY, READ_ORDER), season_folder, n_chunks)
     for year in years:
         if year in n_chunks:
             log.info("Season %d: %d chunks combined into %d rows", year, n_chunks[year], n_rows[year])
         else:
             log.info("Season %d has no chunks", year)
-    return Combined(dict(n_chunks), n_rows, [year for year in years if year not in n_chunks])
+    return Combined(n_chunks, n_rows, [year for year in years if year not in n_chunks])
 
 
 def cleaned_table(spark: SparkSession, folder: str) -> SeasonTable:
@@ -129,12 +132,16 @@ def feature_table(spark: SparkSession, folder: str) -> SeasonTable:
 
 
 def clean_season_files(
-    spark: SparkSession, season_folder: str, cleaned_folder: str, quarantine_folder: str
+    spark: SparkSession,
+    season_folder: str,
+    cleaned_folder: str,
+    quarantine_folder: str,
+    side_codes: Mapping[str, int] = rules.SIDE_CODES,
 ) -> dict[int, int]:
     """Turn the ``season_<year>.csv`` files into cleaned Parquet seasons; return the rows saved per season."""
     cleaned = cleaned_table(spark, cleaned_folder)
     with _season_files(spark, season_folder, SEASON_FILE, None, quarantine_folder) as (rows, n_files):
-        cleaned.write(clean_pitches(rows, FILE_ORDER), n_files)
+        cleaned.write(clean_pitches(rows, READ_ORDER, side_codes), n_files)
     saved = cleaned.row_counts(n_files)
     for season, n_rows in saved.items():
         log.info("Season %d: %d cleaned rows saved", season, n_rows)
@@ -164,7 +171,11 @@ def report_season(spark: SparkSession, feature_folder: str, season: int) -> Data
 
 
 def run_season_path(
-    feed: DataFrame, folder: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+    feed: DataFrame,
+    folder: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+    side_codes: Mapping[str, int] = rules.SIDE_CODES,
 ) -> DataFrame:
     """Land, combine, clean and add features under ``folder``, and summarize every season.
 
@@ -172,7 +183,7 @@ def run_season_path(
     later stage replaces its output from the files of the stage before. The chunks keep ``src_order``,
     because the first copy of a pitch may lie in any window.
     """
-    spark = feed.sparkSession
+    spark = check_deliveries(feed).sparkSession
     chunk_folder, season_folder = f"{folder}/chunks", f"{folder}/seasons"
     cleaned_folder, feature_folder = f"{folder}/cleaned", f"{folder}/features"
 
@@ -185,7 +196,7 @@ def run_season_path(
     combined = keep_first(chunks, GAME_FIRST_KEY, FEED_ORDER)
     n_combined = write_season_files(combined, season_folder, set(seasons.values()))
     # Combining left no repeats, so cleaning needs no shuffle.
-    cleaned = clean_deliveries(read_season_files(spark, season_folder, n_combined))
+    cleaned = clean_deliveries(read_season_files(spark, season_folder, n_combined), side_codes)
     cleaned_table(spark, cleaned_folder).write(cleaned, n_combined)
     features = write_season_features(spark, cleaned_folder, feature_folder, n_combined)
 

@@ -62,6 +62,10 @@ FEED_ORDER = ("src_order",)
 FILE_ORDER = ("file_path", "line_no")
 
 LABELS = ("zone", "pitch_type")
+
+# Without these no job can tell pitches apart or keep any of them.
+ESSENTIAL_COLUMNS = (*FEED_ORDER, *TIME_ORDER, *LABELS)
+
 MEASURES = ("release_speed", "release_spin_rate")
 BASES = ("on_1b", "on_2b", "on_3b")
 SIDES = ("stand", "p_throws", "inning_topbot")

@@ -4,8 +4,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from moundline.operators.columns import without_nan
-from moundline.schema import DELIVERY_TYPES, FORECAST_TYPES, LINE_TYPES, ddl
+from moundline.operators.columns import select_required, without_nan
+from moundline.schema import DELIVERY_TYPES, ESSENTIAL_COLUMNS, FORECAST_TYPES, LINE_TYPES, ddl
 
 FEED = "pitch_feed"
 UPDATES = "pitch_updates"
@@ -25,8 +25,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def check_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Return the table, or raise ``SchemaError`` if it lacks ``src_order``, the date, part of the key or a label."""
+    select_required(deliveries, ESSENTIAL_COLUMNS)
+    return deliveries
+
+
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """A download in the declared schema: columns bound by name, absent ones null, NaN as null."""
+    """A download in the declared schema, bound by name and with NaN as null.
+
+    A missing essential column is a ``SchemaError``. Any other is null.
+    """
+    check_deliveries(spark.read.parquet(path))
     return without_nan(spark.read.schema(ddl(DELIVERY_TYPES)).parquet(path))
 
 

@@ -12,7 +12,7 @@ from moundline.schema import TIME_ORDER
 from moundline.sources import files
 from moundline.sources.pitch_csv import read_csv_files
 from moundline.sources.season_table import SeasonTable
-from moundline.sources.tables import read_feed, read_updates
+from moundline.sources.tables import UPDATES, read_feed, read_table, read_updates, replace_table
 from tests.builders import Stopped, data_files, deliveries, stop, values, write_files
 from tests.compare import assert_same_rows, run_sql
 
@@ -68,6 +68,16 @@ def test_combining_reports_quarantines_and_replaces_only_its_seasons(spark, tmp_
     assert rejected == [("sc_2024-a.csv", 3, "broken", "field_count")]
 
 
+def test_landed_chunks_keep_line_breaks_and_the_first_delivery_on_their_way_to_cleaned_seasons(spark, tmp_path):
+    copies = [{"pitch_number": 1, "zone": zone, "pitch_name": "two\nlines"} for zone in range(1, 200)]
+    chunks, files_folder, cleaned, quarantine = (str(tmp_path / name) for name in ("in", "files", "cleaned", "bad"))
+    ingest.land_windows(deliveries(spark, [*copies, {}]).repartition(5), chunks, 2024, 2024)
+    seasons.combine_chunks(spark, chunks, files_folder, quarantine)
+    seasons.clean_season_files(spark, files_folder, cleaned, quarantine)
+    assert values(seasons.cleaned_table(spark, cleaned).read(), "zone", "pitch_name") == [(1, "two\nlines"), (5, None)]
+    assert not data_files(tmp_path / "bad")
+
+
 def test_a_season_written_by_many_tasks_is_sorted_across_its_parts(spark, small_dir, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = read_feed(spark, small_dir).selectExpr("*", "int(2023 + src_order % 2) AS season")
@@ -108,6 +118,21 @@ def test_the_master_build_replaces_the_table_and_shows_its_first_rows(spark, fee
     assert caplog.text.index("2022-11-06") < caplog.text.index("2024-11-05")
 
 
+def test_a_master_refresh_that_lost_the_table_is_finished_and_counts_once(spark, odd_dir, tmp_path, monkeypatch):
+    path, download = str(tmp_path / "master"), read_table(spark, odd_dir, UPDATES)
+    master.write_master(read_feed(spark, odd_dir), path)
+
+    def lose_the_table(rows, target):
+        replace_table(rows.limit(0), target)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(master, "replace_table", lose_the_table)
+        master.refresh_master(download, path)
+    master.refresh_master(download, path)
+    assert_same_rows(spark.read.parquet(path), run_sql(odd_dir, features_sql.REFRESHED_MASTER).drop_columns("origin"))
+
+
 def test_validation_accounts_for_every_row_and_checks_types(spark, odd_dir, tmp_path):
     rows, passed = read_feed(spark, odd_dir), str(tmp_path / "passed")
     rejected = validation.validate_deliveries(rows, passed, str(tmp_path / "bad"))
