@@ -29,6 +29,7 @@ from moundline.schema import (
 from moundline.sources.keyed_table import KeyedTable
 from moundline.sources.scratch import materialize, temporary_folder
 from moundline.sources.season_table import SeasonTable
+from moundline.sources.tables import check_deliveries
 
 
 def raw_table(spark: SparkSession, folder: str) -> SeasonTable:
@@ -38,7 +39,7 @@ def raw_table(spark: SparkSession, folder: str) -> SeasonTable:
 
 def write_raw_seasons(feed: DataFrame, folder: str) -> None:
     """Start the raw seasons from the first copy of every pitch of a feed."""
-    pitches = keep_first(conform(feed, DELIVERY_TYPES), PITCH_KEY, FEED_ORDER)
+    pitches = keep_first(_deliveries(feed), PITCH_KEY, FEED_ORDER)
     raw_table(feed.sparkSession, folder).write(with_season(pitches))
 
 
@@ -52,7 +53,7 @@ def merge_corrections(download: DataFrame, folder: str) -> DataFrame:
     table = raw_table(download.sparkSession, folder)
     table.recover()
     key = list(PITCH_KEY)
-    latest = materialize(keep_last(conform(download, DELIVERY_TYPES), key, FEED_ORDER).select(*PITCH_COLUMNS))
+    latest = materialize(keep_last(_deliveries(download), key, FEED_ORDER).select(*PITCH_COLUMNS))
     stored = matching(table.read(), latest, key)
     stored = stored.select(*key, F.col("season").alias("old_season"), F.struct(*PITCH_COLUMNS).alias("old"))
 
@@ -75,7 +76,7 @@ def refresh_features(download: DataFrame, folder: str) -> DataFrame:
     """
     table = feature_table(download.sparkSession, folder)
     table.recover()
-    cleaned = materialize(clean_pitches(conform(download, DELIVERY_TYPES)))
+    cleaned = materialize(clean_pitches(_deliveries(download)))
     added = materialize(without_known(cleaned, table.read(_seasons_in(cleaned, "season")), SEASON_KEY))
     if seasons := _seasons_in(added, "season"):
         pitches = table.read(seasons).select(*CLEANED_TYPES).unionByName(added)
@@ -83,6 +84,10 @@ def refresh_features(download: DataFrame, folder: str) -> DataFrame:
     return added.select(*SEASON_KEY)
 
 
+def _deliveries(download: DataFrame) -> DataFrame:
+    return conform(check_deliveries(download), DELIVERY_TYPES)
+
+
 def _seasons_in(rows: DataFrame, *columns: str) -> list[int]:
     """The distinct years in these columns, a list that the calendar bounds."""
     return sorted(set().union(*rows.agg(*map(F.collect_set, columns)).first()))
@@ -104,7 +109,7 @@ class PitcherProfiles:
 
     @property
     def _profiles(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/profiles", ["pitcher"], restate_every=1)
+        return KeyedTable(self.spark, f"{self.folder}/profiles", ["pitcher"])
 
     def start(self, feed: DataFrame) -> None:
         """Write the first profiles from a feed."""
@@ -112,10 +117,12 @@ class PitcherProfiles:
 
     def refresh(self, download: DataFrame) -> None:
         """Add the download's unknown pitches to the profiles, then classify all pitchers against fresh medians."""
+        self._pitches.recover()
+        self._profiles.recover()
         last = self._pitches.latest()
         was_stopped = last > 0 and not self._profiles.has(last)
         self._fold(last)
-        unseen = unseen_pitches(conform(download, DELIVERY_TYPES), self._pitches.read())
+        unseen = unseen_pitches(_deliveries(download), self._pitches.read())
         if not (was_stopped and unseen.isEmpty()):
             self._add(last + 1, unseen)
 
@@ -128,10 +135,10 @@ class PitcherProfiles:
         self._fold(version)
 
     def _fold(self, version: int) -> None:
-        """Bring the profiles up to a version of the pitch table, unless they are there already."""
+        """Bring the profiles up to the latest version of the pitch table, unless they are there already."""
         if self._profiles.has(version):
             return
-        totals = pitcher_totals(self._pitches.changes(version))
+        totals = pitcher_totals(self._pitches.changes())
         totals = totals.withColumns({"n_new": F.col("n_pitches"), "old_style": F.lit(None).cast("string")})
         if version > 0:
             stored = self._profiles.read().select("pitcher", *TOTAL_COLUMNS, F.col("pitcher_style").alias("old_style"))

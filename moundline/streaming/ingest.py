@@ -1,9 +1,6 @@
 """Landing, combining, cleaning and watching the feed while it arrives."""
 
-import re
-from urllib.parse import urlsplit
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,11 +21,12 @@ from moundline.schema import (
     PITCH_TYPES,
     ddl,
 )
-from moundline.sources.pitch_csv import BROKEN_LINE_TYPES, broken_lines, parse_lines, sound_rows
+from moundline.sources.pitch_csv import BROKEN_LINE_TYPES
+from moundline.sources.pitch_files import PitchFiles
 from moundline.sources.scratch import materialize, temporary_folder
 from moundline.sources.tables import replace_table
-from moundline.sources.text_files import list_files, read_lines
-from moundline.streaming.job import RESTATE_EVERY, MergeJob, StreamJob
+from moundline.sources.text_files import part_location, whole_file
+from moundline.streaming.job import MergeJob, StreamJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -95,24 +93,20 @@ class ChunkCombining(MergeJob):
         return reader.load(self.chunk_folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select(F.col("_metadata.file_path").alias("location"))
+        return arrivals.select(F.col("_metadata.file_path").alias("location"), part_location().alias("part"))
 
     def merge(self, batch: DataFrame, version: int) -> None:
-        # At most ``files_per_batch`` names. A chunk in several parts is taken when its first part is.
-        arrived = {urlsplit(row.location).path for row in batch.collect()}
-        chunks = {
-            path: parts
-            for path, parts in list_files(self.spark, self.chunk_folder).items()
-            if (name := re.search(CHUNK_FILE, path))
-            and int(name[1]) in self.years
-            and urlsplit(min(parts)).path in arrived
-        }
+        # At most ``files_per_batch`` names. Parts are read with the rest of their chunk, which numbers their lines.
+        arrived = sorted({whole_file(row.location) for row in batch.collect()})
         with temporary_folder(self.spark, "parse") as scratch:
-            parsed = parse_lines(read_lines(self.spark, chunks, scratch), scratch)
-            replace_table(broken_lines(parsed), f"{self.folder}/quarantine/batch={version}")
-            rows = sound_rows(parsed).withColumn("season", season_of_file("file_path", CHUNK_FILE))
+            parsed = PitchFiles.read(self.spark, self.chunk_folder, self._is_chunk, scratch, only=arrived)
+            replace_table(parsed.broken_lines(batch), f"{self.folder}/quarantine/batch={version}")
+            rows = parsed.numbered_rows().withColumn("season", season_of_file("file_path", CHUNK_FILE))
             self.seasons.upsert(version, keep_first(rows, GAME_FIRST_KEY, FILE_ORDER), FILE_ORDER)
 
+    def _is_chunk(self, path: Column) -> Column:
+        return season_of_file(path, CHUNK_FILE).isin(list(self.years))
+
     def quarantine(self) -> DataFrame:
         """The broken lines of all chunks so far."""
         return self.spark.read.schema(ddl(BROKEN_LINE_TYPES)).parquet(f"{self.folder}/quarantine")
@@ -125,7 +119,10 @@ class ChunkCombining(MergeJob):
 
 
 class PitchCleaning(MergeJob):
-    """Keeps the cleaned seasons current. A copy with a lower ``src_order`` replaces one that came earlier."""
+    """Keeps the cleaned seasons in ``<folder>/cleaned`` current, where the batch jobs can read them.
+
+    A copy with a lower ``src_order`` replaces one that came earlier.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -146,7 +143,7 @@ class FeedHealth(MergeJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.days = self.table("days", ["received_day"], restate_every=RESTATE_EVERY)
+        self.days = self.table("days", ["received_day"], n_buckets=1)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         # One row per day, so this aggregate does fit the state store.

@@ -11,9 +11,10 @@ from moundline import rules
 from moundline.features.players import TOTAL_COLUMNS, mean_traits, pitch_contributions, weak_zone_summary, whiff_zone
 from moundline.functions import pitch
 from moundline.operators.dedupe import keep_last
+from moundline.operators.lookup import attach
 from moundline.schema import AT_BAT, MASTER_ORDER, MEASURES, PITCH_KEY
 from moundline.sources.scratch import materialize, temporary_folder
-from moundline.streaming.job import RESTATE_EVERY, PitchJob
+from moundline.streaming.job import PitchJob
 
 
 class AtBatSequences(PitchJob):
@@ -28,7 +29,7 @@ class AtBatSequences(PitchJob):
     def merge(self, batch: DataFrame, version: int) -> None:
         self.merge_pitches(batch, version)
         entry = F.struct("game_date", "pitch_number", "pitch_type", "zone", F.col("events").isNotNull().alias("ends"))
-        at_bats = self.pitches.touched(version, AT_BAT).groupBy(*AT_BAT)
+        at_bats = self.pitches.touched(AT_BAT).groupBy(*AT_BAT)
         sequences = at_bats.agg(F.count("*").alias("n_pitches"), F.sort_array(F.collect_list(entry)).alias("pitches"))
 
         last, numbers = F.element_at("pitches", -1), F.col("pitches.pitch_number")
@@ -48,14 +49,19 @@ class AtBatSequences(PitchJob):
 
 
 class BatterForm(PitchJob):
-    """Keeps each batter's weak zone, and whiff rate over the last 100 pitches in the master table's order."""
+    """Keeps each batter's weak zone, and whiff rate over the last 100 pitches in the master table's order.
+
+    A batter's row remembers twice as many pitches, so that older ones can move up when corrections
+    take recent ones away. The stored pitches are searched only for a batter who has used that reserve up.
+    """
 
     pitch_columns = ("batter", "whiff_zone")
     _RECENT = (*MASTER_ORDER, "whiff_zone")
+    _SPAN = rules.MASTER_WHIFF_RATE.span
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.batters = self.table("batters", ["batter"], restate_every=RESTATE_EVERY)
+        self.batters = self.table("batters", ["batter"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return super().prepare(feed.withColumn("whiff_zone", whiff_zone()))
@@ -66,26 +72,32 @@ class BatterForm(PitchJob):
         recent = changes.where(F.col("sign") > 0).select("batter", *self._RECENT)
         with temporary_folder(self.spark, "batters") as scratch:
             if version > 0:
-                stored = materialize(self.batters.lookup(changes, ["batter"], as_of=version - 1), scratch)
+                stored = materialize(self.batters.lookup(changes, ["batter"]), scratch)
                 counts = counts.unionByName(stored.select("batter", F.inline("tallies")))
-                remembered = stored.select("batter", F.inline("recent"))
-                recent = self._mend(recent.unionByName(remembered), remembered, changes, version, scratch)
+                recent = self._latest_known(recent, stored, changes, scratch)
             self.batters.upsert(version, self._weak_zones(counts).join(self._form(recent), "batter", "left"))
 
     def result(self) -> DataFrame:
         batters = self.batters.read().where(F.col("n_pitches") > 0)
         return batters.select("batter", "n_pitches", "last_date", "batter_rolling_whiff_rate", "batter_weak_zone")
 
-    def _mend(
-        self, recent: DataFrame, remembered: DataFrame, changes: DataFrame, version: int, scratch: str
-    ) -> DataFrame:
-        """Read again the pitches of those few batters who lost one of their last 100, as an older one may move up."""
-        lost = remembered.join(changes.where(F.col("sign") < 0), list(PITCH_KEY), "left_semi")
-        batters = materialize(lost.select("batter").distinct(), scratch)
-        if batters.isEmpty():
-            return recent
-        reread = self.pitches.lookup(batters, ["batter"], as_of=version).select(*recent.columns)
-        return recent.join(batters, "batter", "left_anti").unionByName(reread)
+    def _latest_known(self, added: DataFrame, stored: DataFrame, changes: DataFrame, scratch: str) -> DataFrame:
+        """For each changed batter an unbroken run of latest pitches: all of them, or at least a whole span."""
+        lost = changes.where(F.col("sign") < 0)
+        kept = stored.select("batter", F.inline("recent")).join(lost, list(PITCH_KEY), "left_anti")
+        # Before the oldest remembered pitch there are forgotten ones, among which an added pitch has no known place.
+        forgetful = stored.where(F.col("n_pitches") > F.size("recent"))
+        placed = attach(added, forgetful.select("batter", F.array_min("recent").alias("oldest")), ["batter"])
+        oldest = F.col("oldest").dropFields("whiff_zone")
+        in_run = placed.where(F.col("oldest").isNull() | (F.struct(*MASTER_ORDER) >= oldest)).drop("oldest")
+        known = materialize(in_run.unionByName(kept), scratch)
+
+        enough = known.groupBy("batter").count().where(F.col("count") >= self._SPAN)
+        short = materialize(forgetful.select("batter").join(enough, "batter", "left_anti"), scratch)
+        if short.isEmpty():
+            return known
+        reread = attach(self.pitches.read(), short, ["batter"], "inner").select(*known.columns)
+        return known.join(short, "batter", "left_anti").unionByName(reread)
 
     @staticmethod
     def _weak_zones(counts: DataFrame) -> DataFrame:
@@ -94,13 +106,12 @@ class BatterForm(PitchJob):
         return zones.groupBy("batter").agg(*weak_zone_summary(), tallies)
 
     def _form(self, pitches: DataFrame) -> DataFrame:
-        rule = rules.MASTER_WHIFF_RATE
-        latest = keep_last(pitches, ["batter"], MASTER_ORDER, rule.span)
-        return latest.groupBy("batter").agg(
-            F.max("game_date").alias("last_date"),
-            pitch.rate(rule, F.count("whiff_zone"), F.count("*")).alias("batter_rolling_whiff_rate"),
-            F.collect_list(F.struct(*self._RECENT)).alias("recent"),
-        )
+        latest = keep_last(pitches, ["batter"], MASTER_ORDER, 2 * self._SPAN)
+        newest_first = F.sort_array(F.collect_list(F.struct(*self._RECENT)), asc=False)
+        batters = latest.groupBy("batter").agg(F.max("game_date").alias("last_date"), newest_first.alias("recent"))
+        in_span = F.slice("recent.whiff_zone", 1, self._SPAN)
+        rate = pitch.rate(rules.MASTER_WHIFF_RATE, F.size(F.array_compact(in_span)), F.size(in_span))
+        return batters.withColumn("batter_rolling_whiff_rate", rate)
 
 
 class LivePitcherProfiles(PitchJob):
@@ -110,7 +121,7 @@ class LivePitcherProfiles(PitchJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.pitchers = self.table("pitchers", ["pitcher"], restate_every=RESTATE_EVERY)
+        self.pitchers = self.table("pitchers", ["pitcher"])
 
     def merge(self, batch: DataFrame, version: int) -> None:
         changes = self.merge_pitches(batch, version).dropna(subset=["pitcher"])
@@ -119,7 +130,7 @@ class LivePitcherProfiles(PitchJob):
         signed = ((F.col("sign") * value).alias(name) for name, value in pitch_contributions().items())
         amounts = changes.select("pitcher", "pitch_type", magnitude, *signed)
         if version > 0:
-            stored = self.pitchers.lookup(changes, ["pitcher"], as_of=version - 1)
+            stored = self.pitchers.lookup(changes, ["pitcher"])
             amounts = amounts.unionByName(stored.select("pitcher", F.inline("tallies")))
 
         sums = [F.sum(name).alias(name) for name in TOTAL_COLUMNS]

@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from moundline.operators.lookup import matching
 from moundline.sources import files, scratch
 from moundline.sources.keyed_table import KeyedTable
 from moundline.sources.season_table import SeasonTable
-from tests.builders import Stopped, data_files, values
+from tests.builders import Stopped, data_files, stop, values
 
 
 def _contents(rows) -> list[tuple]:
@@ -49,9 +50,8 @@ def test_a_rewrite_that_lost_its_season_is_recovered_once(spark, seasons, monkey
     assert _contents(seasons.read([2024])) == [(2024, 5)]
 
 
-@pytest.mark.parametrize("restate_every", [1000, 2])
-def test_upserts_follow_a_dictionary(spark, tmp_path, restate_every):
-    table = KeyedTable(spark, str(tmp_path), ["key"], restate_every=restate_every)
+def test_upserts_follow_a_dictionary_and_leave_only_the_current_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], n_buckets=2)
     expected: dict[int, int] = {}
     for version, batch in enumerate([{}, {1: 5, 2: 5}, {1: 3, 2: 7, 3: 1}, {1: 2, 3: 1}, {}]):
         table.upsert(version, spark.createDataFrame(list(batch.items()), "key int, rank int"), precedence=["rank"])
@@ -59,19 +59,35 @@ def test_upserts_follow_a_dictionary(spark, tmp_path, restate_every):
         changes = [(*row, 1) for row in winners.items()] + [(k, expected[k], -1) for k in winners if k in expected]
         expected |= winners
         assert _contents(table.read()) == sorted(expected.items())
-        assert _contents(table.changes(version)) == sorted(changes)
-    assert _contents(table.read(as_of=1)) == [(1, 5), (2, 5)]
+        assert _contents(table.changes()) == sorted(changes)
+    assert _contents(spark.read.parquet(str(tmp_path)).drop("bucket")) == sorted(expected.items())
 
 
-def test_a_version_counts_once_and_only_when_committed(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
+def test_a_small_batch_reads_and_replaces_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id", "season"], partition_by=["season"], n_buckets=4)
+    rows = spark.range(100).selectExpr("id", "int(2023 + id % 2) AS season", "'old' AS text")
+    table.upsert(0, rows)
+    before = data_files(tmp_path)
+    (own,) = (path for path in before if 7 in pq.read_table(path)["id"].to_pylist())
+    for other in before - {own}:
+        other.write_text("Made unreadable for the test")
+
+    table.upsert(1, rows.where("id = 7").withColumn("text", F.lit("new")))
+    assert _contents(table.touched(["id"])) == [(7, 2024, "new")]
+    assert before - data_files(tmp_path) == {own} and len(before) == 8 and len(data_files(own.parent)) == 1
+
+
+def test_an_upsert_that_lost_its_bucket_is_finished_and_counts_once(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ["key"], n_buckets=1)
     table.upsert(0, spark.sql("SELECT 1 AS key, 'first' AS text"))
     table.upsert(0, spark.sql("SELECT 1 AS key, 'replayed' AS text"))
-    table.upsert(1, spark.sql("SELECT 2 AS key, 'half-written' AS text"))
-    (tmp_path / "_commits" / "1").unlink()
-    assert _contents(table.read()) == [(1, "first")]
-    table.upsert(1, spark.sql("SELECT 1 AS key, 'second' AS text"))
-    assert _contents(table.read()) == [(1, "second")]
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(KeyedTable, "_apply", stop)
+        table.upsert(1, spark.sql("SELECT 2 AS key, 'second' AS text"))
+    data_files(tmp_path / "bucket=0").pop().unlink()
+
+    table.upsert(1, spark.sql("SELECT 2 AS key, 'replayed' AS text"))
+    assert _contents(table.read()) == [(1, "first"), (2, "second")]
     with pytest.raises(ValueError, match="before version 2"):
         table.upsert(3, table.read())
 

@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from moundline.queries import streams_sql
+from moundline.plans.seasons import write_season_features
+from moundline.queries import features_sql, streams_sql
 from moundline.schema import FORECAST_TYPES
 from moundline.sources import files
 from moundline.streaming.ingest import ChunkCombining, FeedHealth, PitchCleaning, WindowLanding
@@ -22,7 +23,7 @@ def _stop_before_commit(monkeypatch, job, streams, table: str, version: int = 1)
     write_text = files.write_text
 
     def write_unless_marker(spark, path, text=""):
-        if path.endswith(f"/{table}/_commits/{version}"):
+        if f"/{table}/" in path and path.endswith(f"/_APPLIED_{version}"):
             raise Stopped
         write_text(spark, path, text)
 
@@ -58,6 +59,13 @@ def test_feed_job_resumes(spark, odd_dir, tmp_path, monkeypatch, job_type, table
     assert_same_rows(job_type(spark, str(folder)).catch_up(feed), run_sql(odd_dir, sql))
 
 
+def test_the_batch_jobs_can_build_on_streamed_seasons(spark, odd_dir, tmp_path):
+    feed = read_stream(spark, in_batches(odd_dir, "pitch_feed", tmp_path, 3), files_per_batch=1)
+    PitchCleaning(spark, str(tmp_path / "job")).catch_up(feed)
+    features = write_season_features(spark, str(tmp_path / "job" / "cleaned"), str(tmp_path / "features"))
+    assert_same_rows(features, run_sql(odd_dir, features_sql.SEASON_FEATURES))
+
+
 def test_landing_appends_each_row_once(spark, odd_dir, tmp_path):
     feed = read_stream(spark, in_batches(odd_dir, "pitch_feed", tmp_path, 3), files_per_batch=1)
     job = WindowLanding(spark, str(tmp_path / "job"))
@@ -101,9 +109,11 @@ def test_a_displaced_copy_leaves_no_trace_in_a_profile(spark, tmp_path):
     assert values(profiles, "n_pitches", "pitcher_avg_velo", "repertoire", by="pitcher") == [(4, 90.1, "FF")]
 
 
-def test_an_older_pitch_moves_up_when_a_batter_loses_a_recent_one(spark, tmp_path):
-    first = [{"description": "swinging_strike", "zone": 3}, *[{}] * 100]
-    correction = [{"pitch_number": 50, "game_date": "2024-04-30", "batter": 11}]
-    form = _merge_all(spark, BatterForm(spark, str(tmp_path)), [first, correction])
+@pytest.mark.parametrize("n_lost", [1, 150], ids=["within_reserve", "beyond_reserve"])
+def test_older_pitches_move_up_when_a_batter_loses_recent_ones(spark, tmp_path, n_lost):
+    first = [*[{}] * 150, {"description": "swinging_strike", "zone": 3}, *[{}] * (99 + n_lost)]
+    corrections = [{"pitch_number": 200 + n, "game_date": "2024-04-30", "batter": None} for n in range(n_lost)]
+    long_ago = [{"game_pk": 2, "game_date": "2020-05-01", "description": "swinging_strike", "zone": 3}] * 60
+    form = _merge_all(spark, BatterForm(spark, str(tmp_path)), [first, corrections + long_ago])
     columns = ("batter", "n_pitches", "batter_rolling_whiff_rate", "batter_weak_zone")
-    assert values(form, *columns, by="batter") == [(10, 100, 0.01, 3), (11, 1, 0.25, 14)]
+    assert values(form, *columns, by="batter") == [(10, 310, 0.01, 3)]
