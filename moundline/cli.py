@@ -8,10 +8,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moundline.features.master import MasterSettings
 from moundline.functions.calendar import FIRST_YEAR, LAST_YEAR
 from moundline.models.settings import DEFAULT_SETTINGS, BoostingSettings
 from moundline.operators.columns import SchemaError
-from moundline.plans import ingest, master, refresh, seasons, training, validation
+from moundline.plans import game_plans, ingest, master, refresh, seasons, training, validation
+from moundline.rules import SIDE_CODES
 from moundline.schema import FORECAST_TYPES, LABELS
 from moundline.session import get_session
 from moundline.sources.tables import read_deliveries
@@ -29,6 +31,34 @@ _FEED_STREAMS = {
     "pitchers": LivePitcherProfiles,
 }
 
+# The model settings that can be given as options.
+_MODEL_SETTINGS = {
+    "learning_rate": "share of each tree's full step that is taken",
+    "max_rounds": "limit on boosting rounds",
+    "max_leaves": "limit on a tree's leaves",
+    "max_depth": "limit on a tree's depth",
+    "min_leaf_rows": "fewest drawn training rows in a leaf",
+    "row_share": "share of the training rows drawn for each tree",
+    "feature_share": "share of the features drawn for each tree",
+    "patience": "stop after so many rounds without a lower held-out loss",
+    "trees_per_stage": "trees whose splits are chosen side by side",
+    "step_per_tree": "rounds that together step no further than this share a tree",
+}
+_MODEL_OPTIONS = {
+    f"--{name.replace('_', '-')}": {
+        "type": type(getattr(BoostingSettings, name)),
+        "help": f"{purpose} ({', '.join(f'{label}: {getattr(DEFAULT_SETTINGS[label], name)}' for label in LABELS)})",
+    }
+    for name, purpose in _MODEL_SETTINGS.items()
+}
+_MASTER_OPTIONS = ("--whiff-window", "--side-codes")
+
+
+def _side_code(text: str) -> tuple[str, int]:
+    spelling, code = text.rsplit("=", 1)
+    return spelling, int(code)
+
+
 _ARGUMENTS = {
     "feed": {"help": "Parquet table of deliveries"},
     "download": {"help": "Parquet table of a later download"},
@@ -40,6 +70,8 @@ _ARGUMENTS = {
     "features": {"help": "folder of the season feature table"},
     "master": {"help": "the master Parquet table"},
     "model": {"help": "folder of a saved model"},
+    "type_model": {"help": "folder of a saved pitch-type model"},
+    "zone_model": {"help": "folder of a saved zone model"},
     "quarantine": {"help": "where rejected rows go"},
     "output": {"help": "Parquet table to write"},
     "folder": {"help": "folder for everything that the job writes; run again with it to resume"},
@@ -50,7 +82,19 @@ _ARGUMENTS = {
     "--last-year": {"type": int, "default": LAST_YEAR},
     "--windows-per-commit": {"type": int, "help": "keep progress after every so many windows"},
     "--label": {"choices": LABELS, "default": "zone", "help": "what the model predicts"},
-    "--max-rounds": {"type": int, "help": "lower the limit on boosting rounds"},
+    **_MODEL_OPTIONS,
+    "--whiff-window": {
+        "type": int,
+        "default": MasterSettings.whiff_window,
+        "help": "pitches that a batter's whiff rate covers (%(default)s)",
+    },
+    "--side-codes": {
+        "type": _side_code,
+        "nargs": "+",
+        "default": list(SIDE_CODES.items()),
+        "metavar": "TEXT=CODE",
+        "help": "codes of sides, arms and inning halves; other spellings become null (R=0 L=1 top=0 bot=1)",
+    },
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
 }
 
@@ -68,8 +112,13 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-def _settings(label: str, max_rounds: int | None) -> BoostingSettings:
-    return replace(DEFAULT_SETTINGS[label], max_rounds=max_rounds) if max_rounds else DEFAULT_SETTINGS[label]
+def _model_settings(label: str, args: Namespace) -> BoostingSettings:
+    given = {name: value for name in _MODEL_SETTINGS if (value := getattr(args, name)) is not None}
+    return replace(DEFAULT_SETTINGS[label], **given)
+
+
+def _master_settings(args: Namespace) -> MasterSettings:
+    return MasterSettings(args.whiff_window, dict(args.side_codes))
 
 
 def _follow(job: StreamJob, args: Namespace, *streams: DataFrame) -> DataFrame:
@@ -97,10 +146,10 @@ def combine(spark: SparkSession, args: Namespace) -> None:
     seasons.combine_chunks(spark, args.chunks, args.season_files, args.quarantine, args.first_year, args.last_year)
 
 
-@_command("season_files", "cleaned", "quarantine")
+@_command("season_files", "cleaned", "quarantine", "--side-codes")
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Turn season CSV files into cleaned Parquet seasons."""
-    seasons.clean_season_files(spark, args.season_files, args.cleaned, args.quarantine)
+    seasons.clean_season_files(spark, args.season_files, args.cleaned, args.quarantine, dict(args.side_codes))
 
 
 @_command("cleaned", "features", "--seasons")
@@ -115,23 +164,31 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return seasons.report_season(spark, args.features, args.season)
 
 
-@_command("feed", "folder", "--first-year", "--last-year")
+@_command("feed", "folder", "--first-year", "--last-year", "--side-codes")
 def season_path(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land, combine, clean, add features and summarize, in one restartable job."""
     feed = read_deliveries(spark, args.feed)
-    return seasons.run_season_path(feed, args.folder, args.first_year, args.last_year).orderBy("season")
+    summary = seasons.run_season_path(feed, args.folder, args.first_year, args.last_year, dict(args.side_codes))
+    return summary.orderBy("season")
 
 
-@_command("feed", "master")
+@_command("feed", "master", *_MASTER_OPTIONS)
 def build_master(spark: SparkSession, args: Namespace) -> None:
     """Build the master table from a feed."""
-    master.write_master(read_deliveries(spark, args.feed), args.master)
+    master.write_master(read_deliveries(spark, args.feed), args.master, settings=_master_settings(args))
 
 
-@_command("season_files", "master", "quarantine")
+@_command("season_files", "master", "quarantine", *_MASTER_OPTIONS)
 def build_master_from_files(spark: SparkSession, args: Namespace) -> None:
     """Build the master table from season CSV files."""
-    master.write_master_from_files(spark, args.season_files, args.master, args.quarantine)
+    master.write_master_from_files(spark, args.season_files, args.master, args.quarantine, _master_settings(args))
+
+
+@_command("download", "master", *_MASTER_OPTIONS)
+def refresh_master(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a later download into the master table. Give the options that the table was built with."""
+    origins = master.refresh_master(spark.read.parquet(args.download), args.master, _master_settings(args))
+    return origins.groupBy("origin").count()
 
 
 @_command("feed", "output")
@@ -140,17 +197,17 @@ def build_leak_free(spark: SparkSession, args: Namespace) -> None:
     master.write_leak_free_features(read_deliveries(spark, args.feed), args.output)
 
 
-@_command("master", "model", "--label", "--max-rounds")
+@_command("master", "model", "--label", *_MODEL_OPTIONS)
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and save a model."""
-    settings = _settings(args.label, args.max_rounds)
+    settings = _model_settings(args.label, args)
     training.train_model(spark.read.parquet(args.master), args.label, args.model, settings)
 
 
-@_command("master", "model", "--label", "--max-rounds")
+@_command("master", "model", "--label", *_MODEL_OPTIONS)
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare tree sizes and learning rates, and save the best model."""
-    settings = _settings(args.label, args.max_rounds)
+    settings = _model_settings(args.label, args)
     return training.tune_model(spark.read.parquet(args.master), args.label, args.model, settings)
 
 
@@ -167,10 +224,16 @@ def score(spark: SparkSession, args: Namespace) -> None:
     training.score_download(args.model, spark.read.parquet(args.master), download, args.output)
 
 
-@_command("season_files", "folder", "--max-rounds")
+@_command("master", "type_model", "zone_model", "output")
+def plan_games(spark: SparkSession, args: Namespace) -> None:
+    """Write the likeliest type and zone for every pitcher, batter faced and count."""
+    game_plans.write_game_plans(args.type_model, args.zone_model, spark.read.parquet(args.master), args.output)
+
+
+@_command("season_files", "folder", *_MODEL_OPTIONS)
 def master_path(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the master table, then train and evaluate both models, in one restartable job."""
-    settings = {label: _settings(label, args.max_rounds) for label in LABELS}
+    settings = {label: _model_settings(label, args) for label in LABELS}
     return training.run_master_path(spark, args.season_files, args.folder, settings)
 
 

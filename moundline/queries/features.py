@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from moundline.features import season, serving
 from moundline.features.cleaning import unseen_pitches
+from moundline.features.master import ADJUSTABLE_COLUMNS, MasterSettings
 from moundline.plans import master, refresh, seasons
 from moundline.queries import workspace
-from moundline.schema import LABELS, SEASON_FEATURE_TYPES, SEASON_KEY
+from moundline.reports import drift
+from moundline.rules import SIDE_CODES
+from moundline.schema import LABELS, PITCH_KEY, SEASON_FEATURE_TYPES, SEASON_KEY
 from moundline.sources import tables
 from moundline.sources.scratch import materialize, new_folder
 
+# A shorter memory for whiffs, and codes for the games that capitalize the half of the inning.
+REVISED_SETTINGS = MasterSettings(whiff_window=50, side_codes=SIDE_CODES | {"Top": 0, "Bot": 1})
+
 
 def clean_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the season CSV files into Parquet seasons, and return those."""
@@ -42,6 +48,23 @@ def master_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.write_master(tables.read_feed(spark, data_dir), f"{new_folder(spark, 'master')}/master")
 
 
+def refresh_master_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the later download into the stored master table, and return that with each pitch's origin."""
+    path = f"{new_folder(spark, 'master')}/master"
+    master.write_master(tables.read_feed(spark, data_dir), path)
+    origins = master.refresh_master(tables.read_table(spark, data_dir, tables.UPDATES), path)
+    refreshed = spark.read.parquet(path)
+    marked = refreshed.join(origins, list(PITCH_KEY), "left").fillna({"origin": "kept"})
+    return marked.select(*refreshed.columns, "origin")
+
+
+def master_settings_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the stored master table under ``REVISED_SETTINGS``, and list every value that changes."""
+    feed, path = tables.read_feed(spark, data_dir), f"{new_folder(spark, 'master')}/master"
+    before = materialize(master.write_master(feed, path).select(*PITCH_KEY, *ADJUSTABLE_COLUMNS))
+    return drift.changed_values(before, master.write_master(feed, path, settings=REVISED_SETTINGS), ADJUSTABLE_COLUMNS)
+
+
 def master_from_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the master table from the season CSV files, and return it."""
     files, folder = workspace.restored_files(spark, data_dir, tables.SEASON_LINES), new_folder(spark, "master")
@@ -60,6 +83,15 @@ def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 18 model features of the later download's new pitches."""
+    return _new_pitch_features(workspace.stored_master(spark, data_dir), data_dir)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature of the later download's new pitches has moved from the master table."""
     stored = workspace.stored_master(spark, data_dir)
-    new_pitches = materialize(unseen_pitches(tables.read_updates(spark, data_dir), stored))
+    return drift.feature_drift(stored, materialize(_new_pitch_features(stored, data_dir)))
+
+
+def _new_pitch_features(stored: DataFrame, data_dir: str) -> DataFrame:
+    new_pitches = materialize(unseen_pitches(tables.read_updates(stored.sparkSession, data_dir), stored))
     return serving.serving_features(new_pitches, stored, serving.PlayerFeatures.from_master(stored)).drop(*LABELS)

@@ -79,3 +79,52 @@ SELECT {KEY}, {shared.FEATURES} FROM (
         coalesce(weak, 14) AS batter_weak_zone, coalesce(whiffs, 0.25) AS batter_rolling_whiff_rate,
         home_score - away_score AS score_diff, coalesce(inning >= 7, false)::INT AS is_late_inning
     FROM fresh JOIN sequences USING ({KEY}) LEFT JOIN pitchers USING (pitcher) LEFT JOIN batters USING (batter))"""
+
+_LATEST_UPDATES = f"""
+SELECT * EXCLUDE (pitch_name, events) FROM ({shared.encoded(UPDATES)}) WHERE {shared.IS_LABELLED}
+QUALIFY src_order = max(src_order) OVER (PARTITION BY {KEY})"""
+
+REFRESHED_MASTER = f"""
+WITH stored AS ({PITCHES}), latest AS ({_LATEST_UPDATES}),
+merged AS (
+    SELECT *, 'kept' AS origin FROM stored ANTI JOIN latest USING ({KEY})
+    UNION ALL BY NAME
+    SELECT latest.*, pitch_name, events, if(stored.src_order IS NULL, 'added', 'replaced') AS origin
+    FROM latest LEFT JOIN stored USING ({KEY}))
+SELECT rebuilt.*, origin FROM ({shared.master("FROM merged")}) AS rebuilt JOIN merged USING ({KEY})"""
+
+_SIDES = ("stand", "p_throws", "inning_topbot")
+_RESPELLED_SIDES = ", ".join(f"if({side} IN ('Top', 'Bot'), lower({side}), {side}) AS {side}" for side in _SIDES)
+_RESPELLED_FEED = f"SELECT * REPLACE ({_RESPELLED_SIDES}) FROM ({shared.FEED})"
+_REVISED_MASTER = shared.master(shared.unique_pitches(_RESPELLED_FEED), whiff_window=50)
+_OLD_AND_NEW_VALUES = " UNION ALL ".join(
+    f"""SELECT {KEY}, '{name}' AS column_name, original.{name}::DOUBLE AS old_value, revised.{name}::DOUBLE AS new_value
+    FROM original JOIN revised USING ({KEY})"""
+    for name in (*_SIDES, "batter_rolling_whiff_rate")
+)
+
+VALUES_CHANGED_BY_SETTINGS = f"""
+WITH original AS MATERIALIZED ({shared.MASTER}), revised AS MATERIALIZED ({_REVISED_MASTER})
+FROM ({_OLD_AND_NEW_VALUES}) WHERE (old_value IS NULL) <> (new_value IS NULL) OR abs(old_value - new_value) > 1e-9"""
+
+_FEATURE_NAMES = shared.FEATURES.replace(",", " ").split()
+_FEATURE_BINS = ", ".join(
+    f"floor(20 * {name} + 1e-9)::VARCHAR" if name.endswith(("rate", "usage")) else f"{name}::VARCHAR"
+    for name in _FEATURE_NAMES
+)
+
+FEATURE_DRIFT = f"""
+WITH sides AS (
+    SELECT false AS is_new, {shared.FEATURES} FROM ({shared.MASTER})
+    UNION ALL SELECT true, {shared.FEATURES} FROM ({SERVING_FEATURES})),
+counted AS (
+    SELECT feature, bin, count(*) FILTER (NOT is_new) AS n_old, count(*) FILTER (is_new) AS n_new
+    FROM (SELECT is_new, unnest({_FEATURE_NAMES}) AS feature, unnest([{_FEATURE_BINS}]) AS bin FROM sides)
+    GROUP BY ALL),
+shares AS (
+    SELECT *, n_old / nullif(sum(n_old) OVER own, 0) AS of_old, n_new / nullif(sum(n_new) OVER own, 0) AS of_new
+    FROM counted WINDOW own AS (PARTITION BY feature))
+SELECT feature, count(*) AS n_bins, sum(of_old * (bin IS NULL)::INT) AS stored_null_share,
+    sum(of_new * (bin IS NULL)::INT) AS new_null_share, sum(of_new * (n_old = 0)::INT) AS unseen_share,
+    sum(abs(of_old - of_new)) / 2 AS distance
+FROM shares GROUP BY feature"""

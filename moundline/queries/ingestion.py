@@ -11,7 +11,7 @@ from moundline.reports import landing
 from moundline.schema import FILE_ORDER, PITCH_COLUMNS, PITCH_KEY, PITCH_TYPES, RAW_SEASON_TYPES, TIME_ORDER
 from moundline.sources import tables
 from moundline.sources.pitch_csv import read_csv_files
-from moundline.sources.scratch import new_folder
+from moundline.sources.scratch import materialize, new_folder
 
 
 def _chunk_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def combine_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the CSV chunks into sorted season files, and return their rows with each one's place."""
     chunks, folder = workspace.restored_files(spark, data_dir, tables.CHUNK_LINES), new_folder(spark, "seasons")
     run = seasons.combine_chunks(spark, chunks, f"{folder}/seasons", f"{folder}/quarantine")
-    rows = seasons.read_season_files(spark, f"{folder}/seasons", run.rows)
+    rows = materialize(seasons.read_season_files(spark, f"{folder}/seasons", run.rows))
     numbered = OrderedGroups.of(rows, ["season"], TIME_ORDER).numbered("row_no").rows
     return numbered.select("season", "row_no", *PITCH_COLUMNS)
 

@@ -1,10 +1,7 @@
-"""Encoding, splitting, training and evaluating.
-
-The training queries are short trial runs: they keep the models' settings but for the limit on
-rounds. The jobs in ``plans.training`` default to the full limits.
-"""
+"""Encoding, splitting, training and evaluating. Every model is trained until early stopping ends it."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,30 +9,28 @@ from moundline import rules
 from moundline.features import master, serving
 from moundline.models import evaluation
 from moundline.models.classifier import PitchClassifier
-from moundline.models.settings import DEFAULT_SETTINGS, BoostingSettings
+from moundline.models.settings import ZONE_SETTINGS, BoostingSettings
 from moundline.models.training_set import add_split, balanced_weights
 from moundline.operators.sampling import sample_exact
 from moundline.operators.vocabulary import build_vocabulary
-from moundline.plans import training
+from moundline.plans import game_plans, training
 from moundline.queries import workspace
 from moundline.schema import PITCH_KEY
+from moundline.session import side_by_side
 from moundline.sources import tables
 from moundline.sources.scratch import materialize, new_folder
 
-TRIAL_ROUNDS = 12
-TRIAL_SETTINGS = {label: replace(settings, max_rounds=TRIAL_ROUNDS) for label, settings in DEFAULT_SETTINGS.items()}
-
 
-def trial_model(stored: DataFrame, label: str, settings: BoostingSettings | None = None) -> str:
+def saved_model(stored: DataFrame, label: str, settings: BoostingSettings | None = None) -> str:
     """Train a model on a stored master table, and return the folder that it is saved in."""
     path = new_folder(stored.sparkSession, "model")
-    training.train_model(stored, label, path, settings or TRIAL_SETTINGS[label])
+    training.train_model(stored, label, path, settings)
     return path
 
 
 def _train_and_score(spark: SparkSession, data_dir: str, label: str, prediction: str) -> DataFrame:
     stored = workspace.stored_master(spark, data_dir)
-    scored = PitchClassifier.load(spark, trial_model(stored, label)).predict(add_split(stored), prediction)
+    scored = PitchClassifier.load(spark, saved_model(stored, label)).predict(add_split(stored), prediction)
     return scored.select(*PITCH_KEY, label, "is_test", prediction, "probabilities")
 
 
@@ -79,6 +74,12 @@ def train_zone_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_score(spark, data_dir, "zone", "predicted_zone")
 
 
+def full_zone_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the zone model strictly one tree after the other, and account for every round."""
+    stored, one_by_one = workspace.stored_master(spark, data_dir), replace(ZONE_SETTINGS, trees_per_stage=1)
+    return training.train_model(stored, "zone", new_folder(spark, "model"), one_by_one)
+
+
 def train_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the class-balanced type model, and score every pitch with the reloaded model."""
     return _train_and_score(spark, data_dir, "pitch_type", "predicted_type")
@@ -87,39 +88,46 @@ def train_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved type model's hits on the evaluation sample, within each pitcher's repertoire."""
     stored = workspace.stored_master(spark, data_dir)
-    return training.evaluate_model(trial_model(stored, "pitch_type"), stored, "pitch_type")
+    return training.evaluate_model(saved_model(stored, "pitch_type"), stored, "pitch_type")
 
 
 def season_files_to_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole master path from the season CSV files, and return one row of figures per model."""
     files = workspace.restored_files(spark, data_dir, tables.SEASON_LINES)
-    return training.run_master_path(spark, files, new_folder(spark, "master-path"), TRIAL_SETTINGS)
+    return training.run_master_path(spark, files, new_folder(spark, "master-path"))
 
 
 def zone_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone model's training and held-out loss after each boosting round."""
-    path = trial_model(workspace.stored_master(spark, data_dir), "zone")
+    path = saved_model(workspace.stored_master(spark, data_dir), "zone")
     return training.loss_curve(spark, PitchClassifier.load(spark, path))
 
 
 def score_new_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the saved zone model's predictions for the later download's new pitches, and return them."""
     stored, path = workspace.stored_master(spark, data_dir), f"{new_folder(spark, 'scores')}/predictions"
-    return training.score_download(trial_model(stored, "zone"), stored, tables.read_updates(spark, data_dir), path)
+    return training.score_download(saved_model(stored, "zone"), stored, tables.read_updates(spark, data_dir), path)
 
 
 def latest_season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone predictions for the latest season from a model that knows only the earlier ones."""
-    return training.backtest_latest_season(tables.read_feed(spark, data_dir), TRIAL_SETTINGS["zone"])
+    return training.backtest_latest_season(tables.read_feed(spark, data_dir))
 
 
 def tune_zone_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare two tree sizes and two learning rates, and save the best zone model."""
     stored = workspace.stored_master(spark, data_dir)
-    return training.tune_model(stored, "zone", new_folder(spark, "model"), TRIAL_SETTINGS["zone"])
+    return training.tune_model(stored, "zone", new_folder(spark, "model"))
 
 
 def zone_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 18 features, ranked by how much the zone model's held-out loss rises when each is shuffled."""
     stored = workspace.stored_master(spark, data_dir)
-    return evaluation.feature_importance(PitchClassifier.load(spark, trial_model(stored, "zone")), stored)
+    return evaluation.feature_importance(PitchClassifier.load(spark, saved_model(stored, "zone")), stored)
+
+
+def matchup_game_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the likeliest type and zone for every pitcher, batter faced and count, and return them."""
+    stored = workspace.stored_master(spark, data_dir)
+    paths = side_by_side(spark, *(partial(saved_model, stored, label) for label in ("pitch_type", "zone")))
+    return game_plans.write_game_plans(*paths, stored, f"{new_folder(spark, 'plans')}/plans")

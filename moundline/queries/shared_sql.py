@@ -118,7 +118,7 @@ def weak_zones(pitches: str) -> str:
     FROM seen LEFT JOIN weakest USING (batter) GROUP BY ALL"""
 
 
-def master(pitches: str) -> str:
+def master(pitches: str, whiff_window: int = 100) -> str:
     """The master table of unique pitches."""
     return f"""
     WITH kept AS ({pitches}), profiles AS ({styles("FROM kept")}), batters AS ({weak_zones("FROM kept")})
@@ -135,7 +135,7 @@ def master(pitches: str) -> str:
              ELSE 0.35 END AS pitcher_ff_usage
     FROM kept LEFT JOIN profiles USING (pitcher) LEFT JOIN batters USING (batter)
     WINDOW at_bat AS (PARTITION BY game_pk, at_bat_number ORDER BY {BY_MASTER_ORDER}),
-        batting AS (PARTITION BY batter ORDER BY {BY_MASTER_ORDER} ROWS 99 PRECEDING),
+        batting AS (PARTITION BY batter ORDER BY {BY_MASTER_ORDER} ROWS {whiff_window - 1} PRECEDING),
         pitching AS (PARTITION BY pitcher ORDER BY {BY_MASTER_ORDER} ROWS UNBOUNDED PRECEDING)"""
 
 

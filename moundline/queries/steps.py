@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,18 +11,17 @@ from moundline.features import cleaning, history, master, players, season, windo
 from moundline.functions import calendar, pitch, probabilities
 from moundline.functions.common import exact_ratio, percent_text
 from moundline.models.classifier import PitchClassifier
-from moundline.models.encoding import collect_categories
-from moundline.models.evaluation import allowed_classes
+from moundline.models.settings import ZONE_SETTINGS
 from moundline.models.training_set import TrainingSet
 from moundline.operators import columns, sampling, vocabulary
 from moundline.operators.dedupe import keep_first
 from moundline.operators.lookup import attach
 from moundline.operators.ordered import OrderedGroups
 from moundline.plans import ingest, seasons, training
-from moundline.plans.master import source_files
+from moundline.plans.master import is_source_file
 from moundline.queries import workspace
 from moundline.queries.forecasts import masked_accuracy
-from moundline.queries.models import TRIAL_SETTINGS, trial_model
+from moundline.queries.models import saved_model
 from moundline.reports import forecasts, quality
 from moundline.schema import (
     BASES,
@@ -37,7 +35,8 @@ from moundline.schema import (
     SIDES,
     TIME_ORDER,
 )
-from moundline.sources import pitch_csv, tables, text_files
+from moundline.sources import pitch_csv, tables
+from moundline.sources.pitch_files import PitchFiles
 from moundline.sources.scratch import materialize, new_folder
 from moundline.sources.tables import read_feed
 
@@ -46,15 +45,14 @@ from moundline.sources.tables import read_feed
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound rows of every CSV file in the chunk folder."""
-    listing = text_files.list_files(spark, workspace.restored_files(spark, data_dir, tables.CHUNK_LINES))
-    lines = text_files.read_lines(spark, {path: parts for path, parts in listing.items() if path.endswith(".csv")})
-    return pitch_csv.sound_rows(pitch_csv.parse_lines(lines))
+    folder = workspace.restored_files(spark, data_dir, tables.CHUNK_LINES)
+    return PitchFiles.read(spark, folder, lambda path: path.endswith(".csv")).numbered_rows()
 
 
 def scan_excluding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound rows of the season folder's CSV files, leaving out derived exports."""
-    sources = source_files(spark, workspace.restored_files(spark, data_dir, tables.SEASON_LINES))
-    return pitch_csv.sound_rows(pitch_csv.parse_lines(text_files.read_lines(spark, sources)))
+    folder = workspace.restored_files(spark, data_dir, tables.SEASON_LINES)
+    return PitchFiles.read(spark, folder, is_source_file).numbered_rows()
 
 
 def season_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +70,7 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed as one sorted CSV file per season, and read it back."""
     feed, folder = cleaning.with_season(read_feed(spark, data_dir)), new_folder(spark, "csv")
-    years = collect_categories(feed, ["season"])["season"]
+    years = feed.agg(F.collect_set("season")).first()[0]
     return seasons.read_season_files(spark, folder, seasons.write_season_files(feed, folder, years))
 
 
@@ -336,9 +334,9 @@ def join_weak_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def pitcher_repertoire(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class codes that each pitcher throws, joined by commas."""
     thrown = materialize(workspace.pitches(spark, data_dir).select("pitcher", "pitch_type").distinct())
-    allowed = allowed_classes(thrown, "pitch_type", list(collect_categories(thrown, ["pitch_type"])["pitch_type"]))
-    codes = F.array_join(F.col("allowed").cast("array<string>"), ",").alias("class_codes")
-    return allowed.dropna(subset=["pitcher"]).select("pitcher", codes)
+    coded = vocabulary.encode(thrown, vocabulary.build_vocabulary(thrown, ["pitch_type"]), {"pitch_type": "code"})
+    codes = F.array_join(F.sort_array(F.collect_list("code")).cast("array<string>"), ",")
+    return coded.dropna(subset=["pitcher"]).groupBy("pitcher").agg(codes.alias("class_codes"))
 
 
 # Report figures
@@ -427,22 +425,21 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vectors that the zone model's trees are grown on, with each row's class code and split."""
-    data = TrainingSet.prepare(workspace.stored_master(spark, data_dir), "zone")
-    return data.rows.withColumn("features", vector_to_array(F.col("features"), "float32"))
+    """Each pitch's named slots, which the zone model's trees are grown on, with its class code and split."""
+    return TrainingSet.prepare(workspace.stored_master(spark, data_dir), "zone").named_slots()
 
 
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loss curve of a zone model that takes full steps and stops two rounds after its best."""
-    hasty = replace(TRIAL_SETTINGS["zone"], learning_rate=1.0, patience=2)
-    path = trial_model(workspace.stored_master(spark, data_dir), "zone", hasty)
+    """The loss curve of a zone model whose large steps soon overfit, so that it stops 50 rounds after an early best."""
+    hasty = replace(ZONE_SETTINGS, learning_rate=0.5)
+    path = saved_model(workspace.stored_master(spark, data_dir), "zone", hasty)
     return training.loss_curve(spark, PitchClassifier.load(spark, path))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pitch's zone from a fresh model, and whether saving and loading it leaves every probability the same."""
     stored, path = workspace.stored_master(spark, data_dir), new_folder(spark, "model")
-    model = PitchClassifier.fit(TrainingSet.prepare(stored, "zone"), TRIAL_SETTINGS["zone"])
+    model = PitchClassifier.fit(TrainingSet.prepare(stored, "zone"), ZONE_SETTINGS)
     model.save(path)
     fresh = model.predict(stored, "predicted_zone").withColumnRenamed("probabilities", "fresh")
     both = PitchClassifier.load(spark, path).predict(fresh)
@@ -452,4 +449,4 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved zone model's probabilities for every pitch."""
     stored = workspace.stored_master(spark, data_dir)
-    return PitchClassifier.load(spark, trial_model(stored, "zone")).predict(stored).select(*PITCH_KEY, "probabilities")
+    return PitchClassifier.load(spark, saved_model(stored, "zone")).predict(stored).select(*PITCH_KEY, "probabilities")

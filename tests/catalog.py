@@ -35,6 +35,9 @@ JOBS = {
     features.feed_to_season_reports: features_sql.SEASON_PATH_SUMMARY,
     features.refresh_season_features: features_sql.REFRESHED_SEASON_FEATURES,
     features.master_features: features_sql.MASTER_FEATURES,
+    features.refresh_master_features: features_sql.REFRESHED_MASTER,
+    features.master_settings_changes: features_sql.VALUES_CHANGED_BY_SETTINGS,
+    features.feature_drift: features_sql.FEATURE_DRIFT,
     features.master_from_season_files: features_sql.MASTER_FROM_FILES,
     features.ff_usage_in_time_order: features_sql.FF_USAGE_IN_TIME_ORDER,
     features.leak_free_features: features_sql.LEAK_FREE_FEATURES,

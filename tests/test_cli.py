@@ -1,12 +1,13 @@
 """The commands can be chained, each reading what the one before wrote."""
 
+import json
 import logging
 
 import pytest
 
 from moundline import cli
 from moundline.sources.tables import read_forecasts
-from tests.builders import deliveries, values
+from tests.builders import data_files, deliveries, values
 
 
 @pytest.fixture
@@ -45,6 +46,32 @@ def test_from_feed_to_predictions(spark, run, tmp_path, caplog):
     assert "|1|1|9|20|FF|2|" in run("stream-calls @download @master @model @calls")
 
 
+def test_options_reach_the_master_table_and_the_model(spark, run, tmp_path):
+    pitches = [{"description": "swinging_strike"}, *[{"inning_topbot": "Bot", "stand": "R"}] * 10]
+    deliveries(spark, pitches).write.parquet(str(tmp_path / "longer"))
+    run("build-master @longer @master --whiff-window 10 --side-codes Top=0 Bot=1")
+    master = spark.read.parquet(str(tmp_path / "master"))
+    assert values(master, "batter_rolling_whiff_rate", "inning_topbot", "stand")[-2:] == [(0.1, 1, None), (0, 1, None)]
+
+    chosen = {"learning_rate": 0.3, "max_rounds": 2, "max_leaves": 5, "max_depth": 3, "patience": 7}
+    run("train @master @model " + " ".join(f"--{name.replace('_', '-')} {value}" for name, value in chosen.items()))
+    saved = json.loads((tmp_path / "model" / "model.json").read_text())["settings"]
+    assert saved == saved | chosen | {"row_share": 0.8}
+
+
+@pytest.mark.parametrize(
+    "command, column",
+    [("build-master", "zone"), ("season-path", "src_order"), ("refresh-master", "game_date"), ("store-raw", "game_pk")],
+)
+def test_a_feed_without_an_essential_column_leaves_the_table_alone(spark, run, tmp_path, capsys, command, column):
+    spark.read.parquet(str(tmp_path / "feed")).drop(column).write.parquet(str(tmp_path / "lacking"))
+    stored = data_files(tmp_path / "download")
+    with pytest.raises(SystemExit):
+        run(f"{command} @lacking @download")
+    assert f"Missing columns: {column}" in capsys.readouterr().err
+    assert data_files(tmp_path / "download") == stored
+
+
 def test_corrections_and_streams(spark, run, tiny_dir, tmp_path):
     run("store-raw @feed @raw")
     merged = run("merge-corrections @download @raw")
