@@ -16,7 +16,7 @@ from moundline.llm.batches import arrow_schema, offsets_of, portions, texts_of
 PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_BYTES = 64 << 20
+_MAX_REMEMBERED_BYTES = 48 << 20
 _PORTION_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " One  two's,\n3.\tfour "
@@ -31,9 +31,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_i
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     schema = arrow_schema(PIECE_COLUMNS)
+    # A Python worker keeps its copy of a broadcast value, so the words that one task has learned serve the next.
+    worker_memory = docs.sparkSession.sparkContext.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition)
+        if "encode" not in worker_memory.value:
+            worker_memory.value["encode"] = _encoder(definition)
+        encode = worker_memory.value["encode"]
         for portion in portions(batches, _PORTION_BYTES):
             encoded = encode(portion["text"].cast(pa.string()))
             bounds = encoded.offsets.to_numpy()
@@ -79,14 +83,24 @@ class _WordEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._word_ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        words, n_known = pc.ascii_split_whitespace(texts), len(self._words)
-        # Codes are given in order of appearance, so the known words keep theirs.
-        coded = pa.concat_arrays([self._words, words.values]).dictionary_encode()
-        self._words = coded.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize_words(self._words[n_known:].to_pylist())])
-        by_word = self._word_ids.take(coded.indices[n_known:])
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.values.dictionary_encode()
+        places = self._learn(coded.dictionary)
+        by_word = self._word_ids.take(places).take(coded.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among the remembered ones, to which the new ones are added."""
+        # This way round, only the few given words are hashed into a table, not all the remembered ones.
+        matches = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null()] = np.flatnonzero(matches.is_valid())
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize_words(new_words.to_pylist())])
+        return places
+
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), self._tokenize_words([])
 
