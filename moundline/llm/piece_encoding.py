@@ -13,6 +13,7 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +52,12 @@ def encode_texts(
     blocks = texts.sortWithinPartitions(*texts.columns).mapInArrow(to_blocks, _BLOCK_COLUMNS)
     blocks = blocks.repartition(n_partitions, "block")
 
-    words = blocks.mapInArrow(_list_words, _WORD_COLUMNS).repartition(n_partitions, "word")
-    entries = words.join(segment_words(words, model), "word", "left")
+    words = blocks.mapInArrow(_list_words, _WORD_COLUMNS).where(F.col("word").isNotNull())
+    # A word is much work for its bytes, so the partitions are kept from being merged by size.
+    words = words.repartition(n_partitions, "word")
+    # Reading both columns here lets the two sides of the join share one shuffle.
+    distinct = words.groupBy("word").agg(F.min("block").alias("first_block")).dropna().select("word")
+    entries = words.join(segment_words(distinct, model), "word", "left")
     bundles = entries.mapInArrow(_bundle_entries, _BUNDLE_COLUMNS).repartition(n_partitions, "block")
     by_block, schema = blocks.groupBy("block").cogroup(bundles.groupBy("block")), arrow_schema(ddl)
     return by_block.applyInArrow(lambda block, answers: _assemble(block, answers, schema), ddl)
@@ -106,11 +111,11 @@ def _to_blocks(
     """Per block: one row with its distinct words, and rows with its documents as references to them."""
     splitter = _WordSplitter(proto, pieces)
     distinct, parts, n_bytes = pa.array([], pa.string()), [], 0
-    for portion in portions(batches, block_bytes // 16 + 1):
+    for portion in portions(batches, block_bytes // 32 + 1):
         words, offsets = splitter.split(portion["text"])
         # Codes are given in order of appearance, so the words seen before keep theirs.
         coded = pa.concat_arrays([distinct, words]).dictionary_encode()
-        references = pa.ListArray.from_arrays(offsets, _to_byte_planes(coded.indices[len(distinct) :]))
+        references = pa.ListArray.from_arrays(offsets, coded.indices[len(distinct) :])
         parts.append(_pack(portion.drop_columns("text").append_column("ids", references)))
         distinct, n_bytes = coded.dictionary, n_bytes + portion.nbytes
         if n_bytes >= block_bytes:
@@ -157,27 +162,20 @@ def _assemble(block: pa.Table, bundles: pa.Table, schema: pa.Schema) -> pa.Table
     encoded = []
     for content in block["content"].filter(pc.invert(block["is_words"])).to_pylist():
         part = _unpack(content)
-        by_word = word_ids.take(_from_byte_planes(part["ids"].values))
+        by_word = word_ids.take(part["ids"].values)
         ids = pa.ListArray.from_arrays(by_word.offsets.take(part["ids"].offsets), by_word.values)
         encoded.append(pa.record_batch([*part.columns[:-1], ids], schema=schema))
     return pa.Table.from_batches(encoded, schema)
 
 
-def _to_byte_planes(numbers: pa.Int32Array) -> np.ndarray:
-    """All first bytes, then all second bytes and so on, which compresses far better as the high ones vary little."""
-    return numbers.to_numpy().view(np.uint8).reshape(-1, 4).T.ravel().view(np.int32)
-
-
-def _from_byte_planes(planes: pa.Int32Array) -> np.ndarray:
-    return planes.to_numpy().view(np.uint8).reshape(4, -1).T.ravel().view(np.int32)
-
-
 def _pack(rows: pa.RecordBatch) -> bytes:
+    """As Parquet, with the bytes of the ids in separate streams, since the high ones vary little."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(rows)
+    encodings = {"ids.list.element": "BYTE_STREAM_SPLIT", "word": "DELTA_BYTE_ARRAY"}
+    pq.write_table(pa.table(rows), sink, use_dictionary=False, column_encoding=encodings, compression="zstd")
     return sink.getvalue().to_pybytes()
 
 
 def _unpack(content: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(content).read_next_batch()
+    table = pq.ParquetFile(pa.py_buffer(content)).read(use_threads=False)
+    return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)

@@ -5,25 +5,20 @@ from pyspark.sql import functions as F
 
 from moundline.functions.common import constant_array
 from moundline.llm.piece_model import EDGE_COLUMNS, PieceModel
-from moundline.session import shuffle_partitions
 from moundline.sources.tables import small_table
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The piece ``ids`` of each distinct ``word``, which is made of the model's characters or is one other character.
+    """The piece ``ids`` of distinct ``word``s, each made of the model's characters or being one other character.
 
-    The words are shuffled once. The piece table is bounded by the vocabulary and is broadcast, so the
-    edges of a word are found and gathered where the word lies.
+    The piece table is bounded by the vocabulary and is broadcast. So if the rows are partitioned by
+    word, the edges of a word are found and gathered where it lies, without a shuffle.
     """
-    spark = words.sparkSession
-    pieces = small_table(spark, model.edges, EDGE_COLUMNS)
+    pieces = small_table(words.sparkSession, model.edges, EDGE_COLUMNS)
     longest = max(len(edge.piece) for edge in model.edges)
     edge = F.struct((F.col("start") + F.col("length")).alias("end"), "start", *pieces.columns[1:])
     lattices = (
         words.select("word")
-        # A word is much work for its bytes, so the partitions are kept from being merged by size.
-        .repartition(shuffle_partitions(spark), "word")
-        .distinct()
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
         .withColumn("ahead", F.substring("word", F.col("start") + 1, longest))
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
