@@ -13,7 +13,7 @@ import pytest
 
 from moundline import rules
 from moundline.models.classifier import PitchClassifier
-from moundline.models.settings import TYPE_SETTINGS, ZONE_SETTINGS
+from moundline.models.settings import DEFAULT_SETTINGS, TYPE_SETTINGS, ZONE_SETTINGS
 from moundline.models.training_set import add_split
 from moundline.plans import game_plans, training
 from moundline.queries import features_sql, models, shared_sql, steps, streams, workspace
@@ -35,13 +35,17 @@ def running(request, spark, tiny_dir):
     selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
     queries = [item.callspec.params["query"] for item in selected]
     train, stored, pool = models.saved_model, workspace.stored_master(spark, tiny_dir), ThreadPoolExecutor(6)
-    # Many of the queries would train the very same two models, so they share them here.
-    defaults = {label: pool.submit(train, stored, label) for label in FIRST_ROUNDS}
 
     def saved_model(master, label, settings=None) -> str:
-        return train(master, label, settings) if settings else defaults[label].result()
+        return train(master, label, settings) if settings else shared[label].result()
 
     with pytest.MonkeyPatch.context() as patch:
+        # The type model, tuning and the master path stop sooner here, and grow fewer trees on the way.
+        for label, settings in list(DEFAULT_SETTINGS.items()):
+            patch.setitem(DEFAULT_SETTINGS, label, replace(settings, patience=12, step_per_tree=0.2))
+        # Many of the queries would train the very same two models, so they share them.
+        shared = {"zone": pool.submit(train, stored, "zone", ZONE_SETTINGS)}
+        shared["pitch_type"] = pool.submit(train, stored, "pitch_type")
         for module in (models, steps, streams):
             patch.setattr(module, "saved_model", saved_model)
         yield {query: pool.submit(lambda own: own(spark, tiny_dir).toArrow().to_pandas(), query) for query in queries}
@@ -221,9 +225,10 @@ def test_the_type_model_recalls_all_common_types_and_beats_guessing(spark, maste
 
 
 def test_game_plans_beat_the_commonest_zone_and_chase_when_ahead(master, model_paths, tmp_path):
-    plans = game_plans.write_game_plans(model_paths["pitch_type"], model_paths["zone"], master, str(tmp_path))
+    season = master.where("year(game_date) = 2024")
+    plans = game_plans.write_game_plans(model_paths["pitch_type"], model_paths["zone"], season, str(tmp_path))
     plans = plans.toArrow().to_pandas()
-    counted = master.select("pitcher", "batter", "balls", "strikes", "zone").dropna().toArrow().to_pandas().merge(plans)
+    counted = season.select("pitcher", "batter", "balls", "strikes", "zone").dropna().toArrow().to_pandas().merge(plans)
     assert (counted.called_zone == counted.zone).sum() > counted.zone.value_counts().max()
     chase = plans.groupby(["balls", "strikes"]).chase_chance.mean()
     assert chase[0, 2] > chase[3, 0]
