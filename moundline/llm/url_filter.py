@@ -87,9 +87,8 @@ def _lower_ascii(text: Column) -> Column:
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """Each host's own ``rules`` and those of its parent domains, as structs of which the greatest wins."""
     n_labels = F.regexp_count("host", F.lit(r"\.")) + 1
-    domains = F.transform(
-        F.sequence(F.lit(1), n_labels), lambda count: F.call_function("substring_index", "host", F.lit("."), -count)
-    )
+    depths = F.sequence(F.lit(1), F.least(n_labels, F.lit(rules.agg(F.max(n_labels)).first()[0] or 1)))
+    domains = F.transform(depths, lambda depth: F.call_function("substring_index", "host", F.lit("."), -depth))
     domain, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     name = F.concat(domain, path)
     ranked = F.struct(F.length(name).alias("length"), "verdict", name.alias("rule"), path.alias("path"))

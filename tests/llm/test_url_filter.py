@@ -38,6 +38,7 @@ def test_odd_urls_have_a_defined_host_path_and_rule(spark):
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "x://net/a://b\nc": ("net", "/a://b\nc", "net/", "block"),
+        "http://" + "a." * 100_000 + "net/": ("a." * 100_000 + "net", "/", "net/", "block"),
         "http://planet/" + "x" * 100_000: ("planet", "/" + "x" * 100_000, None, "allow"),
     }
     judged = _judge(spark, [(number, url, None) for number, url in enumerate(cases)])
