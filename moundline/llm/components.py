@@ -25,7 +25,11 @@ def connected_components(links: DataFrame, scratch: str) -> DataFrame:
     into stars and then points every id at its grandparent, so long chains halve. Links are dealt by
     their higher end, which keeps the centre of a large star from gathering it. Passes are stored in ``scratch``.
     """
-    links = links.mapInArrow(_contract, _LINK_COLUMNS)
+    return _settle(links.mapInArrow(_contract, _LINK_COLUMNS), scratch)
+
+
+def _settle(links: DataFrame, scratch: str) -> DataFrame:
+    """The passes of ``connected_components``, for links that each task has contracted already."""
     while True:
         together = links.repartition("id").sortWithinPartitions("id")
         stars = materialize(together.mapInArrow(_contract_sorted, _LINK_COLUMNS), scratch)
@@ -50,14 +54,14 @@ def components_within(members: DataFrame, details: DataFrame, matcher: Matcher,
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("n_chunks"))
     sizes = materialize(sizes.where("size > 1").drop("size"), scratch)
     members = attach(members, sizes, ["group"], "inner")
-    components = connected_components(_compare(_neighbouring_tiles(members), details, matcher), scratch)
+    components = _settle(_compare(_neighbouring_tiles(members), details, matcher), scratch)
 
     spread_out = F.col("n_chunks") > 2
     if sizes.where(spread_out).isEmpty():
         return components
     placed = attach(members.where(spread_out), components, ["id"])
     placed = materialize(placed.withColumn("component", F.coalesce("component", "id")), scratch)
-    return connected_components(components.union(_compare(_outsider_tiles(placed), details, matcher)), scratch)
+    return _settle(components.union(_compare(_outsider_tiles(placed), details, matcher)), scratch)
 
 
 def _chunk_among(count: Column) -> Column:
@@ -102,7 +106,8 @@ def _compare(tiles: DataFrame, details: DataFrame, matcher: Matcher) -> DataFram
             yield _links(ids, ids[np.concatenate(roots)])
 
     sorted_tiles = attach(tiles, details, ["id"], "inner").repartition("tile").sortWithinPartitions("tile", "id")
-    return sorted_tiles.mapInArrow(link_tiles, _LINK_COLUMNS)
+    # In one function, as a second would keep a second Python worker alive for every task.
+    return sorted_tiles.mapInArrow(lambda batches: _contract(link_tiles(batches)), _LINK_COLUMNS)
 
 
 def _explore(n_rows: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
