@@ -71,10 +71,13 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
     """
     # In hexadecimal, since the pieces that spell out a character are no text on their own.
     surfaces = [surface.hex() for surface in model.surfaces]
-    table, unknown = constant_array(surfaces), F.lit(surfaces[model.unknown_id])
-    parts = F.transform(ids, lambda piece_id: F.coalesce(F.get(table, piece_id), unknown))
-    text = F.make_valid_utf8(F.unhex(F.array_join(parts, "")).cast("string"))
-    return F.regexp_replace(text, r"\A ", "") if model.adds_leading_space else text
+    table = constant_array(surfaces)
+    joined = F.array_join(F.transform(ids, lambda piece_id: F.get(table, piece_id)), "", surfaces[model.unknown_id])
+    text = F.make_valid_utf8(F.unhex(joined).cast("string"))
+    if not model.adds_leading_space:
+        return text
+    # The one-element array names the text, so that it is decoded only once.
+    return F.transform(F.array(text), lambda own: F.substr(own, own.startswith(" ").cast("int") + 1))[0]
 
 
 class _WordSplitter:
@@ -93,9 +96,9 @@ class _WordSplitter:
         """The words of all texts in a row, and the offsets of the texts in them."""
         normalized = [self._model.normalize(text) for text in texts.to_pylist()]
         text_starts, joined = offsets_of(list(map(len, normalized))), "".join(normalized)
-        numbers = self._number_of[np.frombuffer(joined.encode("utf-32-le"), "<u4")]
+        numbers = self._number_of.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"))
         starts_word = np.ones(len(joined) + 1, bool)
-        starts_word[1:-1] = self._is_cut[numbers[:-1], numbers[1:]]
+        starts_word[1:-1] = self._is_cut.take(numbers[:-1] * len(self._is_cut) + numbers[1:])
         starts_word[text_starts] = True
         word_starts = np.flatnonzero(starts_word)
 
@@ -111,7 +114,7 @@ def _to_blocks(
     """Per block: one row with its distinct words, and rows with its documents as references to them."""
     splitter = _WordSplitter(proto, pieces)
     distinct, parts, n_bytes = pa.array([], pa.string()), [], 0
-    for portion in portions(batches, block_bytes // 32 + 1):
+    for portion in portions(batches, block_bytes // 16 + 1):
         words, offsets = splitter.split(portion["text"])
         # Codes are given in order of appearance, so the words seen before keep theirs.
         coded = pa.concat_arrays([distinct, words]).dictionary_encode()

@@ -26,21 +26,23 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .join(F.broadcast(pieces), "piece", "left")
         .where(F.col("id").isNotNull() | (F.col("length") == 1))
         .groupBy("word")
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+        .agg(F.sort_array(F.collect_list(edge)).alias("edges"), F.max("length").alias("longest"))
     )
     known = F.col("edges")[0]["id"].isNotNull()
-    ids = F.when(known, _viterbi(F.col("edges"), longest)).otherwise(_spelled_out(F.col("word"), model))
+    best_path = _viterbi(F.col("edges"), F.col("longest"))
+    ids = F.when(known, best_path).otherwise(_spelled_out(F.col("word"), model))
     return lattices.select("word", ids.alias("ids"))
 
 
-def _viterbi(edges: Column, longest: int) -> Column:
+def _viterbi(edges: Column, longest: Column) -> Column:
     """The ids on the best path through edges that are sorted by end and start. Ties go to the longer last piece.
 
-    The state holds the best paths to the last ``longest + 1`` positions, newest first.
+    The state holds the best paths to the last ``longest + 1`` positions, newest first. Spark copies
+    it for every edge, so it reaches back no further than the word's own longest edge.
     """
 
     def cell(end: Column, score: Column, place: Column, path: Column) -> Column:
-        return F.array(F.struct(end.alias("end"), score.alias("score"), place.alias("place"), path.alias("path")))
+        return F.struct(end.alias("end"), score.alias("score"), place.alias("place"), path.alias("path"))
 
     def relax(cells: Column, edge: Column) -> Column:
         newest = cells[0]
@@ -51,10 +53,10 @@ def _viterbi(edges: Column, longest: int) -> Column:
         allowed = (edge["seam"] == 0) | at_seam["place"].between(edge["first_allowed"], edge["last_allowed"])
         path = F.concat_ws(",", before["path"], edge["id"].cast("string"))
         older = F.slice(cells, F.when(is_first, 1).otherwise(2), longest)
-        extended = F.concat(cell(edge["end"], score, edge["place"], path), older)
+        extended = F.array_prepend(older, cell(edge["end"], score, edge["place"], path))
         return F.when((is_first | (score > newest["score"])) & allowed, extended).otherwise(cells)
 
-    origin = cell(F.lit(0), F.lit(0.0), F.lit(0), F.lit(None).cast("string"))
+    origin = F.array(cell(F.lit(0), F.lit(0.0), F.lit(0), F.lit(None).cast("string")))
     return F.aggregate(edges, origin, relax, lambda cells: F.split(cells[0]["path"], ",").cast("array<int>"))
 
 
