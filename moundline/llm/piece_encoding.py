@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from moundline.functions.common import constant_array
 from moundline.llm.batches import arrow_schema, offsets_of, portions, prefer_small_batches, runs_of
-from moundline.llm.piece_lattice import segment_words
+from moundline.llm.piece_lattice import segment_words, word_key
 from moundline.llm.piece_model import PieceModel
 from moundline.session import shuffle_partitions
 
@@ -52,12 +52,13 @@ def encode_texts(
     blocks = texts.sortWithinPartitions(*texts.columns).mapInArrow(to_blocks, _BLOCK_COLUMNS)
     blocks = blocks.repartition(n_partitions, "block")
 
-    words = blocks.mapInArrow(_list_words, _WORD_COLUMNS).where(F.col("word").isNotNull())
+    words = blocks.mapInArrow(_list_words, _WORD_COLUMNS).withColumn("key", word_key(F.col("word")))
+    words = words.select("block", "key", F.nullif("word", "key").alias("long_word")).where(F.col("key").isNotNull())
     # A word is much work for its bytes, so the partitions are kept from being merged by size.
-    words = words.repartition(n_partitions, "word")
-    # Reading both columns here lets the two sides of the join share one shuffle.
-    distinct = words.groupBy("word").agg(F.min("block").alias("first_block")).dropna().select("word")
-    entries = words.join(segment_words(distinct, model), "word", "left")
+    words, word = words.repartition(n_partitions, "key"), F.coalesce("long_word", "key").alias("word")
+    # Reading all columns here lets the two sides of the join share one shuffle.
+    distinct = words.groupBy("key", "long_word").agg(F.min("block").alias("block")).dropna(subset=["block"])
+    entries = words.join(segment_words(distinct.select("key", word), model), "key", "left").select("block", word, "ids")
     bundles = entries.mapInArrow(_bundle_entries, _BUNDLE_COLUMNS).repartition(n_partitions, "block")
     by_block, schema = blocks.groupBy("block").cogroup(bundles.groupBy("block")), arrow_schema(ddl)
     return by_block.applyInArrow(lambda block, answers: _assemble(block, answers, schema), ddl)

@@ -7,31 +7,42 @@ from moundline.functions.common import constant_array
 from moundline.llm.piece_model import EDGE_COLUMNS, PieceModel
 from moundline.sources.tables import small_table
 
+# A very long word is worked through in stretches of this many characters or edges, to avoid quadratic work.
+_STRETCH = 1024
+_DIGEST_LENGTH = 64
+
+
+def word_key(word: Column) -> Column:
+    """What stands for a word in each of its edges: the word itself, or its digest if that is shorter."""
+    return F.when(F.octet_length(word) < _DIGEST_LENGTH, word).otherwise(F.sha2(word, 256))
+
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The piece ``ids`` of distinct ``word``s, each made of the model's characters or being one other character.
+    """The piece ``ids`` by distinct ``key``, whose ``word`` is made of the model's characters or is one other.
 
     The piece table is bounded by the vocabulary and is broadcast. So if the rows are partitioned by
-    word, the edges of a word are found and gathered where it lies, without a shuffle.
+    key, the edges of a word are found and gathered where it lies, without a shuffle.
     """
     pieces = small_table(words.sparkSession, model.edges, EDGE_COLUMNS)
     longest = max(len(edge.piece) for edge in model.edges)
     edge = F.struct((F.col("start") + F.col("length")).alias("end"), "start", *pieces.columns[1:])
     lattices = (
-        words.select("word")
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
-        .withColumn("ahead", F.substring("word", F.col("start") + 1, longest))
+        words.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.length("word") - 1, F.lit(_STRETCH))))
+        .withColumn("stretch", F.substring("word", F.col("skipped") + 1, _STRETCH + longest))
+        .withColumn("within", F.explode(F.sequence(F.lit(0), F.least(F.length("stretch"), F.lit(_STRETCH)) - 1)))
+        .withColumn("start", F.col("skipped") + F.col("within"))
+        .withColumn("ahead", F.substring("stretch", F.col("within") + 1, longest))
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
         .withColumn("piece", F.substring("ahead", 1, F.col("length")))
         .join(F.broadcast(pieces), "piece", "left")
         .where(F.col("id").isNotNull() | (F.col("length") == 1))
-        .groupBy("word")
+        .groupBy("key")
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"), F.max("length").alias("longest"))
     )
     known = F.col("edges")[0]["id"].isNotNull()
     best_path = _viterbi(F.col("edges"), F.col("longest"))
-    ids = F.when(known, best_path).otherwise(_spelled_out(F.col("word"), model))
-    return lattices.select("word", ids.alias("ids"))
+    ids = F.when(known, best_path).otherwise(_spelled_out(F.col("key"), model))
+    return lattices.select("key", ids.alias("ids"))
 
 
 def _viterbi(edges: Column, longest: Column) -> Column:
@@ -56,8 +67,21 @@ def _viterbi(edges: Column, longest: Column) -> Column:
         extended = F.array_prepend(older, cell(edge["end"], score, edge["place"], path))
         return F.when((is_first | (score > newest["score"])) & allowed, extended).otherwise(cells)
 
-    origin = F.array(cell(F.lit(0), F.lit(0.0), F.lit(0), F.lit(None).cast("string")))
-    return F.aggregate(edges, origin, relax, lambda cells: F.split(cells[0]["path"], ",").cast("array<int>"))
+    def relax_stretch(cells: Column, first: Column) -> Column:
+        """Set the paths so far aside while a stretch is relaxed, and leave their numbers in their place."""
+
+        def restored(reached: Column) -> Column:
+            number = F.substring_index(reached["path"], ",", 1)
+            continuation = F.substr(reached["path"], F.length(number) + 1)
+            return reached.withField("path", F.concat(F.get(cells, number.cast("int"))["path"], continuation))
+
+        numbered = F.transform(cells, lambda known, number: known.withField("path", number.cast("string")))
+        return F.transform(F.aggregate(F.slice(edges, first, _STRETCH), numbered, relax), restored)
+
+    origin = F.array(cell(F.lit(0), F.lit(0.0), F.lit(0), F.lit("")))
+    in_stretches = F.aggregate(F.sequence(F.lit(1), F.size(edges), F.lit(_STRETCH)), origin, relax_stretch)
+    last = F.when(F.size(edges) <= _STRETCH, F.aggregate(edges, origin, relax)).otherwise(in_stretches)[0]
+    return F.split(F.substr(last["path"], F.lit(2)), ",").cast("array<int>")
 
 
 def _spelled_out(character: Column, model: PieceModel) -> Column:

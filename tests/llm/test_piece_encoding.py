@@ -44,6 +44,7 @@ def test_odd_and_random_texts_survive_a_round_trip_in_small_blocks(spark, model,
         *("".join(rng.choices(" at=-", k=60)) for _ in range(50)),
         *(" " * count + ending for count in range(50) for ending in ("", "the")),
         "long text " * 20_000,
+        "".join(rng.choices("aeint", k=60_000)),
     ]
     encoded = encode_texts(documents(spark, texts), model, block_bytes=4000)
     found = values(encoded.withColumn("text", decode_ids(F.col("ids"), model)).coalesce(1), "ids", "text", by="doc_id")
@@ -69,7 +70,8 @@ def test_unigram_scores_give_the_best_of_all_segmentations(spark, model):
     edges = unigram_edges({name: (number, scores[name]) for number, name in enumerate(names)})
     words = [("".join(word),) for word in product("ab", repeat=7)]
     plain = replace(model, edges=edges, byte_ids=[], unknown_id=99)
-    segmented = dict(segment_words(small_table(spark, [*words, ("?",)], "word string"), plain).collect())
+    keyed = small_table(spark, [*words, ("?",)], "word string").withColumn("key", F.col("word"))
+    segmented = dict(segment_words(keyed, plain).collect())
     assert segmented.pop("?") == [99] and len(segmented) == len(words)
     for word, ids in segmented.items():
         assert "".join(names[number] for number in ids) == word
@@ -88,4 +90,4 @@ def test_blocks_and_words_are_each_shuffled_once(spark, model, configure, capsys
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     encode_texts(documents(spark, ["a b"]), model).explain()
     shuffled_by = re.findall(r"- Exchange hashpartitioning\((\w+)", capsys.readouterr().out)
-    assert sorted(shuffled_by) == ["block", "block", "word"]
+    assert sorted(shuffled_by) == ["block", "block", "key"]
