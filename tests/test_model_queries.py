@@ -40,12 +40,10 @@ def running(request, spark, tiny_dir):
         return train(master, label, settings) if settings else shared[label].result()
 
     with pytest.MonkeyPatch.context() as patch:
-        # The type model, tuning and the master path stop sooner here, and grow fewer trees on the way.
-        for label, settings in list(DEFAULT_SETTINGS.items()):
-            patch.setitem(DEFAULT_SETTINGS, label, replace(settings, patience=12, step_per_tree=0.2))
+        # The type model stops sooner here, and grows fewer trees on the way.
+        patch.setitem(DEFAULT_SETTINGS, "pitch_type", replace(TYPE_SETTINGS, patience=12, step_per_tree=0.2))
         # Many of the queries would train the very same two models, so they share them.
-        shared = {"zone": pool.submit(train, stored, "zone", ZONE_SETTINGS)}
-        shared["pitch_type"] = pool.submit(train, stored, "pitch_type")
+        shared = {label: pool.submit(train, stored, label) for label in DEFAULT_SETTINGS}
         for module in (models, steps, streams):
             patch.setattr(module, "saved_model", saved_model)
         yield {query: pool.submit(lambda own: own(spark, tiny_dir).toArrow().to_pandas(), query) for query in queries}
