@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moundline.features.cleaning import unseen_pitches
 from moundline.features.serving import PlayerFeatures, serving_features
-from moundline.models import boosting, evaluation
+from moundline.models import boosting, evaluation, softmax
 from moundline.models.boosting import Ensemble, RoundLoss
 from moundline.models.classifier import PitchClassifier
 from moundline.models.settings import TYPE_SETTINGS, BoostingSettings
@@ -117,6 +117,16 @@ def test_a_planted_signal_is_learned_and_the_recorded_losses_are_true(planted, p
     assert kept[1:] == pytest.approx((train_loss, losses[scored.is_test].mean()))
 
 
+def test_rounds_that_share_a_tree_each_record_their_true_loss(planted):
+    data = TrainingSet.prepare(planted, "zone")
+    model = boosting.fit_ensemble(data, replace(QUICK, learning_rate=0.02, max_rounds=14))
+    assert len({tuple(tree.features) for tree in model.grown}) == 4
+    for round_no in (2, 7, 14):
+        scored = softmax.add_trees(data.rows.where("is_test"), model.grown[:round_no])
+        loss = scored.selectExpr("avg(-ln(chances[class_code]))").first()[0]
+        assert model.losses[round_no - 1].test_loss == pytest.approx(loss)
+
+
 def test_held_out_labels_do_not_shape_the_trees(planted, planted_model, caplog):
     relabelled = add_split(planted).withColumn("zone", F.when(F.col("is_test"), 2).otherwise(F.col("zone")))
     with caplog.at_level(logging.INFO, "moundline"):
