@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from moundline.operators.columns import SchemaError
 from moundline.plans.seasons import write_season_features
 from moundline.queries import features_sql, streams_sql
 from moundline.schema import FORECAST_TYPES
@@ -117,3 +118,10 @@ def test_older_pitches_move_up_when_a_batter_loses_recent_ones(spark, tmp_path,
     form = _merge_all(spark, BatterForm(spark, str(tmp_path)), [first, corrections + long_ago])
     columns = ("batter", "n_pitches", "batter_rolling_whiff_rate", "batter_weak_zone")
     assert values(form, *columns, by="batter") == [(10, 310, 0.01, 3)]
+
+
+def test_a_stream_waits_on_an_empty_folder_but_refuses_a_feed_without_labels(spark, tmp_path):
+    assert read_stream(spark, str(tmp_path)).isStreaming
+    deliveries(spark, [{}]).drop("zone").write.mode("append").parquet(str(tmp_path))
+    with pytest.raises(SchemaError, match="zone"):
+        read_stream(spark, str(tmp_path))
