@@ -5,6 +5,9 @@ repositories of many owners was copied from documentation. One that few owners h
 not read like a placeholder, is taken to be live. Everything here is a built-in Spark expression.
 """
 
+import operator
+from codecs import BOM_UTF32_BE
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -126,7 +129,7 @@ def _matches(text: Column, kind: Kind) -> Column:
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, kind.pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        described = F.zip_with(matches, _running_sums(strides, F.size(matches)), describe)
+        described = F.zip_with(matches, _running(operator.add, strides, F.size(matches)), describe)
         long_enough = F.filter(described, lambda match: match["end"] - match["value_start"] >= kind.min_length)
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
@@ -134,23 +137,27 @@ def _matches(text: Column, kind: Kind) -> Column:
     return F.transform(F.array(F.regexp_extract_all(text, F.lit(kind.pattern), 0)), locate)[0]
 
 
-def _running_sums(values: Column, count: Column) -> Column:
-    """Prefix sums by doubling, in n log n steps. Appending to an array in a fold would take n squared."""
+def _running(combine: Callable[[Column, Column], Column], values: Column, count: Column) -> Column:
+    """Prefix sums or maxima by doubling, in n log n steps. Appending to an array in a fold would take n squared."""
 
-    def add_shifted(sums: Column, bit: Column) -> Column:
+    def with_shifted(totals: Column, bit: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), bit)
-        return F.transform(sums, lambda value, place: value + F.coalesce(F.get(sums, place - distance), F.lit(0)))
+        return F.transform(totals, lambda own, at: combine(own, F.coalesce(F.get(totals, at - distance), F.lit(0))))
 
-    return F.aggregate(F.sequence(F.lit(0), F.log2(count).cast("int")), values, add_shifted)
+    return F.aggregate(F.sequence(F.lit(0), F.log2(count).cast("int")), values, with_shifted)
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["done"] + 1, span["start"] - state["done"])
-        kept = F.when(span["start"] >= state["done"], F.concat(state["kept"], gap, F.lit(mask)))
-        return F.struct(
-            kept.otherwise(state["kept"]).alias("kept"), F.greatest(state["done"], span["end"]).alias("done")
-        )
-
-    nothing = F.struct(F.lit("").alias("kept"), F.lit(0).alias("done"))
-    return F.aggregate(spans, nothing, step, lambda state: F.concat(state["kept"], F.substr(text, state["done"] + 1)))
+    """Join the gaps between sorted spans. They are cut from UTF-32, as each cut of UTF-8 would count from the start."""
+    starts = F.concat(F.array(F.lit(0)), _running(F.greatest, spans["end"], F.size(spans)))
+    ends = F.concat(spans["start"], F.array(F.length(text)))
+    gaps = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")))
+    gaps = F.filter(gaps, lambda gap: gap["length"] >= 0)
+
+    def cut(wide: Column, gap: Column) -> Column:
+        # Without a byte order mark of its own, the decoder would drop one that the gap starts with.
+        marked = F.concat(F.lit(BOM_UTF32_BE), F.substr(wide, 4 * gap["start"] + 1, 4 * gap["length"]))
+        return F.decode(marked, "UTF-32")
+
+    kept = F.transform(F.array(F.encode(text, "UTF-32")), lambda wide: F.transform(gaps, lambda gap: cut(wide, gap)))
+    return F.array_join(kept[0], mask)
