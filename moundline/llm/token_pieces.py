@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import Punctuation
 
 from moundline.llm.batches import arrow_schema, offsets_of, portions, texts_of
 
@@ -20,6 +21,8 @@ _MAX_REMEMBERED_BYTES = 48 << 20
 _PORTION_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " One  two's,\n3.\tfour "
+_PLAIN_WORD = "^[A-Za-z]+[.,]?$"
+_PLAIN_PROBE = ["a", "I.", "The", "camelCase,", "ABCDEFGHIJKLMNOPQRSTUVWXYZ.", "abcdefghijklmnopqrstuvwxyz" * 8]
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -41,7 +44,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_i
         for portion in portions(batches, _PORTION_BYTES):
             encoded = encode(portion["text"].cast(pa.string()))
             bounds = encoded.offsets.to_numpy()
-            ids, sizes = np.insert(encoded.values.to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
+            ids, sizes = np.insert(encoded.values.to_numpy().astype(ID_TYPE), bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-sizes // max_length)
             owner = np.repeat(np.arange(len(sizes)), counts)
             piece = np.arange(len(owner)) - offsets_of(counts)[owner]
@@ -75,14 +78,19 @@ class _WordEncoder:
     """For a tokenizer that drops white space, so that each distinct word need be tokenized only once."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._bare = tokenizer, Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = Punctuation()
         # No word holds a line break, so as a token of its own it can part many words in one call.
-        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._tokenizer = tokenizer
-        self._forget()
+        for own in (self._tokenizer, self._bare):
+            own.add_tokens([AddedToken("\n", normalized=False)])
+        by_model = _tokenize(self._bare, map(str.lower, _PLAIN_PROBE))
+        self._has_shortcut = by_model.equals(_tokenize(tokenizer, _PLAIN_PROBE))
+        self._narrow_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
+        self._words, self._word_ids = pa.array([], pa.string()), self._tokenize_words(tokenizer, [])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._word_ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
+            self._forget_newer_half()
         words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
         places = self._learn(coded.dictionary)
@@ -98,14 +106,24 @@ class _WordEncoder:
         new_words = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new_words))
         self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize_words(new_words.to_pylist())])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._ids_of(new_words)])
         return places
 
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), self._tokenize_words([])
+    def _forget_newer_half(self) -> None:
+        """The frequent words were met first, and stay."""
+        n_kept = len(self._words) // 2
+        self._words, self._word_ids = self._words[:n_kept], self._word_ids[:n_kept]
 
-    def _tokenize_words(self, words: list[str]) -> pa.ListArray:
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """Plain words skip the tokenizer's slow patterns, if all those do is lower their case and part their mark."""
+        plain = pc.and_(pc.match_substring_regex(words, _PLAIN_WORD), self._has_shortcut)
+        slow = self._tokenize_words(self._tokenizer, words.filter(pc.invert(plain)).to_pylist())
+        quick = self._tokenize_words(self._bare, pc.ascii_lower(words.filter(plain)).to_pylist())
+        return pa.concat_arrays([slow, quick]).take(pc.sort_indices(pc.sort_indices(plain)))
+
+    def _tokenize_words(self, tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
         lines = ("\n".join(some) + "\n" for some in batched(words, _WORDS_PER_CALL))
-        ids = _tokenize(self._tokenizer, lines).values.to_numpy()
-        breaks = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-        return pa.ListArray.from_arrays(offsets_of(np.diff(breaks, prepend=-1) - 1), np.delete(ids, breaks))
+        ids = _tokenize(tokenizer, lines).values.to_numpy()
+        breaks = np.flatnonzero(ids == tokenizer.token_to_id("\n"))
+        offsets = offsets_of(np.diff(breaks, prepend=-1) - 1)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, breaks).astype(self._narrow_type))

@@ -14,7 +14,7 @@ from moundline.llm.packing import PackingRules, assemble_sequences, best_fit, pa
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, random_words
 
-TEXTS = [*ODD_TEXTS, "It's  <|endoftext|> e\u0301 \u0301x\u00a0y ΟΔΟΣ 12,5", "word " * 30_000]
+TEXTS = [*ODD_TEXTS, "It's  <|endoftext|> e\u0301 \u0301x\u00a0y ΟΔΟΣ 12,5", "word " * 30_000, "aB. cD,, E,"]
 SMALL = PackingRules(max_tokens=64, max_documents=4, max_attention=2500)
 
 
