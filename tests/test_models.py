@@ -49,8 +49,13 @@ def planted(spark):
 
 
 @pytest.fixture(scope="module")
-def planted_model(planted):
-    return PitchClassifier.fit(TrainingSet.prepare(planted, "zone"), QUICK)
+def planted_data(planted):
+    return TrainingSet.prepare(planted, "zone")
+
+
+@pytest.fixture(scope="module")
+def planted_model(planted_data):
+    return PitchClassifier.fit(planted_data, QUICK)
 
 
 @pytest.fixture(scope="module")
@@ -117,6 +122,26 @@ def test_a_planted_signal_is_learned_and_the_recorded_losses_are_true(planted, p
     assert kept[1:] == pytest.approx((train_loss, losses[scored.is_test].mean()))
 
 
+@pytest.mark.parametrize("best, stages", [(3, [12]), (10, [12, 2]), (12, [12, 12]), (30, [12, 12, 12])])
+def test_stages_may_outlast_the_patience_but_no_round_after_the_stop_counts(planted_data, monkeypatch, best, stages):
+    stump, lengths = Tree.parse("Predict:", ["balls"], np.eye(1), 1)._replace(scores=np.zeros((1, 3))), []
+
+    def scripted_stage(rows, data, settings, rounds):
+        """The loss falls until ``best``, stays for the length of the patience, and only then falls again."""
+        lengths.append(len(rounds))
+        return [[stump] * len(rounds)], [[1.0, 1 / (best if best < n <= best + 4 else n)] for n in rounds]
+
+    monkeypatch.setattr(boosting, "_run_stage", scripted_stage)
+    model = boosting.fit_ensemble(planted_data, replace(QUICK, learning_rate=0.02, max_rounds=100, patience=4))
+    assert (model.n_rounds, len(model.losses), len(model.grown), lengths) == (best, best + 4, best + 4, stages)
+
+
+@pytest.mark.parametrize("name", ["learning_rate", "row_share", "patience", "trees_per_stage", "max_leaves"])
+def test_settings_that_cannot_train_are_refused(name):
+    with pytest.raises(ValueError):
+        BoostingSettings(**{name: 0})
+
+
 def test_rounds_that_share_a_tree_each_record_their_true_loss(planted):
     data = TrainingSet.prepare(planted, "zone")
     model = boosting.fit_ensemble(data, replace(QUICK, learning_rate=0.02, max_rounds=14))
