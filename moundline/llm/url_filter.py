@@ -1,10 +1,12 @@
 """Allowing or blocking pages by explicit rules, and by the link graph where no rule speaks.
 
-The rules also give the seeds. Trust flows from trusted hosts along their links, since good sites link
-to good sites. Distrust flows from blocked hosts against the links, to the sites that point at them.
+The rules and telltale words in host names give the seeds. Trust flows from trusted hosts along their
+links, since good sites link to good sites. Distrust flows from blocked hosts against the links, to
+the sites that point at them.
 """
 
 import string
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,8 @@ from moundline.sources.scratch import materialize, temporary_folder
 
 ALLOW, BLOCK = "allow", "block"
 RULE_COLUMNS = "verdict string, host string, path string"
+# Words by which gambling, adult and spam sites commonly name themselves.
+SUSPECT_WORDS = ("bets", "betting", "casino", "gambling", "poker", "porn", "viagra", "warez", "xxx")
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -35,13 +39,19 @@ class Propagation:
     trust_weight: float = 1.0
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    propagation: Propagation = Propagation(),
+    suspect_words: Collection[str] = SUSPECT_WORDS,
+) -> DataFrame:
     """Judge pages ``(page_id, url, html)`` by ``rules`` with the ``RULE_COLUMNS``, of which there may be any number.
 
     Returns ``page_id``, ``host``, ``path``, the deciding ``rule`` or null, ``verdict``, and the host's
     ``trust`` and ``distrust``. A rule fits its host and all subdomains if the path starts with its
     own. The longest rule wins, and block beats allow on a tie. A host is a blocked seed if rules block
-    most of its pages, and otherwise a trusted one if they allow more of them than they block.
+    most of its pages or a whole run of letters in its name is one of the lower-case ``suspect_words``.
+    Otherwise it is a trusted seed if rules allow more of its pages than they block.
 
     A URL that is null or lacks ``://`` has an empty host and path. Such pages, and hosts that no seed
     reaches, are allowed. Null HTML has no links. Every row is judged, also if its id is null or
@@ -63,7 +73,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation = Pr
 
     with temporary_folder(pages.sparkSession, "links") as scratch:
         edges = materialize(_host_edges(located), scratch)
-        ranks = personalised_pagerank(edges, _seeds(ruled), propagation.damping, propagation.tolerance)
+        ranks = personalised_pagerank(edges, _seeds(ruled, suspect_words), propagation.damping, propagation.tolerance)
     standing = ranks.groupBy(F.col("node").alias("host")).agg(
         *(F.sum(F.when(F.col("graph") == graph, F.col("mass"))).alias(graph) for graph in ("trust", "distrust"))
     )
@@ -103,8 +113,9 @@ def _host_edges(located: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, 'trust', host, link, 'distrust', link, host) AS (graph, node, target)")
 
 
-def _seeds(ruled: DataFrame) -> DataFrame:
+def _seeds(ruled: DataFrame, suspect_words: Collection[str]) -> DataFrame:
     allowed, blocked = (F.count_if(F.col("ruling.verdict") == verdict) for verdict in (ALLOW, BLOCK))
-    graph = F.when(2 * blocked > F.count("*"), "distrust").when(allowed > blocked, "trust")
+    telltale = F.exists(F.split("host", "[^a-z]+"), lambda word: word.isin(list(suspect_words)))
+    graph = F.when(telltale | (2 * blocked > F.count("*")), "distrust").when(allowed > blocked, "trust")
     hosts = ruled.groupBy(F.col("host").alias("node")).agg(graph.alias("graph"))
     return hosts.dropna().withColumn("mass", F.lit(1.0))

@@ -15,10 +15,10 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import run_sql
 
 
-def _judge(spark, rows, rules=queries.URL_RULES):
+def _judge(spark, rows, rules=queries.URL_RULES, **options):
     pages = small_table(spark, rows, "page_id bigint, url string, html string")
     clashing = dict.fromkeys(["host", "path", "rule", "verdict", "links"], F.lit("extra"))
-    return judge_urls(pages.withColumns(clashing), small_table(spark, rules, RULE_COLUMNS))
+    return judge_urls(pages.withColumns(clashing), small_table(spark, rules, RULE_COLUMNS), **options)
 
 
 def test_the_pages_follow_the_rules(spark, small_dir):
@@ -45,6 +45,17 @@ def test_odd_urls_have_a_defined_host_path_and_rule(spark):
     assert values(judged, "host", "path", "rule", "verdict", by="page_id") == list(cases.values())
 
 
+def test_a_telltale_name_seeds_distrust_but_yields_to_a_rule(spark):
+    rows = [
+        (0, "http://m.Casino24-fun.test/", None),
+        (1, "http://fan.test/", '<a href="//m.casino24-fun.test/">'),
+        (2, "http://alphabets.test/casino", None),
+        (3, "http://poker.org/fr/", None),
+    ]
+    assert values(_judge(spark, rows), "verdict", by="page_id") == ["block", "block", "allow", "allow"]
+    assert values(_judge(spark, rows, suspect_words=()), "verdict", by="page_id") == ["allow"] * 4
+
+
 def test_distrust_flows_against_links_and_trust_along_them(spark):
     links = {
         "bad": ["victim"],
