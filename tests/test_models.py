@@ -295,3 +295,24 @@ def test_the_master_path_restarts_after_its_last_finished_stage(spark, odd_dir,
     pitches = run_sql(odd_dir, features_sql.MASTER_FROM_FILES).to_pandas()
     expected = [(label, len(pitches), pitches[label].nunique(), len(pitches)) for label in sorted(settings)]
     assert values(report, "label", "n_pitches", "n_classes", "n_sampled", by="label") == expected
+
+
+@pytest.fixture
+def tree_fits(monkeypatch) -> list[tuple]:
+    """For each tree that MLlib starts: where its examples are kept, and how many trees' examples are kept then."""
+    fit, given, seen = DecisionTreeRegressor.fit, [], []
+
+    def watched_fit(grower, examples):
+        given.append(examples)
+        seen.append((examples.storageLevel, sum(own.is_cached for own in given)))
+        return fit(grower, examples)
+
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", watched_fit)
+    return seen
+
+
+def test_trees_over_many_rows_take_turns_and_come_out_the_same(planted_data, planted_model, tree_fits, monkeypatch):
+    monkeypatch.setattr(boosting, "_GROWING_ROWS_PER_CORE", 1)
+    model = boosting.fit_ensemble(planted_data, replace(QUICK, max_rounds=3))
+    assert [n_kept for _, n_kept in tree_fits] == [1, 1, 1]
+    assert model.losses == planted_model.ensemble.losses[:3]
