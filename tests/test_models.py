@@ -316,3 +316,16 @@ def test_trees_over_many_rows_take_turns_and_come_out_the_same(planted_data, pla
     model = boosting.fit_ensemble(planted_data, replace(QUICK, max_rounds=3))
     assert [n_kept for _, n_kept in tree_fits] == [1, 1, 1]
     assert model.losses == planted_model.ensemble.losses[:3]
+
+
+def test_a_fit_keeps_its_rows_and_examples_out_of_memory(planted_data, tree_fits, monkeypatch):
+    run_stage, levels = boosting._run_stage, []
+
+    def watched_stage(rows, *others):
+        levels.append(rows.storageLevel)
+        return run_stage(rows, *others)
+
+    monkeypatch.setattr(boosting, "_run_stage", watched_stage)
+    boosting.fit_ensemble(planted_data, replace(QUICK, max_rounds=2, trees_per_stage=1))
+    levels += [level for level, _ in tree_fits]
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)] * 4
