@@ -329,3 +329,10 @@ def test_a_fit_keeps_its_rows_and_examples_out_of_memory(planted_data, tree_fits
     boosting.fit_ensemble(planted_data, replace(QUICK, max_rounds=2, trees_per_stage=1))
     levels += [level for level, _ in tree_fits]
     assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)] * 4
+
+
+def test_packed_rows_take_trees_like_plain_ones_and_unpack_whole(planted_data, planted_model, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 700)
+    rows, trees = planted_data.rows.withColumn("game_pk", F.nullif("game_pk", F.lit(5))), planted_model.ensemble.trees
+    cells = softmax.advance(softmax.pack(rows), trees)
+    assert_same_rows(softmax.unpack(cells, rows.schema), softmax.add_trees(rows, trees))
