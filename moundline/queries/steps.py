@@ -14,7 +14,6 @@ from moundline.models.classifier import PitchClassifier
 from moundline.models.settings import ZONE_SETTINGS
 from moundline.models.training_set import TrainingSet
 from moundline.operators import columns, sampling, vocabulary
-from moundline.operators.dedupe import keep_first
 from moundline.operators.lookup import attach
 from moundline.operators.ordered import OrderedGroups
 from moundline.plans import ingest, seasons, training
@@ -138,7 +137,7 @@ def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of every pitch, before any filter."""
-    return keep_first(read_feed(spark, data_dir), PITCH_KEY, FEED_ORDER).drop("received_at")
+    return cleaning.first_copies(read_feed(spark, data_dir), PITCH_KEY, FEED_ORDER).drop("received_at")
 
 
 def clean_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
