@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from moundline import rules
-from moundline.features.cleaning import clean_deliveries, clean_pitches
+from moundline.features.cleaning import clean_deliveries, clean_pitches, first_copies
 from moundline.features.season import build_season_features
 from moundline.functions import pitch
 from moundline.functions.calendar import FIRST_YEAR, LAST_YEAR
 from moundline.functions.common import translate
-from moundline.operators.dedupe import keep_first
 from moundline.plans.ingest import land_windows, landed_chunks
 from moundline.reports.quality import feature_summary, sanity_report
 from moundline.schema import (
@@ -112,7 +111,7 @@ def combine_chunks(
     """Compact the chunks of each year into one sorted season file with the first copy of every pitch."""
     years = range(first_year, last_year + 1)
     with _season_files(spark, chunk_folder, CHUNK_FILE, years, quarantine_folder) as (rows, n_chunks):
-        n_rows = write_season_files(keep_first(rows, GAME_FIRST_KEY, READ_ORDER), season_folder, n_chunks)
+        n_rows = write_season_files(first_copies(rows, GAME_FIRST_KEY, READ_ORDER), season_folder, n_chunks)
     for year in years:
         if year in n_chunks:
             log.info("Season %d: %d chunks combined into %d rows", year, n_chunks[year], n_rows[year])
@@ -193,7 +192,7 @@ def run_season_path(
     chunks = pitch_csv.read_csv_files(spark, chunk_folder, list(seasons), landing.types)
     chunks = chunks.withColumn("season", season_of_file(FILE_COLUMN, CHUNK_FILE))
 
-    combined = keep_first(chunks, GAME_FIRST_KEY, FEED_ORDER)
+    combined = first_copies(chunks, GAME_FIRST_KEY, FEED_ORDER)
     n_combined = write_season_files(combined, season_folder, set(seasons.values()))
     # Combining left no repeats, so cleaning needs no shuffle.
     cleaned = clean_deliveries(read_season_files(spark, season_folder, n_combined), side_codes)

@@ -71,3 +71,8 @@ def test_the_copies_of_a_hot_pitch_are_dropped_before_the_shuffle(spark, small_t
     pitches.explain()
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", capsys.readouterr().out)
     assert values(pitches, "src_order") == [1]
+
+
+def test_pitches_are_cleaned_in_tasks_of_a_set_size(spark, feed_dir, small_tasks):
+    cleaned = steps.clean_pitches(spark, feed_dir)
+    assert _largest_task(cleaned) < 2 * TASK_ROWS and cleaned.count() == N_PITCHES
