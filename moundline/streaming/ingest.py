@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from moundline.features.cleaning import clean_deliveries
+from moundline.features.cleaning import clean_deliveries, first_copies
 from moundline.features.windows import assign_windows
 from moundline.functions import calendar, pitch
 from moundline.functions.calendar import FIRST_YEAR, LAST_YEAR
-from moundline.operators.dedupe import keep_first
 from moundline.plans.seasons import CHUNK_FILE, season_of_file
 from moundline.reports.quality import two_strike_chase_rate
 from moundline.schema import (
@@ -102,7 +101,7 @@ class ChunkCombining(MergeJob):
             parsed = PitchFiles.read(self.spark, self.chunk_folder, self._is_chunk, scratch, only=arrived)
             replace_table(parsed.broken_lines(batch), f"{self.folder}/quarantine/batch={version}")
             rows = parsed.numbered_rows().withColumn("season", season_of_file("file_path", CHUNK_FILE))
-            self.seasons.upsert(version, keep_first(rows, GAME_FIRST_KEY, FILE_ORDER), FILE_ORDER)
+            self.seasons.upsert(version, first_copies(rows, GAME_FIRST_KEY, FILE_ORDER), FILE_ORDER)
 
     def _is_chunk(self, path: Column) -> Column:
         return season_of_file(path, CHUNK_FILE).isin(list(self.years))
@@ -132,7 +131,7 @@ class PitchCleaning(MergeJob):
         return clean_deliveries(feed).select(*CLEANED_TYPES, *FEED_ORDER)
 
     def merge(self, batch: DataFrame, version: int) -> None:
-        self.cleaned.upsert(version, keep_first(batch, GAME_FIRST_KEY, FEED_ORDER), FEED_ORDER)
+        self.cleaned.upsert(version, first_copies(batch, GAME_FIRST_KEY, FEED_ORDER), FEED_ORDER)
 
     def result(self) -> DataFrame:
         return self.cleaned.read().select(*CLEANED_TYPES)

@@ -76,3 +76,15 @@ def test_the_copies_of_a_hot_pitch_are_dropped_before_the_shuffle(spark, small_t
 def test_pitches_are_cleaned_in_tasks_of_a_set_size(spark, feed_dir, small_tasks):
     cleaned = steps.clean_pitches(spark, feed_dir)
     assert _largest_task(cleaned) < 2 * TASK_ROWS and cleaned.count() == N_PITCHES
+
+
+def test_a_stream_batch_is_cleaned_in_tasks_of_a_set_size(spark, feed_dir, small_tasks, monkeypatch):
+    upsert, sizes = KeyedTable.upsert, []
+
+    def watched_upsert(table, version, rows, precedence):
+        sizes.append(_largest_task(rows))
+        upsert(table, version, rows, precedence)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watched_upsert)
+    assert streams.stream_clean_pitches(spark, feed_dir).count() == N_PITCHES
+    assert max(sizes) < 2 * TASK_ROWS
