@@ -93,3 +93,8 @@ def test_a_stream_batch_is_cleaned_in_tasks_of_a_set_size(spark, feed_dir, small
 @pytest.mark.parametrize("add_rate", [season.add_recent_whiff_rate, season.add_recent_ff_usage])
 def test_histories_of_many_players_or_of_one_take_tasks_of_a_set_size(spark, feed_dir, small_tasks, add_rate):
     assert _largest_task(add_rate(materialize(workspace.cleaned(spark, feed_dir)))) < 3 * TASK_ROWS
+
+
+def test_gaps_are_found_in_tasks_of_a_set_size(spark, feed_dir, small_tasks):
+    gaps = quality.at_bat_gaps(spark, feed_dir)
+    assert _largest_task(gaps) < 2 * TASK_ROWS and values(gaps, "n_undelivered") == [1] * N_PITCHES
