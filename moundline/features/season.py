@@ -1,17 +1,22 @@
 """The season feature table: recent form before each pitch, with no history across seasons."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundline import rules
 from moundline.features.history import add_player_rate, add_previous_pitch, tallied_rate, tally
 from moundline.functions import pitch
 from moundline.functions.common import share
+from moundline.operators.columns import stack
 from moundline.operators.ordered import OrderedGroups
+from moundline.operators.slicing import colocate
 from moundline.schema import AT_BAT, SEASON_FEATURE_TYPES, SEASON_KEY, TIME_ORDER
 
+_RATES = ("batter_rolling_whiff_rate", "pitcher_ff_usage")
+
 
 def batter_order() -> list[Column]:
     """Batter by batter, unknown batters last, and each batter's pitches in time order."""
@@ -69,12 +74,29 @@ def add_season_rates(cleaned: DataFrame) -> DataFrame:
     return fill_whiff_rate(rated, cleaned).fillna({"pitcher_ff_usage": rules.SEASON_FF_USAGE.fallback})
 
 
-def build_season_features(cleaned: DataFrame) -> DataFrame:
-    """The feature table for stored cleaned pitches, of any number of seasons at once."""
-    flagged = add_previous_pitch(cleaned, [*AT_BAT, "season"]).withColumns(
+def build_season_features(cleaned: DataFrame, columns: Sequence[str] = tuple(SEASON_FEATURE_TYPES)) -> DataFrame:
+    """The feature table, or some ``columns`` of it, for stored cleaned pitches of any number of seasons at once."""
+    flagged = add_previous_pitch(_rated_at_bats(cleaned), [*AT_BAT, "season"]).withColumns(
         {"is_whiff": pitch.is_whiff(rules.SEASON_WHIFFS).cast("int"), "is_fastball": pitch.is_fastball().cast("int")}
     )
-    return add_season_rates(flagged).select(*SEASON_FEATURE_TYPES)
+    return flagged.select(*columns)
+
+
+def _rated_at_bats(cleaned: DataFrame) -> DataFrame:
+    """The pitches with both rates, partitioned by at-bat.
+
+    Only what the rates depend on goes to the batters and on to the pitchers. The rates come back as rows
+    of their own in the shuffle that the at-bats need anyway, where a join would move the whole pitches again.
+    """
+    place = [*AT_BAT, "season", "game_date", "pitch_number"]
+    whiff = F.when(pitch.is_whiff(rules.SEASON_WHIFFS), F.col("description")).alias("description")
+    fastball = F.when(pitch.is_fastball(), F.col("pitch_type")).alias("pitch_type")
+    rates = add_season_rates(cleaned.select(*place, "batter", "pitcher", whiff, fastball)).select(*place, *_RATES)
+
+    pitches = cleaned.withColumn("is_pitch", F.lit(True))
+    both = colocate(stack([pitches, rates]), AT_BAT, stored=stack([cleaned, cleaned]))
+    rated = both.withColumns({name: F.max(name).over(Window.partitionBy(*place)) for name in _RATES})
+    return rated.where("is_pitch").drop("is_pitch")
 
 
 def ff_usage_in_time_order(cleaned: DataFrame) -> DataFrame:

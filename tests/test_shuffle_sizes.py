@@ -98,3 +98,9 @@ def test_histories_of_many_players_or_of_one_take_tasks_of_a_set_size(spark, fee
 def test_gaps_are_found_in_tasks_of_a_set_size(spark, feed_dir, small_tasks):
     gaps = quality.at_bat_gaps(spark, feed_dir)
     assert _largest_task(gaps) < 2 * TASK_ROWS and values(gaps, "n_undelivered") == [1] * N_PITCHES
+
+
+def test_season_features_shuffle_whole_pitches_once(spark, feed_dir, shuffled):
+    built = season.build_season_features(materialize(workspace.cleaned(spark, feed_dir)))
+    assert sum("release_speed" in columns for columns in shuffled(built)) == 1
+    assert built.count() == N_PITCHES
