@@ -9,7 +9,6 @@ from moundline.queries import workspace
 from moundline.reports import feed, quality
 from moundline.session import side_by_side
 from moundline.sources import tables
-from moundline.sources.scratch import materialize
 
 REPORT_SEASON = 2024
 
@@ -27,9 +26,11 @@ def season_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_path_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the season features and the master features differ, season by season."""
+    needed = ("batter", "pitcher", "pitch_type", "zone", "description")
+    compared = ("season", *quality.COMPARED_COLUMNS)
     by_season, by_master = side_by_side(
         spark,
-        lambda: build_season_features(materialize(workspace.cleaned(spark, data_dir))),
+        lambda: build_season_features(workspace.stored_cleaned(spark, data_dir, *needed), compared),
         lambda: build_master(tables.read_feed(spark, data_dir), columns=quality.COMPARED_COLUMNS),
     )
     return quality.compare_feature_paths(by_season, by_master)

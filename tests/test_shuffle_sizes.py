@@ -104,3 +104,8 @@ def test_season_features_shuffle_whole_pitches_once(spark, feed_dir, shuffled):
     built = season.build_season_features(materialize(workspace.cleaned(spark, feed_dir)))
     assert sum("release_speed" in columns for columns in shuffled(built)) == 1
     assert built.count() == N_PITCHES
+
+
+def test_comparing_the_paths_stores_no_column_that_neither_uses(spark, feed_dir):
+    stored = quality.feature_path_comparison(spark, feed_dir).inputFiles()
+    assert stored and not any("events" in pq.read_schema(path).names for path in stored)
