@@ -9,12 +9,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundline.features.cleaning import clean_pitches, unique_pitches, unseen_pitches, with_season, without_known
+from moundline.features.cleaning import (
+    clean_pitches,
+    first_copies,
+    unique_pitches,
+    unseen_pitches,
+    with_season,
+    without_known,
+)
 from moundline.features.players import STYLE_COLUMNS, TOTAL_COLUMNS, League, pitcher_totals
 from moundline.features.season import build_season_features
 from moundline.operators.columns import conform, missing_columns, stack
-from moundline.operators.dedupe import keep_first, keep_last
-from moundline.operators.lookup import matching
+from moundline.operators.dedupe import keep_last
+from moundline.operators.lookup import matching, split_by
 from moundline.plans.seasons import feature_table
 from moundline.schema import (
     CLEANED_TYPES,
@@ -39,7 +46,7 @@ def raw_table(spark: SparkSession, folder: str) -> SeasonTable:
 
 def write_raw_seasons(feed: DataFrame, folder: str) -> None:
     """Start the raw seasons from the first copy of every pitch of a feed."""
-    pitches = keep_first(_deliveries(feed), PITCH_KEY, FEED_ORDER)
+    pitches = first_copies(_deliveries(feed), PITCH_KEY, FEED_ORDER)
     raw_table(feed.sparkSession, folder).write(with_season(pitches))
 
 
@@ -54,7 +61,8 @@ def merge_corrections(download: DataFrame, folder: str) -> DataFrame:
     table.recover()
     key = list(PITCH_KEY)
     latest = materialize(keep_last(_deliveries(download), key, FEED_ORDER).select(*PITCH_COLUMNS))
-    stored = matching(table.read(), latest, key)
+    in_download, _ = split_by(table.read(), latest, "game_pk")
+    stored = matching(in_download, latest, key)
     stored = stored.select(*key, F.col("season").alias("old_season"), F.struct(*PITCH_COLUMNS).alias("old"))
 
     kept = {name: F.col("old")[name] for name in missing_columns(download, PITCH_COLUMNS)}
@@ -64,7 +72,8 @@ def merge_corrections(download: DataFrame, folder: str) -> DataFrame:
     changes = materialize(merged.where(differs).select(*RAW_SEASON_TYPES, "old_season", outcome.alias("outcome")))
 
     seasons = _seasons_in(changes, "season", "old_season")
-    unchanged = table.read(seasons).join(changes.select(*key), key, "left_anti")
+    changed_games, other_games = split_by(table.read(seasons), changes, "game_pk")
+    unchanged = changed_games.join(changes.select(*key), key, "left_anti").unionByName(other_games)
     table.rewrite(unchanged.unionByName(changes.select(*RAW_SEASON_TYPES)), seasons)
     return changes.select(*key, "outcome")
 

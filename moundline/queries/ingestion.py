@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from moundline.operators.columns import conform, stack
 from moundline.operators.ordered import OrderedGroups
+from moundline.operators.lookup import attach_sparse
 from moundline.plans import ingest, refresh, seasons, validation
 from moundline.queries import workspace
 from moundline.reports import landing
@@ -74,7 +75,7 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "raw")
     refresh.write_raw_seasons(tables.read_feed(spark, data_dir), folder)
     outcomes = refresh.merge_corrections(tables.read_table(spark, data_dir, tables.UPDATES), folder)
-    merged = refresh.raw_table(spark, folder).read().join(outcomes, list(PITCH_KEY), "left")
+    merged = attach_sparse(refresh.raw_table(spark, folder).read(), outcomes, PITCH_KEY)
     return merged.select(*RAW_SEASON_TYPES, "outcome").fillna({"outcome": "unchanged"})
 
 

@@ -109,3 +109,21 @@ def test_season_features_shuffle_whole_pitches_once(spark, feed_dir, shuffled):
 def test_comparing_the_paths_stores_no_column_that_neither_uses(spark, feed_dir):
     stored = quality.feature_path_comparison(spark, feed_dir).inputFiles()
     assert stored and not any("events" in pq.read_schema(path).names for path in stored)
+
+
+def _assert_other_games_pass_by(rows: DataFrame, capsys) -> None:
+    rows.explain()
+    assert re.search(r"BroadcastHashJoin \[game_pk#\w+\], \[game_pk#\w+\], LeftAnti", capsys.readouterr().out)
+
+
+def test_a_sparse_join_equals_a_left_join_for_null_and_repeated_keys(spark):
+    stored = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (1, None), (2, 1), (None, 1)], "game int, pitch int")
+    few = spark.createDataFrame([(1, 1, 5), (1, 1, 6), (None, 1, 7), (3, 1, 8)], "game int, pitch int, mark int")
+    assert_same_rows(lookup.attach_sparse(stored, few, ["game", "pitch"]), stored.join(few, ["game", "pitch"], "left"))
+
+
+def test_corrections_leave_other_games_unshuffled(spark, feed_dir, capsys):
+    merged = ingestion.upsert_corrections(spark, feed_dir)
+    _assert_other_games_pass_by(merged, capsys)
+    outcomes = dict(merged.groupBy("outcome").count().collect())
+    assert outcomes == {"inserted": 1, "updated": 1, "unchanged": N_PITCHES - 1}
