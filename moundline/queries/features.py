@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from moundline.features import season, serving
 from moundline.features.cleaning import unseen_pitches
 from moundline.features.master import ADJUSTABLE_COLUMNS, MasterSettings
+from moundline.operators.lookup import attach_sparse
 from moundline.plans import master, refresh, seasons
 from moundline.queries import workspace
 from moundline.reports import drift
 from moundline.rules import SIDE_CODES
-from moundline.schema import LABELS, PITCH_KEY, SEASON_FEATURE_TYPES, SEASON_KEY
+from moundline.schema import GAME_FIRST_KEY, LABELS, PITCH_KEY, SEASON_FEATURE_TYPES
 from moundline.sources import tables
 from moundline.sources.scratch import materialize, new_folder
 
@@ -39,7 +40,7 @@ def refresh_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the later download to the stored season features, and return them with the added pitches marked."""
     folder = workspace.feature_folder(spark, data_dir)
     added = refresh.refresh_features(tables.read_updates(spark, data_dir), folder).withColumn("is_new", F.lit(True))
-    refreshed = seasons.feature_table(spark, folder).read().join(added, list(SEASON_KEY), "left")
+    refreshed = attach_sparse(seasons.feature_table(spark, folder).read(), added, GAME_FIRST_KEY)
     return refreshed.select(*SEASON_FEATURE_TYPES, "is_new").fillna({"is_new": False})
 
 

@@ -127,3 +127,9 @@ def test_corrections_leave_other_games_unshuffled(spark, feed_dir, capsys):
     _assert_other_games_pass_by(merged, capsys)
     outcomes = dict(merged.groupBy("outcome").count().collect())
     assert outcomes == {"inserted": 1, "updated": 1, "unchanged": N_PITCHES - 1}
+
+
+def test_marking_new_pitches_leaves_other_games_unshuffled(spark, feed_dir, capsys):
+    refreshed = features.refresh_season_features(spark, feed_dir)
+    _assert_other_games_pass_by(refreshed, capsys)
+    assert dict(refreshed.groupBy("is_new").count().collect()) == {True: 1, False: N_PITCHES}
