@@ -133,3 +133,11 @@ def test_marking_new_pitches_leaves_other_games_unshuffled(spark, feed_dir, caps
     refreshed = features.refresh_season_features(spark, feed_dir)
     _assert_other_games_pass_by(refreshed, capsys)
     assert dict(refreshed.groupBy("is_new").count().collect()) == {True: 1, False: N_PITCHES}
+
+
+def test_no_shuffle_carries_pitches_with_their_chances(spark, feed_dir, configure, shuffled):
+    master = workspace.stored_master(spark, feed_dir)
+    encoder = TrainingSet.prepare(master, "zone").encoder
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    of_pitches = [columns for columns in shuffled(encoder.transform(master)) if "game_pk" in columns]
+    assert len(of_pitches) == 2 and not any({"chances", "pitcher_shares"} & columns for columns in of_pitches)
