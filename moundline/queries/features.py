@@ -55,7 +55,7 @@ def refresh_master_features(spark: SparkSession, data_dir: str) -> DataFrame:
     master.write_master(tables.read_feed(spark, data_dir), path)
     origins = master.refresh_master(tables.read_table(spark, data_dir, tables.UPDATES), path)
     refreshed = spark.read.parquet(path)
-    marked = refreshed.join(origins, list(PITCH_KEY), "left").fillna({"origin": "kept"})
+    marked = attach_sparse(refreshed, origins, PITCH_KEY).fillna({"origin": "kept"})
     return marked.select(*refreshed.columns, "origin")
 
 

@@ -141,3 +141,9 @@ def test_no_shuffle_carries_pitches_with_their_chances(spark, feed_dir, configur
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     of_pitches = [columns for columns in shuffled(encoder.transform(master)) if "game_pk" in columns]
     assert len(of_pitches) == 2 and not any({"chances", "pitcher_shares"} & columns for columns in of_pitches)
+
+
+def test_marking_origins_leaves_other_games_unshuffled(spark, feed_dir, capsys):
+    refreshed = features.refresh_master_features(spark, feed_dir)
+    _assert_other_games_pass_by(refreshed, capsys)
+    assert dict(refreshed.groupBy("origin").count().collect()) == {"added": 1, "replaced": 1, "kept": N_PITCHES - 1}
