@@ -6,23 +6,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_PORTION_BYTES = 2 << 20
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
-
+from moundline.session import prefer_small_batches
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Have Spark send Python a few megabytes at a time, unless the session has a limit of its own.
-
-    A default batch of documents is tens of megabytes, of which a task holds several copies outside the heap.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+_PORTION_BYTES = 2 << 20
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

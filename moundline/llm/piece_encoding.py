@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from moundline.functions.common import constant_array
-from moundline.llm.batches import arrow_schema, offsets_of, portions, prefer_small_batches, runs_of
+from moundline.llm.batches import arrow_schema, offsets_of, portions, runs_of
 from moundline.llm.piece_lattice import segment_words, word_key
 from moundline.llm.piece_model import PieceModel
-from moundline.session import shuffle_partitions
+from moundline.session import prefer_small_batches, shuffle_partitions
 
 BLOCK_BYTES = 32 << 20
 

@@ -14,9 +14,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundline.llm.batches import describe_texts, prefer_small_batches
+from moundline.llm.batches import describe_texts
 from moundline.llm.factorization import FactorizationMachine, FitSettings, slots_of
 from moundline.llm.selection import with_ids
+from moundline.session import prefer_small_batches
 from moundline.sources.scratch import materialize, temporary_folder
 
 THRESHOLD = 0.3

@@ -6,6 +6,7 @@ import random
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -336,3 +337,15 @@ def test_packed_rows_take_trees_like_plain_ones_and_unpack_whole(planted_data, p
     rows, trees = planted_data.rows.withColumn("game_pk", F.nullif("game_pk", F.lit(5))), planted_model.ensemble.trees
     cells = softmax.advance(softmax.pack(rows), trees)
     assert_same_rows(softmax.unpack(cells, rows.schema), softmax.add_trees(rows, trees))
+
+
+def test_packed_rows_reach_python_a_few_megabytes_at_a_time(spark):
+    keys = (f"id AS {name}" for name in PITCH_KEY)
+    rows = spark.newSession().range(0, 100_000, numPartitions=1).selectExpr(*keys)
+    cells = softmax.pack(rows.withColumn("chances", F.array(*map(F.rand, range(30)))))
+
+    def sizes(groups):
+        return (pa.record_batch({"n_bytes": [group.nbytes]}) for group in groups)
+
+    received = values(cells.mapInArrow(sizes, "n_bytes bigint"), "n_bytes", by="n_bytes")
+    assert sum(received) > 20e6 and max(received) < 9e6
