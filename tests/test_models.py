@@ -349,3 +349,22 @@ def test_packed_rows_reach_python_a_few_megabytes_at_a_time(spark):
 
     received = values(cells.mapInArrow(sizes, "n_bytes bigint"), "n_bytes", by="n_bytes")
     assert sum(received) > 20e6 and max(received) < 9e6
+
+
+def test_a_large_fit_frees_the_last_stage_before_its_trees_grow(planted_data, planted_model, monkeypatch):
+    run_stage, given, n_kept = boosting._run_stage, [], []
+
+    def watched_stage(rows, *others):
+        given.append(rows)
+        n_kept.append(sum(own.is_cached for own in given))
+        return run_stage(rows, *others)
+
+    monkeypatch.setattr(boosting, "_run_stage", watched_stage)
+    monkeypatch.setattr(boosting, "_EARLY_RELEASE_ROWS", 1, raising=False)
+    assert boosting.fit_ensemble(planted_data, QUICK).losses == planted_model.ensemble.losses
+    assert n_kept == [1, 1]
+
+
+def test_packed_rows_take_far_less_room_than_their_values(planted_data):
+    packed = softmax.pack(planted_data.rows).agg(F.sum(F.length("batch"))).first()[0]
+    assert packed < planted_data.rows.toArrow().nbytes / 2
