@@ -22,6 +22,7 @@ from moundline.models.settings import TYPE_SETTINGS, BoostingSettings
 from moundline.models.training_set import TrainingSet, add_split
 from moundline.models.trees import Tree
 from moundline.operators.columns import SchemaError
+from moundline.operators.sampling import lot
 from moundline.plans import training
 from moundline.queries import features_sql, models, workspace
 from moundline.schema import MASTER_TYPES, MODEL_FEATURES, PITCH_KEY, ddl
@@ -368,3 +369,24 @@ def test_a_large_fit_frees_the_last_stage_before_its_trees_grow(planted_data, pl
 def test_packed_rows_take_far_less_room_than_their_values(planted_data):
     packed = softmax.pack(planted_data.rows).agg(F.sum(F.length("batch"))).first()[0]
     assert packed < planted_data.rows.toArrow().nbytes / 2
+
+
+def test_each_tree_hashes_the_keys_for_its_draw_once(planted_data, monkeypatch):
+    draw, rounds = boosting._draw, []
+
+    def watched_draw(settings, round_no):
+        rounds.append(round_no)
+        return draw(settings, round_no)
+
+    monkeypatch.setattr(boosting, "_draw", watched_draw)
+    model = boosting.fit_ensemble(planted_data, replace(QUICK, learning_rate=0.04, max_rounds=4))
+    in_training = planted_data.rows.where("NOT is_test")
+    drawn = [in_training.where(lot(PITCH_KEY, QUICK.seed, f"round {n}") < 0.8).count() for n in (1, 1, 3, 3)]
+    assert rounds == [1, 3] and [tree.n_rows[0] for tree in model.grown] == drawn
+
+
+def test_cells_without_a_drawn_row_add_nothing(planted_data, planted_model):
+    cells, nobody = softmax.pack(planted_data.rows), F.transform("keys", lambda key: F.lit(False))
+    tree = planted_model.ensemble.trees[0]
+    assert softmax.examples(cells, nobody, tree.projection, np.ones(3)).collect() == []
+    assert not softmax.leaf_sums(softmax.route(cells, [tree], [nobody]), [], len(tree.right)).any()
