@@ -51,11 +51,11 @@ def feature_drift(stored: DataFrame, new: DataFrame) -> DataFrame:
 def changed_values(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per pitch and numeric column whose value differs between two tables of the same pitches."""
 
-    def values(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*PITCH_KEY, F.array(*(F.col(column).cast("double") for column in columns)).alias(name))
+    def values(side: str) -> Column:
+        return F.array(*(F.col(f"{side}.{column}").cast("double") for column in columns)).alias(f"{side}_value")
 
-    both = values(before, "old_value").join(values(after, "new_value"), list(PITCH_KEY))
-    named = both.withColumn("column_name", F.lit(list(columns)))
+    both = before.alias("old").join(after.alias("new"), list(PITCH_KEY))
+    named = both.select(*PITCH_KEY, values("old"), values("new"), F.lit(list(columns)).alias("column_name"))
     cells = named.select(*PITCH_KEY, F.inline(F.arrays_zip("column_name", "old_value", "new_value")))
     old, new = F.col("old_value"), F.col("new_value")
     return cells.where((old.isNull() != new.isNull()) | (F.abs(old - new) > _NOISE))

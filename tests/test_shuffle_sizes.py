@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundline.features import season
+from moundline.features.master import build_master
 from moundline.models.training_set import TrainingSet
 from moundline.operators import lookup, slicing
 from moundline.queries import features, ingestion, quality, steps, streams, workspace
 from moundline.sources.keyed_table import KeyedTable
 from moundline.sources.scratch import materialize
+from moundline.sources.tables import read_feed
 from tests.builders import deliveries, values
 from tests.compare import assert_same_rows
 
@@ -147,3 +149,19 @@ def test_marking_origins_leaves_other_games_unshuffled(spark, feed_dir, capsys):
     refreshed = features.refresh_master_features(spark, feed_dir)
     _assert_other_games_pass_by(refreshed, capsys)
     assert dict(refreshed.groupBy("origin").count().collect()) == {"added": 1, "replaced": 1, "kept": N_PITCHES - 1}
+
+
+def test_a_large_master_build_sends_the_rates_to_the_pitches(spark, feed_dir, small_tasks, shuffled):
+    built = build_master(read_feed(spark, feed_dir))
+    assert not any("release_speed" in columns for columns in shuffled(built))
+    assert built.count() == N_PITCHES and spark.catalog.listTables(pattern="moundline*") == []
+
+
+def test_a_master_build_in_buckets_equals_the_plain_one_even_for_null_keys(spark, odd_dir, configure):
+    keys = {"game_pk": 7, "at_bat_number": 11, "pitch_number": 13, "game_date": 17}
+    gaps = {name: F.when(F.col("src_order") % every > 0, F.col(name)) for name, every in keys.items()}
+    feed = read_feed(spark, odd_dir).withColumns(gaps)
+    plain = materialize(build_master(feed))
+    configure(slicing.TASK_ROWS_SETTING, feed.count() // 3)
+    configure(slicing.HOT_GROUP_SETTING, 1)
+    assert_same_rows(build_master(feed), plain)
