@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundline import rules
+from moundline.features.cleaning import in_shuffle_layout
 from moundline.features.history import add_player_rate, add_previous_pitch, tallied_rate, tally
 from moundline.functions import pitch
 from moundline.functions.common import share
@@ -94,7 +95,7 @@ def _rated_at_bats(cleaned: DataFrame) -> DataFrame:
     rates = add_season_rates(cleaned.select(*place, "batter", "pitcher", whiff, fastball)).select(*place, *_RATES)
 
     pitches = cleaned.withColumn("is_pitch", F.lit(True))
-    both = colocate(stack([pitches, rates]), AT_BAT, stored=stack([cleaned, cleaned]))
+    both = colocate(in_shuffle_layout(stack([pitches, rates])), AT_BAT, stored=stack([cleaned, cleaned]))
     rated = both.withColumns({name: F.max(name).over(Window.partitionBy(*place)) for name in _RATES})
     return rated.where("is_pitch").drop("is_pitch")
 

@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from moundline.features.cleaning import in_shuffle_layout
 from moundline.features.windows import assign_windows, unlanded_windows
 from moundline.functions import calendar
 from moundline.functions.calendar import FIRST_YEAR, LAST_YEAR
 from moundline.operators.columns import conform, missing_columns, select_available, stack, without_nan
+from moundline.operators.slicing import in_ranges, tasks_for
 from moundline.schema import FEED_ORDER, PITCH_COLUMNS, PITCH_TYPES
 from moundline.sources import files
 from moundline.sources.pitch_csv import write_csv_files
@@ -52,6 +54,7 @@ def land_windows(
     listing: DataFrame | None = None,
     columns: Sequence[str] = PITCH_COLUMNS,
     windows_per_commit: int | None = None,
+    compression: str | None = None,
 ) -> Landing:
     """Write the feed's rows of every window that is not landed yet, with those ``columns`` that it has.
 
@@ -74,7 +77,8 @@ def land_windows(
         windows = pending[start : start + step]
         days = F.col("game_date").between(str(windows[0].window_start), str(windows[-1].window_end))
         due = F.col("window_start").isin([window.window_start for window in windows])
-        landed += _commit_chunks(assign_windows(rows.where(days), first_year, last_year).where(due), types, folder)
+        in_windows = assign_windows(rows.where(days), first_year, last_year).where(due)
+        landed += _commit_chunks(in_windows, types, folder, compression)
 
     empty = sorted({window[FILE_COLUMN] for window in pending} - set(landed))
     log.info("Landed %d chunks in %s", len(landed), folder)
@@ -83,14 +87,17 @@ def land_windows(
     return Landing(landed, empty, types)
 
 
-def _commit_chunks(rows: DataFrame, columns: Iterable[str], folder: str) -> list[str]:
+def _commit_chunks(rows: DataFrame, columns: Iterable[str], folder: str, compression: str | None) -> list[str]:
     # Either way a small window gets one part file and a large one is spread over many tasks.
-    named = rows.withColumn(FILE_COLUMN, calendar.chunk_name(F.col("window_start")))
-    unnumbered = missing_columns(rows, FEED_ORDER)
-    arranged = named.hint("rebalance", FILE_COLUMN) if unnumbered else named.orderBy(FILE_COLUMN, *FEED_ORDER)
+    named = in_shuffle_layout(rows.withColumn(FILE_COLUMN, calendar.chunk_name(F.col("window_start"))))
+    if missing_columns(rows, FEED_ORDER):
+        arranged = named.hint("rebalance", FILE_COLUMN)
+    else:
+        order = [FILE_COLUMN, *FEED_ORDER]
+        arranged = in_ranges(named, order, tasks_for(rows.sparkSession, rows.count())).sortWithinPartitions(order)
     chunks = arranged.select(*columns, FILE_COLUMN)
     written = Observation()
-    write_csv_files(chunks.observe(written, F.collect_set(FILE_COLUMN).alias("names")), folder)
+    write_csv_files(chunks.observe(written, F.collect_set(FILE_COLUMN).alias("names")), folder, compression)
     names = sorted(written.get["names"])
     if names:
         files.write_text(chunks.sparkSession, f"{folder}/{_RECEIPTS}/{uuid.uuid4().hex}", "\n".join(names))

@@ -5,7 +5,7 @@ Every stage handles all its seasons in one Spark job and replaces only the seaso
 
 import logging
 import re
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,11 +13,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from moundline import rules
-from moundline.features.cleaning import clean_deliveries, clean_pitches, first_copies
+from moundline.features.cleaning import clean_deliveries, clean_pitches, first_copies, in_shuffle_layout
 from moundline.features.season import build_season_features
 from moundline.functions import pitch
 from moundline.functions.calendar import FIRST_YEAR, LAST_YEAR
 from moundline.functions.common import translate
+from moundline.operators.columns import stack
+from moundline.operators.dedupe import keep_first
+from moundline.operators.lookup import split_by
+from moundline.operators.slicing import in_ranges, tasks_for
 from moundline.plans.ingest import land_windows, landed_chunks
 from moundline.reports.quality import feature_summary, sanity_report
 from moundline.schema import (
@@ -31,7 +35,7 @@ from moundline.schema import (
 )
 from moundline.sources import pitch_csv
 from moundline.sources.pitch_files import READ_ORDER, PitchFiles
-from moundline.sources.scratch import temporary_folder
+from moundline.sources.scratch import materialize, temporary_folder
 from moundline.sources.season_table import SeasonTable
 from moundline.sources.tables import check_deliveries
 from moundline.sources.text_files import FILE_COLUMN
@@ -77,16 +81,29 @@ def _season_files(
         yield parsed.sound_rows().withColumn("season", season), n_files
 
 
-def write_season_files(pitches: DataFrame, folder: str, seasons: Collection[int]) -> dict[int, int]:
+def write_season_files(
+    pitches: DataFrame,
+    folder: str,
+    seasons: Collection[int],
+    *,
+    arrival: Sequence[str] = (),
+    n_tasks: int | None = None,
+    compression: str | None = None,
+) -> dict[int, int]:
     """Write raw pitches of these seasons as ``season_<year>.csv``, sorted by time; return the rows per season.
 
     The sort is a range shuffle, so a season is written by many tasks whose parts follow in name order.
+    With ``arrival``, the same shuffle serves to keep only the first of a pitch's copies that share a date.
     """
     names = {season: f"season_{season}.csv" for season in sorted(seasons)}
-    rows = pitches.select(translate(F.col("season"), names).cast("string").alias(FILE_COLUMN), *PITCH_COLUMNS)
+    order = [FILE_COLUMN, *TIME_ORDER]
+    named = pitches.withColumn(FILE_COLUMN, translate(F.col("season"), names).cast("string"))
+    ranged = in_ranges(in_shuffle_layout(named), order, n_tasks)
+    rows = (keep_first(ranged, order, arrival) if arrival else ranged).select(FILE_COLUMN, *PITCH_COLUMNS)
     written = Observation()
     counts = F.array(*(F.count_if(F.col(FILE_COLUMN) == name) for name in names.values()), F.count("*"))
-    pitch_csv.write_csv_files(rows.orderBy(FILE_COLUMN, *TIME_ORDER).observe(written, counts.alias("rows")), folder)
+    counted = rows.sortWithinPartitions(order).observe(written, counts.alias("rows"))
+    pitch_csv.write_csv_files(counted, folder, compression)
     n_rows = dict(zip(names, written.get["rows"]))
     for season in (season for season, count in n_rows.items() if count == 0):
         pitch_csv.write_header_only(rows, folder, names[season])
@@ -175,31 +192,50 @@ def run_season_path(
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
     side_codes: Mapping[str, int] = rules.SIDE_CODES,
+    compression: str | None = "gzip",
 ) -> DataFrame:
     """Land, combine, clean and add features under ``folder``, and summarize every season.
 
     The job can be stopped anywhere and run again: finished windows are not landed twice, and each
     later stage replaces its output from the files of the stage before. The chunks keep ``src_order``,
-    because the first copy of a pitch may lie in any window.
+    because the first copy of a pitch may lie in any window. The parts of both CSV stages get this ``compression``.
     """
     spark = check_deliveries(feed).sparkSession
     chunk_folder, season_folder = f"{folder}/chunks", f"{folder}/seasons"
     cleaned_folder, feature_folder = f"{folder}/cleaned", f"{folder}/features"
 
-    landing = land_windows(feed, chunk_folder, first_year, last_year, columns=(*PITCH_COLUMNS, *FEED_ORDER))
+    columns = (*PITCH_COLUMNS, *FEED_ORDER)
+    landing = land_windows(feed, chunk_folder, first_year, last_year, columns=columns, compression=compression)
     found = (re.search(CHUNK_FILE, name) for name in landed_chunks(spark, chunk_folder))
     seasons = {name.string: int(name[1]) for name in found if name and first_year <= int(name[1]) <= last_year}
     chunks = pitch_csv.read_csv_files(spark, chunk_folder, list(seasons), landing.types)
     chunks = chunks.withColumn("season", season_of_file(FILE_COLUMN, CHUNK_FILE))
 
-    combined = first_copies(chunks, GAME_FIRST_KEY, FEED_ORDER)
-    n_combined = write_season_files(combined, season_folder, set(seasons.values()))
+    game_days = materialize(chunks.groupBy("season", FILE_COLUMN, "game_pk", "game_date").count())
+    n_tasks = tasks_for(spark, game_days.agg(F.sum("count")).first()[0] or 0)
+    with temporary_folder(spark, "combine") as scratch:
+        dated = _settle_dates(chunks, game_days, scratch)
+        n_combined = write_season_files(
+            dated, season_folder, set(seasons.values()), arrival=FEED_ORDER, n_tasks=n_tasks, compression=compression
+        )
     # Combining left no repeats, so cleaning needs no shuffle.
     cleaned = clean_deliveries(read_season_files(spark, season_folder, n_combined), side_codes)
     cleaned_table(spark, cleaned_folder).write(cleaned, n_combined)
     features = write_season_features(spark, cleaned_folder, feature_folder, n_combined)
 
-    sizes = F.count_distinct(FILE_COLUMN).alias("n_chunks"), F.count("*").alias("n_landed")
-    landed = chunks.groupBy("season").agg(*sizes)
+    sizes = F.count_distinct(FILE_COLUMN).alias("n_chunks"), F.sum("count").alias("n_landed")
+    landed = game_days.groupBy("season").agg(*sizes)
     counted = landed.withColumn("n_combined", translate(F.col("season"), n_combined).cast("bigint"))
     return counted.join(feature_summary(features), "season", "left").fillna({"n_cleaned": 0})
+
+
+def _settle_dates(chunks: DataFrame, game_days: DataFrame, scratch: str) -> DataFrame:
+    """The chunks with each pitch on one date per season, so that sorting by time brings all its copies together.
+
+    Only games that were delivered under several dates are shuffled for that. They go by hash, which a null has too.
+    """
+    moved = game_days.groupBy("season", "game_pk").count().where(F.col("count") > 1)
+    game = F.xxhash64("game_pk").alias("game")
+    unsettled, others = split_by(chunks.select("*", game), moved.select(game), "game")
+    settled = first_copies(materialize(unsettled.drop("game"), scratch), GAME_FIRST_KEY, FEED_ORDER)
+    return stack([settled, others.drop("game")])

@@ -189,3 +189,28 @@ def test_profiles_count_a_download_once_even_after_a_stop(spark, odd_dir, tmp_pa
     profiles.refresh(download)
     last_refresh = ["n_new", "old_style"]
     assert_same_rows(profiles.read().drop(*last_refresh), expected.drop_columns(last_refresh))
+
+
+def test_the_season_path_keeps_first_copies_and_shuffles_only_moved_games_for_it(spark, tmp_path, monkeypatch):
+    moved = [{"game_date": "2024-07-01", "zone": None}, {}, {"game_date": "2023-05-01"}]
+    copies = [{"game_pk": game, "pitch_number": 1} | change for game in (2, None) for change in moved]
+    feed = deliveries(spark, [{"zone": None}, {}, {"pitch_number": 1}, {"pitch_number": 2, "zone": None}, *copies])
+    first_copies, shuffled_games = seasons.first_copies, set()
+
+    def watched_first_copies(rows, *others):
+        shuffled_games.update(values(rows, "game_pk"))
+        return first_copies(rows, *others)
+
+    monkeypatch.setattr(seasons, "first_copies", watched_first_copies)
+    summary = seasons.run_season_path(feed, str(tmp_path))
+    counts = values(summary, "season", "n_chunks", "n_landed", "n_combined", "n_cleaned", by="season")
+    assert counts == [(2023, 1, 2, 2, 2), (2024, 2, 8, 4, 1)] and shuffled_games == {2, None}
+
+
+def test_the_season_path_writes_compressed_files_that_the_single_stages_read(spark, tmp_path):
+    seasons.run_season_path(deliveries(spark, [{}, {"events": "two\nlines"}, {"pitch_number": 1}]), str(tmp_path))
+    assert {path.suffix for stage in ("chunks", "seasons") for path in data_files(tmp_path / stage)} == {".gz"}
+    chunks, files, again, cleaned, bad = (str(tmp_path / name) for name in ("chunks", "seasons", "a", "b", "bad"))
+    assert seasons.combine_chunks(spark, chunks, again, bad).rows == {2024: 2}
+    assert seasons.clean_season_files(spark, files, cleaned, bad) == {2024: 2}
+    assert values(seasons.cleaned_table(spark, cleaned).read(), "events") == [None, "two\nlines"]
