@@ -390,3 +390,14 @@ def test_cells_without_a_drawn_row_add_nothing(planted_data, planted_model):
     tree = planted_model.ensemble.trees[0]
     assert softmax.examples(cells, nobody, tree.projection, np.ones(3)).collect() == []
     assert not softmax.leaf_sums(softmax.route(cells, [tree], [nobody]), [], len(tree.right)).any()
+
+
+@pytest.mark.parametrize("fan_in", [2, 64])
+def test_routed_rows_stay_in_a_data_frame_and_add_up_over_any_tasks(planted_data, planted_model, monkeypatch, fan_in):
+    monkeypatch.setattr(softmax, "_FAN_IN", fan_in)
+    tree, cells = planted_model.ensemble.trees[0], softmax.pack(planted_data.rows.repartition(7, "class_code"))
+    packed = softmax.route(cells, [tree], [boosting._draw(QUICK, 1)])
+    assert packed.dtypes == [("batch", "binary")]
+    refitted = tree.fitted(softmax.leaf_sums(packed, [], len(tree.right)), QUICK.max_leaves, QUICK.learning_rate)
+    assert list(refitted.n_rows) == list(tree.n_rows)
+    np.testing.assert_allclose(refitted.scores, tree.scores, rtol=0, atol=1e-12)
