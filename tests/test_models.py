@@ -8,6 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Observation
@@ -401,3 +402,19 @@ def test_routed_rows_stay_in_a_data_frame_and_add_up_over_any_tasks(planted_data
     refitted = tree.fitted(softmax.leaf_sums(packed, [], len(tree.right)), QUICK.max_leaves, QUICK.learning_rate)
     assert list(refitted.n_rows) == list(tree.n_rows)
     np.testing.assert_allclose(refitted.scores, tree.scores, rtol=0, atol=1e-12)
+
+
+def test_rounds_that_share_a_tree_are_scored_as_one(planted_data, monkeypatch):
+    trees = boosting.fit_ensemble(planted_data, replace(QUICK, learning_rate=0.02, max_rounds=6)).grown
+    broadcast, sent = SparkContext.broadcast, []
+
+    def watched_broadcast(context, value):
+        sent.append(len(value))
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", watched_broadcast)
+    scored = softmax.add_trees(planted_data.rows.withColumn("start", F.col("chances")), trees).toPandas()
+    slots = np.stack(scored.features).astype(float)
+    odds = np.stack(scored.start) * np.exp(sum(tree.scores[tree.leaves_of(slots)] for tree in trees))
+    np.testing.assert_allclose(np.stack(scored.chances), odds / odds.sum(axis=1, keepdims=True), rtol=1e-12)
+    assert sent == [2]
