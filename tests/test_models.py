@@ -418,3 +418,13 @@ def test_rounds_that_share_a_tree_are_scored_as_one(planted_data, monkeypatch):
     odds = np.stack(scored.start) * np.exp(sum(tree.scores[tree.leaves_of(slots)] for tree in trees))
     np.testing.assert_allclose(np.stack(scored.chances), odds / odds.sum(axis=1, keepdims=True), rtol=1e-12)
     assert sent == [2]
+
+
+@pytest.mark.parametrize("order", "CF")
+def test_routing_reads_only_the_slots_that_a_tree_splits_on(order):
+    splits = "If (feature 0 in {1.0,299.0}) Predict: If (feature 1 <= 0.5) Predict: Predict:"
+    projection = np.array([[1, 0, 0], [0, 1, 0], [0, -1, 0], [0, 0, 1], [0, 0, 0]], float)
+    tree = Tree.parse(splits, ["code", "player", "unused"], projection, 300)
+    used = [[1, 9, 0], [299, 0, 0], [0, 1, 0.5], [43, 1, 0.25], [298, 0, 1]]
+    slots = np.array([[*row, np.nan, np.nan] for row in used], order=order)
+    assert list(tree.leaves_of(slots)) == [1, 1, 3, 4, 3]
