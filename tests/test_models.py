@@ -428,3 +428,13 @@ def test_routing_reads_only_the_slots_that_a_tree_splits_on(order):
     used = [[1, 9, 0], [299, 0, 0], [0, 1, 0.5], [43, 1, 0.25], [298, 0, 1]]
     slots = np.array([[*row, np.nan, np.nan] for row in used], order=order)
     assert list(tree.leaves_of(slots)) == [1, 1, 3, 4, 3]
+
+
+def test_the_losses_of_a_shared_tree_follow_from_its_summed_scores(planted_data, planted_model):
+    tree, everybody = planted_model.ensemble.trees[0], F.transform("keys", lambda key: F.lit(True))
+    packed = softmax.route(softmax.pack(planted_data.rows), [tree], [everybody])
+    # Chances that were rewritten in every round would underflow on the way there, and come back wrong.
+    detour = np.zeros_like(tree.scores) + [0, -400, -400]
+    losses = softmax.round_losses(packed, [[tree.scores, detour, detour, -detour, -detour]])
+    assert losses[0] == pytest.approx(list(planted_model.ensemble.losses[0][1:]), rel=1e-12)
+    assert losses[4] == pytest.approx(losses[0], rel=1e-9)
