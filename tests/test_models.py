@@ -438,3 +438,18 @@ def test_the_losses_of_a_shared_tree_follow_from_its_summed_scores(planted_data,
     losses = softmax.round_losses(packed, [[tree.scores, detour, detour, -detour, -detour]])
     assert losses[0] == pytest.approx(list(planted_model.ensemble.losses[0][1:]), rel=1e-12)
     assert losses[4] == pytest.approx(losses[0], rel=1e-9)
+
+
+def test_importance_scores_a_pitch_again_only_if_shuffling_changed_it(planted, planted_model, monkeypatch):
+    predict, given = PitchClassifier.predict, []
+
+    def watched_predict(model, rows):
+        given.append(rows.select(*PITCH_KEY, *MODEL_FEATURES))
+        return predict(model, rows)
+
+    monkeypatch.setattr(PitchClassifier, "predict", watched_predict)
+    ranking = evaluation.feature_importance(planted_model, planted).toPandas().set_index("feature")
+    (scored,) = given
+    assert scored.count() == scored.distinct().count()
+    kept = planted_model.ensemble.losses[planted_model.ensemble.n_rounds - 1]
+    assert list(ranking.shuffled_loss[["balls", "prev_pitch_type"]]) == pytest.approx([kept.test_loss] * 2)
