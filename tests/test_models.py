@@ -453,3 +453,11 @@ def test_importance_scores_a_pitch_again_only_if_shuffling_changed_it(planted, p
     assert scored.count() == scored.distinct().count()
     kept = planted_model.ensemble.losses[planted_model.ensemble.n_rounds - 1]
     assert list(ranking.shuffled_loss[["balls", "prev_pitch_type"]]) == pytest.approx([kept.test_loss] * 2)
+
+
+def test_examples_leave_out_their_zeros_and_nothing_else(planted_data, planted_model):
+    tree, everybody = planted_model.ensemble.trees[0], F.transform("keys", lambda key: F.lit(True))
+    given = softmax.examples(softmax.pack(planted_data.rows), everybody, tree.projection, np.ones(3)).collect()
+    inputs = np.stack(planted_data.rows.where("NOT is_test").toPandas().features).astype(float) @ tree.projection
+    np.testing.assert_allclose([row.inputs.toArray() for row in given], inputs, rtol=1e-12)
+    assert sum(len(row.inputs.values) for row in given) == np.count_nonzero(inputs) < inputs.size
