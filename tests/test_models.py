@@ -461,3 +461,18 @@ def test_examples_leave_out_their_zeros_and_nothing_else(planted_data, planted_m
     inputs = np.stack(planted_data.rows.where("NOT is_test").toPandas().features).astype(float) @ tree.projection
     np.testing.assert_allclose([row.inputs.toArray() for row in given], inputs, rtol=1e-12)
     assert sum(len(row.inputs.values) for row in given) == np.count_nonzero(inputs) < inputs.size
+
+
+@pytest.mark.parametrize("rows_per_task, n_tasks", [(500_000, 2), (700, 4), (10, 8)])
+def test_a_tree_gets_all_its_rows_in_no_more_tasks_than_needed(spark, planted_data, monkeypatch, rows_per_task, n_tasks):
+    fit, given = DecisionTreeRegressor.fit, []
+
+    def watched_fit(grower, examples):
+        given.append((examples.rdd.getNumPartitions(), examples.count()))
+        return fit(grower, examples)
+
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", watched_fit)
+    monkeypatch.setattr(boosting, "_GROWING_ROWS_PER_TASK", rows_per_task, raising=False)
+    settings = replace(QUICK, max_rounds=1, trees_per_stage=spark.sparkContext.defaultParallelism)
+    (tree,) = boosting.fit_ensemble(replace(planted_data, rows=planted_data.rows.repartition(8)), settings).grown
+    assert given == [(n_tasks, tree.n_rows[0])]
