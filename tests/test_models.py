@@ -476,3 +476,34 @@ def test_a_tree_gets_all_its_rows_in_no_more_tasks_than_needed(spark, planted_da
     settings = replace(QUICK, max_rounds=1, trees_per_stage=spark.sparkContext.defaultParallelism)
     (tree,) = boosting.fit_ensemble(replace(planted_data, rows=planted_data.rows.repartition(8)), settings).grown
     assert given == [(n_tasks, tree.n_rows[0])]
+
+
+def test_examples_are_stored_whole_without_being_counted(spark, planted_data, monkeypatch):
+    frame, made, counted, stored = type(planted_data.rows), spark.sparkContext.accumulator(0), [], []
+    examples, count, fit = softmax.examples, frame.count, DecisionTreeRegressor.fit
+
+    def tallied(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    def watched_examples(*arguments):
+        rows = examples(*arguments)
+        return rows.mapInArrow(tallied, rows.schema)
+
+    def watched_count(rows):
+        n_rows = count(rows)
+        if "inputs" in rows.columns:
+            counted.append(n_rows)
+        return n_rows
+
+    def watched_fit(grower, rows):
+        stored.append(made.value)
+        return fit(grower, rows)
+
+    monkeypatch.setattr(softmax, "examples", watched_examples)
+    monkeypatch.setattr(frame, "count", watched_count)
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", watched_fit)
+    data = replace(planted_data, rows=planted_data.rows.repartition(4))
+    (tree,) = boosting.fit_ensemble(data, replace(QUICK, max_rounds=1)).grown
+    assert (stored, made.value, counted) == ([tree.n_rows[0]], tree.n_rows[0], [1])
